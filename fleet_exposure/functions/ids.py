@@ -1,4 +1,11 @@
-"""Stable 64-bit keys for aircraft and aircraft-years."""
+"""Stable 64-bit keys for aircraft and aircraft-years.
+
+A key is the first 60 bits of the MD5 digest of its parts joined by the
+unit separator (U+001F), with a NULL part written as the empty string. The
+digest is computed on executors by a built-in expression, is the same on
+every run and engine, and is always a positive BIGINT. Cleaned serials are
+never empty, so a NULL serial cannot collide with a filled one.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +14,21 @@ from pyspark.sql import functions as F
 
 from fleet_exposure.functions.text import col_of
 
-# Seeds that keep the two key families apart.
-_AIRCRAFT_SEED = F.lit("aircraft")
-_LINE_SEED = F.lit("aircraft-year")
+# Separator between key parts; it never occurs in cleaned registry text.
+KEY_SEPARATOR = "\u001f"
 
 
-def aircraft_id(n_number: Column | str, serial_number: Column | str) -> Column:
-    """64-bit key of an aircraft: equal for equal (number, serial) pairs.
+def digest_key(*parts: Column | str) -> Column:
+    """Positive 60-bit integer from the MD5 of the joined parts."""
+    joined = F.concat_ws(KEY_SEPARATOR, *[F.coalesce(col_of(p).cast("string"), F.lit("")) for p in parts])
+    return F.conv(F.substring(F.md5(joined), 1, 15), 16, 10).cast("bigint")
 
-    A NULL serial is hashed through an explicit marker, so it is a value of
-    its own and never equals the empty string or another serial.
-    """
-    serial = col_of(serial_number)
-    return F.xxhash64(
-        _AIRCRAFT_SEED,
-        col_of(n_number),
-        serial.isNull(),
-        F.coalesce(serial, F.lit("")),
-    )
+
+def aircraft_id(n_number: Column | str, serial_number: Column | str) -> Column:
+    """64-bit key of an aircraft: equal for equal (number, serial) pairs."""
+    return digest_key(n_number, serial_number)
 
 
-def line_id(aircraft: Column | str, year: Column | str) -> Column:
+def line_id(n_number: Column | str, serial_number: Column | str, year: Column | str) -> Column:
     """64-bit key of an aircraft-year."""
-    return F.xxhash64(_LINE_SEED, col_of(aircraft), col_of(year).cast("int"))
+    return digest_key(n_number, serial_number, col_of(year).cast("int"))

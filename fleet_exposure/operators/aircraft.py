@@ -19,6 +19,14 @@ KEPT_COLUMNS = [
 ]
 
 
+# Columns of the one-row-per-aircraft table as published.
+AIRCRAFT_COLUMNS = [
+    "unique_id_ac", "n_number", "serial_number", "source", "mfr_mdl_code", "eng_mfr_mdl", "year_mfr",
+    "type_registrant", "name", "street2", "city", "state", "zip_code", "region", "county", "country",
+    "last_action_date", "cert_issue_date", "certification", "air_worth_date", "expiration_date", "kit_mfr",
+]
+
+
 def one_row_per_aircraft(accepted: DataFrame) -> DataFrame:
     """Keep one registration line per aircraft.
 

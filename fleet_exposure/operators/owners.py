@@ -22,39 +22,56 @@ def owner_fleet_size(aircraft: DataFrame) -> DataFrame:
         aircraft.select(owner_name().alias("name"))
         .where(F.col("name").isNotNull())
         .groupBy("name")
-        .agg(F.count(F.lit(1)).alias("nu_registered"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("nu_registered"))
     )
 
 
 def number_reuse_count(aircraft: DataFrame) -> DataFrame:
     """Aircraft that held each registration number (a NULL serial counts once)."""
-    return aircraft.groupBy("n_number").agg(F.count(F.lit(1)).alias("nu_n_number"))
+    return aircraft.groupBy("n_number").agg(F.count(F.lit(1)).cast("bigint").alias("nu_n_number"))
 
 
-def registry_features(aircraft: DataFrame) -> DataFrame:
-    """Per aircraft: address, co-ownership, certificate, kit and count features.
+def feature_columns() -> dict:
+    """Registry-derived features of an aircraft row, from its cleaned columns,
+    by output name (``region`` replaces the cleaned region)."""
+    co_owners = sum(F.col(c).isNotNull().cast("int") for c in _OWNERS)
+    return {
+        "street2_ind": F.col("street2").isNotNull().cast("int"),
+        "region": F.coalesce(F.col("region"), F.lit("X")),
+        "co_owners_num": co_owners.cast("int"),
+        "co_ownership": flag_yn(co_owners >= 1),
+        "airworthiness": airworthiness("certification"),
+        "operation": operation("certification"),
+        "kit_indyn": flag_yn(F.col("kit_mfr").isNotNull()),
+    }
+
 
-    The two counts are group-by aggregates joined back, rather than window
-    counts: a fleet owner with a large share of all aircraft then becomes a
-    skewed join key that adaptive execution can split, instead of one window
-    partition that a single task must hold.
+def with_fleet_size(df: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Add ``nu_registered``: aircraft of all ``aircraft`` under the row's owner
+    name, 1 for a nameless owner.
+
+    Built as a group-by and a join rather than a window count: the group-by
+    aggregates partially before its shuffle, and a fleet owner holding a
+    large share of all aircraft becomes a skewed join key that adaptive
+    execution splits, instead of one window partition a single task holds.
     """
-    co_owners = sum(F.col(c).isNotNull().cast("int") for c in _OWNERS)
-    base = aircraft.select(
-        "unique_id_ac",
-        "n_number",
-        "serial_number",
-        F.col("street2").isNotNull().cast("int").alias("street2_ind"),
-        F.coalesce(F.col("region"), F.lit("X")).alias("region"),
-        co_owners.alias("co_owners_num"),
-        airworthiness("certification").alias("airworthiness"),
-        operation("certification").alias("operation"),
-        flag_yn(F.col("kit_mfr").isNotNull()).alias("kit_indyn"),
-        owner_name().alias("_owner"),
-    ).withColumn("co_ownership", flag_yn(F.col("co_owners_num") >= 1))
     fleets = owner_fleet_size(aircraft).withColumnRenamed("name", "_owner")
+    out = df.withColumn("_owner", owner_name()).join(fleets, "_owner", "left")
+    return out.withColumn(
+        "nu_registered", F.coalesce(F.col("nu_registered"), F.lit(1)).cast("bigint")
+    ).drop("_owner")
+
+
+def with_number_count(df: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Add ``nu_n_number``: aircraft of all ``aircraft`` that held the row's number."""
     numbers = number_reuse_count(aircraft)
-    out = base.join(fleets, "_owner", "left").join(numbers, "n_number", "left")
+    return df.join(numbers, "n_number", "left").withColumn("nu_n_number", F.col("nu_n_number").cast("bigint"))
+
+
+def registry_features(aircraft: DataFrame) -> DataFrame:
+    """Per aircraft: address, co-ownership, certificate, kit and count features."""
+    base = aircraft.withColumns(feature_columns())
+    out = with_fleet_size(with_number_count(base, aircraft), aircraft)
     return out.select(
         "unique_id_ac",
         "n_number",
@@ -66,8 +83,8 @@ def registry_features(aircraft: DataFrame) -> DataFrame:
         "airworthiness",
         "operation",
         "kit_indyn",
-        F.coalesce(F.col("nu_registered"), F.lit(1)).cast("bigint").alias("nu_registered"),
-        F.col("nu_n_number").cast("bigint").alias("nu_n_number"),
+        "nu_registered",
+        "nu_n_number",
     )
 
 
@@ -82,3 +99,38 @@ def certification_codes(stacked: DataFrame) -> DataFrame:
             operation("certification").alias("operation"),
         )
     )
+
+
+def owner_exposure(owners_ranked: DataFrame, aircraft: DataFrame, panel: DataFrame) -> DataFrame:
+    """Panel exposure, incidents and frequency of each owner in ``owners_ranked``.
+
+    ``owners_ranked`` is a short list (its size is the caller's top-k), so it
+    is broadcast to pick the owners' aircraft; the panel is first summed per
+    aircraft, so the join sees one row per aircraft. Owners with no panel
+    rows get exposure 0, incidents 0 and a NULL frequency.
+    """
+    names = F.broadcast(owners_ranked.select(F.col("name").alias("_owner")))
+    their_aircraft = aircraft.select(
+        owner_name().alias("_owner"), "n_number", "serial_number"
+    ).join(names, "_owner")
+    per_aircraft = panel.groupBy("n_number", "serial_number").agg(
+        F.sum("ex").alias("_ex"), F.sum("nu_cl").alias("_n")
+    )
+    joined = their_aircraft.join(
+        per_aircraft,
+        (their_aircraft["n_number"] == per_aircraft["n_number"])
+        & their_aircraft["serial_number"].eqNullSafe(per_aircraft["serial_number"]),
+        "left",
+    )
+    per_owner = joined.groupBy("_owner").agg(
+        F.coalesce(F.sum("_ex"), F.lit(0.0)).alias("exposure"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("incidents"),
+    )
+    out = owners_ranked.join(F.broadcast(per_owner), owners_ranked["name"] == per_owner["_owner"], "left")
+    return out.select(
+        "*",
+    ).withColumn("exposure", F.coalesce(F.col("exposure"), F.lit(0.0))).withColumn(
+        "incidents", F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint")
+    ).withColumn(
+        "frequency", F.when(F.col("exposure") > 0, F.col("incidents") / F.col("exposure"))
+    ).drop("_owner")

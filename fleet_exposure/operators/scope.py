@@ -1,8 +1,15 @@
-"""Registration spans, study scope and lookup attributes of each aircraft."""
+"""Registration spans, study scope and lookup attributes of each aircraft.
+
+The lookups are small dimension tables of a known size, so they are joined
+by broadcast (behind a row-count bound, see ``session.bounded_broadcast``)
+and the wide aircraft table is never shuffled for them. The functions here
+work on any frame that carries the registry's model and engine codes, so the
+panel can apply them in one pass over its aircraft rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_exposure.config import StudyWindow
@@ -22,59 +29,72 @@ KEPT_TYPES = ("4", "5", "6")
 MAX_ENGINES = 4
 DRONE_WEIGHT = "CLASS 4"
 
+SPAN_COLUMNS = [
+    "unique_id_ac", "n_number", "serial_number", "source",
+    "cert_issue_date", "expiration_date", "span_start", "span_end",
+]
 
-def registration_spans(aircraft: DataFrame, window: StudyWindow) -> DataFrame:
-    """Each aircraft's registration clipped to the study window.
+
+def with_span(aircraft: DataFrame, window: StudyWindow) -> DataFrame:
+    """Add ``span_start``/``span_end`` and keep aircraft registered in the study.
 
     A registration runs from cert_issue_date to expiration_date (the
     cancellation for deregistered aircraft). A missing end is still open for
     an active record and drops a deregistered one.
     """
-    spans = clip_to_window(
+    return clip_to_window(
         aircraft,
         window,
         "cert_issue_date",
         "expiration_date",
         open_end=F.col("source") == "master",
     )
-    return spans.select(
-        "unique_id_ac", "n_number", "serial_number", "source",
-        "cert_issue_date", "expiration_date", "span_start", "span_end",
-    )
 
 
-def aircraft_in_scope(spans: DataFrame, aircraft_ref: DataFrame, mfr_mdl: DataFrame,
-                      ref_rows_bound: int | None = None) -> DataFrame:
-    """Fixed wing and rotorcraft, at most four engines, no drones.
+def registration_spans(aircraft: DataFrame, window: StudyWindow) -> DataFrame:
+    """Each aircraft's registration clipped to the study window."""
+    return with_span(aircraft, window).select(*SPAN_COLUMNS)
 
-    ``mfr_mdl`` gives each aircraft's model code (unique_id_ac, mfr_mdl_code).
-    An unknown or missing model has no type and drops out.
-    """
-    ref = bounded_broadcast(
-        aircraft_ref.select(F.col("code").alias("mfr_mdl_code"), "type_acft", "no_eng", "ac_weight"),
-        ref_rows_bound,
+
+def aircraft_lookup_side(aircraft_ref: DataFrame, rows_bound: int | None) -> DataFrame:
+    """The aircraft lookup keyed by ``mfr_mdl_code``, ready to broadcast."""
+    return bounded_broadcast(aircraft_ref.withColumnRenamed("code", "mfr_mdl_code"), rows_bound)
+
+
+def in_scope_condition(type_acft: str = "type_acft", no_eng: str = "no_eng", ac_weight: str = "ac_weight") -> Column:
+    """Fixed wing or rotorcraft, at most four engines (NULL kept), not a drone
+    (NULL weight kept). A NULL type, as for an unknown model, fails."""
+    return (
+        F.col(type_acft).isin(*KEPT_TYPES)
+        & (F.col(no_eng).isNull() | (F.col(no_eng) <= MAX_ENGINES))
+        & ~F.col(ac_weight).eqNullSafe(F.lit(DRONE_WEIGHT))
     )
-    joined = spans.join(mfr_mdl, "unique_id_ac").join(ref, "mfr_mdl_code", "inner")
-    kept = joined.where(
-        F.col("type_acft").isin(*KEPT_TYPES)
-        & (F.col("no_eng").isNull() | (F.col("no_eng") <= MAX_ENGINES))
-        & ~F.col("ac_weight").eqNullSafe(F.lit(DRONE_WEIGHT))
+
+
+def with_aircraft_scope(df: DataFrame, aircraft_ref: DataFrame, rows_bound: int | None = None) -> DataFrame:
+    """Rows of ``df`` (with ``mfr_mdl_code``) whose model is in scope, with the
+    lookup's columns added. Unknown and NULL models drop out."""
+    return df.join(aircraft_lookup_side(aircraft_ref, rows_bound), "mfr_mdl_code", "inner").where(
+        in_scope_condition()
     )
+
+
+def aircraft_in_scope(spans: DataFrame, codes: DataFrame, aircraft_ref: DataFrame,
+                      rows_bound: int | None = None) -> DataFrame:
+    """In-scope aircraft of ``spans`` with their uncapped lookup attributes.
+
+    ``codes`` gives each aircraft's model code (unique_id_ac, mfr_mdl_code).
+    """
+    with_code = spans.join(codes, "unique_id_ac")
+    kept = with_aircraft_scope(with_code, aircraft_ref, rows_bound)
     return kept.select(
         "unique_id_ac", "n_number", "serial_number", "mfr_mdl_code", "type_acft", "no_eng", "ac_weight"
     )
 
 
-def aircraft_attributes(in_scope: DataFrame, aircraft_ref: DataFrame, ref_rows_bound: int | None = None) -> DataFrame:
-    """Lookup attributes of each in-scope aircraft, seats and speed capped."""
-    ref = bounded_broadcast(aircraft_ref.withColumnRenamed("code", "mfr_mdl_code"), ref_rows_bound)
-    joined = in_scope.select("unique_id_ac", "n_number", "serial_number", "mfr_mdl_code").join(
-        ref, "mfr_mdl_code", "left"
-    )
-    return joined.select(
-        "unique_id_ac",
-        "n_number",
-        "serial_number",
+def attribute_columns() -> list[Column]:
+    """The ten ``faa_acft_*`` columns from joined lookup columns, with caps."""
+    return [
         F.col("make").alias("faa_acft_make"),
         F.col("model").alias("faa_acft_model"),
         F.col("type_acft").alias("faa_acft_type_acft"),
@@ -82,10 +102,18 @@ def aircraft_attributes(in_scope: DataFrame, aircraft_ref: DataFrame, ref_rows_b
         F.col("ac_cat").alias("faa_acft_ac_cat"),
         F.col("build_cert_ind").alias("faa_acft_build_cert_ind"),
         F.col("no_eng").alias("faa_acft_no_eng"),
-        seats("no_seats").alias("faa_acft_no_seats"),
+        seats("no_seats").cast("int").alias("faa_acft_no_seats"),
         F.col("ac_weight").alias("faa_acft_ac_weight"),
         speed("speed").cast("int").alias("faa_acft_speed"),
+    ]
+
+
+def aircraft_attributes(in_scope: DataFrame, aircraft_ref: DataFrame, rows_bound: int | None = None) -> DataFrame:
+    """Lookup attributes of each in-scope aircraft, seats and speed capped."""
+    joined = in_scope.select("n_number", "serial_number", "mfr_mdl_code").join(
+        aircraft_lookup_side(aircraft_ref, rows_bound), "mfr_mdl_code", "left"
     )
+    return joined.select("n_number", "serial_number", *attribute_columns())
 
 
 def engine_buckets(engine_ref: DataFrame) -> DataFrame:
@@ -101,38 +129,58 @@ def engine_buckets(engine_ref: DataFrame) -> DataFrame:
     )
 
 
+def engine_lookup_side(engine_ref: DataFrame, rows_bound: int | None) -> DataFrame:
+    """Engine lookup with buckets, under ``_eng_*`` names, ready to broadcast."""
+    return bounded_broadcast(
+        engine_ref.select(
+            F.col("code").alias("_eng_code"),
+            F.col("make").alias("_eng_make"),
+            F.col("model").alias("_eng_model"),
+            F.col("type").alias("_eng_type"),
+            hp_bucket("hp").alias("_eng_hp"),
+            hp_band(hp_bucket("hp")).alias("_eng_hp_band"),
+            thrust_bucket("thrust").alias("_eng_thrust"),
+            thrust_band(thrust_bucket("thrust")).alias("_eng_thrust_band"),
+        ),
+        rows_bound,
+    )
+
+
+def with_engine(df: DataFrame, engine_ref: DataFrame, rows_bound: int | None = None,
+                code: str = "eng_mfr_mdl") -> DataFrame:
+    """Replace the registry engine code by the engine attributes.
+
+    No row is dropped. A code found in the lookup keeps its value; an unknown
+    or blank code becomes NULL, with NULL make, model, horsepower and thrust
+    and ``X`` for the type and both bands.
+    """
+    side = engine_lookup_side(engine_ref, rows_bound)
+    joined = df.join(side, df[code] == side["_eng_code"], "left")
+    return joined.drop(code).select(
+        "*",
+        F.col("_eng_code").alias("eng_mfr_mdl"),
+        F.col("_eng_make").alias("faa_eng_make"),
+        F.col("_eng_model").alias("faa_eng_model"),
+        F.coalesce(F.col("_eng_type"), F.lit("X")).alias("faa_eng_type"),
+        F.col("_eng_hp").cast("int").alias("faa_eng_hp"),
+        F.coalesce(F.col("_eng_hp_band"), F.lit("X")).alias("faa_eng_hp_char"),
+        F.col("_eng_thrust").cast("int").alias("faa_eng_thrust"),
+        F.coalesce(F.col("_eng_thrust_band"), F.lit("X")).alias("faa_eng_thrust_char"),
+    ).drop(*[c for c in side.columns])
+
+
+ENGINE_COLUMNS = [
+    "eng_mfr_mdl", "faa_eng_make", "faa_eng_model", "faa_eng_type", "faa_eng_hp",
+    "faa_eng_hp_char", "faa_eng_thrust", "faa_eng_thrust_char",
+]
+
+
 def aircraft_with_engine(in_scope: DataFrame, eng_codes: DataFrame, engine_ref: DataFrame,
-                         ref_rows_bound: int | None = None) -> DataFrame:
+                         rows_bound: int | None = None) -> DataFrame:
     """Engine attributes per in-scope aircraft; unknown engines marked X.
 
     ``eng_codes`` gives each aircraft's cleaned registry engine code
-    (unique_id_ac, eng_mfr_mdl). No aircraft is dropped.
+    (unique_id_ac, eng_mfr_mdl).
     """
-    eng = bounded_broadcast(
-        engine_ref.select(
-            "code",
-            "make",
-            "model",
-            "type",
-            hp_bucket("hp").alias("hp_bucket"),
-            hp_band(hp_bucket("hp")).alias("hp_band"),
-            thrust_bucket("thrust").alias("thrust_bucket"),
-            thrust_band(thrust_bucket("thrust")).alias("thrust_band"),
-        ),
-        ref_rows_bound,
-    )
     base = in_scope.select("unique_id_ac", "n_number", "serial_number").join(eng_codes, "unique_id_ac")
-    joined = base.join(eng, base["eng_mfr_mdl"] == eng["code"], "left")
-    return joined.select(
-        "unique_id_ac",
-        "n_number",
-        "serial_number",
-        F.col("code").alias("eng_mfr_mdl"),
-        F.col("make").alias("faa_eng_make"),
-        F.col("model").alias("faa_eng_model"),
-        F.coalesce(F.col("type"), F.lit("X")).alias("faa_eng_type"),
-        F.col("hp_bucket").alias("faa_eng_hp"),
-        F.coalesce(F.col("hp_band"), F.lit("X")).alias("faa_eng_hp_char"),
-        F.col("thrust_bucket").alias("faa_eng_thrust"),
-        F.coalesce(F.col("thrust_band"), F.lit("X")).alias("faa_eng_thrust_char"),
-    )
+    return with_engine(base, engine_ref, rows_bound).select("n_number", "serial_number", *ENGINE_COLUMNS)

@@ -2,13 +2,19 @@
 
 Stages (each a DataFrame; nothing runs until an action):
 
-1. typed registry, accepted lines, one row per aircraft;
-2. registry features (fleet size and number reuse joined back);
-3. registration spans clipped to the study;
-4. incidents matched to spans by number and date, counted per aircraft-year;
-5. scope filter and lookup attributes (broadcast lookups of bounded size);
-6. calendar-year windows of in-scope spans;
-7. counts attached to windows and the 49 columns selected.
+1. typed registry, accepted lines, one row per aircraft (shuffle by aircraft);
+2. registration spans clipped to the study, then the scope filter against
+   the broadcast aircraft lookup -- filters first, so later shuffles carry
+   only aircraft that reach the panel;
+3. incidents matched to the spans of *all* aircraft by number and date, and
+   counted per aircraft-year (the incident side is small);
+4. one shuffle of the in-scope aircraft by registration number serves both
+   the number-reuse count and the incident counts, which join on the number
+   with the serial tested as a residual condition;
+5. one shuffle by owner name for the fleet size;
+6. the broadcast engine lookup, then the calendar-year split, a generator
+   inside the last stage with no shuffle;
+7. the 49 columns selected in published order.
 
 Incidents are matched on spans, before the year split, so the expansion
 appears once in the plan and the match join sees one row per aircraft.
@@ -31,8 +37,32 @@ from fleet_exposure.sources.schemas import PANEL_COLUMNS
 from fleet_exposure.sources.tables import RawTables
 
 
+def null_safe_serial(left_serial, right_serial):
+    """Serial equality with NULL equal to NULL, kept out of the join keys.
+
+    Written so the optimizer does not extract it as an equi-join key: the
+    join then hashes on the registration number alone and shares that
+    partitioning with the other joins on the number.
+    """
+    return F.coalesce(left_serial == right_serial, left_serial.isNull() & right_serial.isNull())
+
+
+def with_year_windows(spans: DataFrame) -> DataFrame:
+    """Calendar-year windows of each span, with ``year``, ``start_date``,
+    ``end_date``, ``ex`` and ``veh_age`` (years since the certificate, at most 50)."""
+    w = periods.split_calendar_years(spans)
+    age = F.col("year") - F.year("cert_issue_date")
+    return w.withColumn("year", F.col("year").cast("int")).withColumn(
+        "veh_age", F.when(age > 50, F.lit(50)).otherwise(age).cast("int")
+    )
+
+
 class PanelPlan:
-    """Named intermediate results of the panel build over one set of inputs."""
+    """Named intermediate results of the panel build over one set of inputs.
+
+    ``incidents`` replaces the typed incident table, for instance by the
+    versions received before a cutoff.
+    """
 
     def __init__(self, raw: RawTables, window: StudyWindow = DEFAULT_STUDY,
                  incidents: DataFrame | None = None) -> None:
@@ -111,69 +141,64 @@ class PanelPlan:
         return matching.unmatched_incidents(self.outcomes)
 
     # -- scope and attributes ----------------------------------------------
+    @cached_property
+    def scoped_spans(self) -> DataFrame:
+        """Aircraft rows with a span in the study and an in-scope model, with
+        the aircraft lookup's columns (uncapped) added."""
+        spans = scope.with_span(self.aircraft, self.window)
+        return scope.with_aircraft_scope(spans, self.aircraft_ref, self.aircraft_ref_rows)
+
     @cached_property
     def in_scope(self) -> DataFrame:
-        codes = self.aircraft.select("unique_id_ac", "mfr_mdl_code")
-        return scope.aircraft_in_scope(self.spans, self.aircraft_ref, codes, self.aircraft_ref_rows)
+        return self.scoped_spans.select(
+            "unique_id_ac", "n_number", "serial_number", "mfr_mdl_code", "type_acft", "no_eng", "ac_weight"
+        )
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return scope.aircraft_attributes(self.in_scope, self.aircraft_ref, self.aircraft_ref_rows)
+        return self.scoped_spans.select("n_number", "serial_number", *scope.attribute_columns())
 
     @cached_property
     def engines(self) -> DataFrame:
-        codes = self.aircraft.select("unique_id_ac", "eng_mfr_mdl")
-        return scope.aircraft_with_engine(self.in_scope, codes, self.engine_ref, self.engine_ref_rows)
+        eng = scope.with_engine(self.scoped_spans, self.engine_ref, self.engine_ref_rows)
+        return eng.select("n_number", "serial_number", *scope.ENGINE_COLUMNS)
 
-    # -- windows and the panel ---------------------------------------------
     @cached_property
     def windows(self) -> DataFrame:
         """Calendar-year windows of in-scope spans, with vehicle age."""
-        spans = self.spans.join(self.in_scope.select("unique_id_ac"), "unique_id_ac", "left_semi")
-        w = periods.split_calendar_years(spans)
-        age = F.col("year") - F.year("cert_issue_date")
-        return w.select(
-            "unique_id_ac",
-            "n_number",
-            "serial_number",
-            F.col("year").cast("int").alias("year"),
-            "start_date",
-            "end_date",
-            "ex",
-            F.when(age > 50, F.lit(50)).otherwise(age).cast("int").alias("veh_age"),
+        return with_year_windows(self.scoped_spans).select(
+            "n_number", "serial_number", "year", "start_date", "end_date", "ex", "veh_age"
         )
 
+    # -- the panel ---------------------------------------------------------
     @cached_property
-    def aircraft_table(self) -> DataFrame:
-        """One wide row per in-scope aircraft: registry, features, lookups.
+    def counts_by_aircraft(self) -> DataFrame:
+        """Incident counts per aircraft as a map from year to count.
 
-        Joins on the 64-bit aircraft key, so the join keys stay narrow.
+        At most one entry per study year, so the map stays small however
+        many incidents an aircraft has.
         """
-        reg = self.aircraft.drop("n_number", "serial_number", "eng_mfr_mdl", "region", "street2")
-        feats = self.features.drop("n_number", "serial_number")
-        attrs = self.attributes.drop("n_number", "serial_number")
-        engs = self.engines.drop("n_number", "serial_number")
-        base = self.in_scope.select("unique_id_ac", "n_number", "serial_number")
-        return base.join(reg, "unique_id_ac").join(feats, "unique_id_ac").join(attrs, "unique_id_ac").join(
-            engs, "unique_id_ac"
-        )
+        return self.counts.groupBy(
+            F.col("n_number").alias("_cn"), F.col("serial_number").alias("_cs")
+        ).agg(F.map_from_entries(F.collect_list(F.struct("year", "nu_cl"))).alias("_counts"))
 
     @cached_property
     def panel(self) -> DataFrame:
         """The 49-column panel: one row per in-scope aircraft per calendar year."""
-        counts = self.counts
-        w = self.windows.join(
-            counts.withColumnRenamed("n_number", "_cn").withColumnRenamed("serial_number", "_cs").withColumnRenamed(
-                "year", "_cy"
-            ),
-            (F.col("n_number") == F.col("_cn"))
-            & F.col("serial_number").eqNullSafe(F.col("_cs"))
-            & (F.col("year") == F.col("_cy")),
+        rows = self.scoped_spans.select("*", *scope.attribute_columns())
+        rows = owners.with_number_count(rows, self.aircraft)
+        counts = self.counts_by_aircraft
+        rows = rows.join(
+            counts,
+            (rows["n_number"] == counts["_cn"]) & null_safe_serial(rows["serial_number"], counts["_cs"]),
             "left",
         )
-        rows = w.drop("n_number", "serial_number").join(self.aircraft_table, "unique_id_ac")
-        rows = rows.withColumn("unique_id_line", line_id("unique_id_ac", "year")).withColumn(
-            "nu_cl", F.coalesce(F.col("nu_cl"), F.lit(0)).cast("bigint")
+        rows = owners.with_fleet_size(rows, self.aircraft)
+        rows = rows.withColumns(owners.feature_columns())
+        rows = scope.with_engine(rows, self.engine_ref, self.engine_ref_rows)
+        rows = with_year_windows(rows)
+        rows = rows.withColumn("unique_id_line", line_id("n_number", "serial_number", "year")).withColumn(
+            "nu_cl", F.coalesce(F.try_element_at(F.col("_counts"), F.col("year")), F.lit(0)).cast("bigint")
         )
         return rows.select(*[F.col(n).cast(t).alias(n) for n, t in PANEL_COLUMNS])
 
