@@ -23,6 +23,7 @@ REJECT_NO_START = "no_start"
 
 
 def _typed(raw: DataFrame, source: str, extra: tuple[str, ...] = (), keep_raw_start: bool = False) -> DataFrame:
+    """Clean and type every registry column; ``extra`` raw columns follow expiration_date."""
     cols = []
     for name in REGISTRY_COLUMNS:
         if name == "source":
@@ -36,7 +37,8 @@ def _typed(raw: DataFrame, source: str, extra: tuple[str, ...] = (), keep_raw_st
         else:
             c = clean(name)
         cols.append(c.alias(name))
-    cols += [F.col(e) for e in extra]
+        if name == "expiration_date":
+            cols += [F.col(e) for e in extra]
     if keep_raw_start:
         cols.append(F.col("cert_issue_date").alias("cert_issue_raw"))
     return raw.select(*cols)
