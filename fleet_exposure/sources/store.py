@@ -10,13 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from fleet_exposure.sources.schemas import PANEL_COLUMNS, PANEL_NAMES
 
 PARTITION_COLUMN = "year"
 
-PANEL_SCHEMA = StructType([StructField(n, _parse_datatype_string(t)) for n, t in PANEL_COLUMNS])
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "string": StringType(), "date": DateType(), "double": DoubleType()}
+
+PANEL_SCHEMA = StructType([StructField(n, _TYPES[t]) for n, t in PANEL_COLUMNS])
+STORED_PANEL_SCHEMA = StructType(PANEL_SCHEMA.fields + [StructField(PARTITION_COLUMN, IntegerType())])
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
@@ -44,7 +55,7 @@ def read_panel(spark: SparkSession, path: str, first_year: int | None = None,
     folders are listed and scanned; the partition column is then dropped and
     the 49 columns come back in panel order with their types.
     """
-    df = spark.read.schema(StructType(PANEL_SCHEMA.fields + [StructField(PARTITION_COLUMN, _parse_datatype_string("int"))])).parquet(path)
+    df = spark.read.schema(STORED_PANEL_SCHEMA).parquet(path)
     if first_year is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= first_year)
     if last_year is not None:
