@@ -28,7 +28,9 @@ from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.session import work_dir
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import lookups, registry, store
-from fleet_exposure.sources.tables import RawTables, read_tables
+from fleet_exposure.sources.tables import read_tables
+from fleet_exposure.streaming import refresh
+from fleet_exposure.streaming.incidents import IncidentStore, arrival_batches, ingest
 
 MEASURE_COLUMNS = ["aircraft", "line_count", "exposure", "incidents", "frequency"]
 
@@ -547,3 +549,28 @@ def cross_validated_deviance(spark: SparkSession, data_dir: str, k: int = 5) ->
     kept = features.top_levels(panel, "faa_acft_make", MAKE_LEVELS)
     frame = features.with_fold(features.model_feature_frame(panel, kept, extra=("unique_id_ac",)), k)
     return evaluation.cross_validate(frame, features.MODEL_FACTORS, k)
+
+
+# -- incremental incidents -------------------------------------------------------
+
+REFRESH_CUTOFF = dt.datetime(2019, 1, 1)
+
+
+def ingest_incidents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert the incident history into a store, batch by batch in receipt
+    order (one batch per calendar year of receipt); return the stored
+    incidents. A rerun resumes after the last batch recorded."""
+    raw = read_tables(spark, data_dir)
+    store = IncidentStore(spark, store_dir or work_dir(spark, "incidents"))
+    ingest(store, arrival_batches(raw.occurrences, raw.occurrence_aircraft))
+    return store.typed()
+
+
+def refresh_panel_incidents(spark: SparkSession, data_dir: str, cutoff: dt.datetime = REFRESH_CUTOFF,
+                            out_dir: str | None = None) -> DataFrame:
+    """Publish the panel from the incident versions received before ``cutoff``,
+    then apply the later versions; return the aircraft-years whose count changed."""
+    raw = read_tables(spark, data_dir)
+    panel_dir, store = refresh.publish_before(spark, raw, out_dir or work_dir(spark, "refresh"), cutoff)
+    _, (events, aircraft) = refresh.split_at(raw, cutoff)
+    return refresh.refresh(spark, raw, panel_dir, store, events, aircraft)

@@ -656,6 +656,7 @@ ORACLE: dict[str, str] = {
     "aircraft_with_engine": AIRCRAFT_ENGINES,
     "aircraft_year_windows": YEAR_WINDOWS,
     "incidents_typed": TYPED_INCIDENTS,
+    "ingest_incidents": TYPED_INCIDENTS,
     "incidents_in_study": INCIDENTS_IN_STUDY,
     "incident_candidates": INCIDENT_CANDIDATES,
     "incident_best_match": INCIDENT_BEST_MATCH,

@@ -28,6 +28,19 @@ def latest_versions(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def latest_raw_versions(occurrences: DataFrame, columns: list[str]) -> DataFrame:
+    """The raw ``columns`` of each event's latest version (greatest received_at).
+
+    A ``max`` over a struct led by ``received_at``: partial aggregation on the
+    map side collapses repeated rows and revisions before the shuffle.
+    """
+    rest = [c for c in columns if c not in ("ev_id", "received_at")]
+    latest = F.max(F.struct("received_at", *rest)).alias("v")
+    return occurrences.groupBy("ev_id").agg(latest).select("ev_id", *[f"v.{c}" for c in rest], "v.received_at").select(
+        *columns
+    )
+
+
 def distinct_aircraft(occurrence_aircraft: DataFrame) -> DataFrame:
     """One aircraft row per (ev_id, aircraft_key); copies collapse map-side."""
     return occurrence_aircraft.groupBy("ev_id", "aircraft_key").agg(
