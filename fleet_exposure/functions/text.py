@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (spaces, tabs, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from the edges of a field: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+EDGE_SPACE = " \t\n\r\f\u000b"
 
 
 def col_of(c: Column | str) -> Column:
@@ -14,8 +15,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space; inner text is unchanged."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space; inner text is unchanged.
+
+    A plain character trim, not a regular expression, so it is cheap on
+    every text column of every row.
+    """
+    return F.btrim(col_of(c), F.lit(EDGE_SPACE))
 
 
 def clean(c: Column | str) -> Column:
@@ -35,7 +40,8 @@ def canonical_number(c: Column | str) -> Column:
     Nothing left after that gives NULL. Hyphens, inner spaces and foreign
     marks are kept, so the rule is idempotent and never doubles the prefix.
     """
-    body = F.regexp_replace(F.upper(strip(c)), r"^N", "")
+    up = F.upper(strip(c))
+    body = F.when(up.startswith("N"), F.substring(up, 2, 1 << 30)).otherwise(up)
     return F.when(body != "", F.concat(F.lit("N"), body))
 
 

@@ -31,6 +31,7 @@ from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
 from fleet_exposure.functions.ids import line_id
 from fleet_exposure.operators import aircraft as acft
 from fleet_exposure.operators import matching, owners, periods, scope
+from fleet_exposure.session import ensure_checkpoint_dir
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import lookups, registry
 from fleet_exposure.sources.schemas import PANEL_COLUMNS
@@ -70,6 +71,16 @@ class PanelPlan:
         self.window = window
         self._incidents = incidents
 
+    def materialise(self) -> "PanelPlan":
+        """Checkpoint the stages that several outputs share -- the aircraft
+        table, the in-study incidents and their matches -- so a job that
+        writes many outputs computes them once, and its lineage (what a lost
+        executor must recompute) starts at the checkpoints."""
+        ensure_checkpoint_dir(self.raw.reg_active.sparkSession)
+        for name in ("aircraft", "in_study", "matches"):
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     # -- lookups -----------------------------------------------------------
     @cached_property
     def aircraft_ref_rows(self) -> int:

@@ -33,13 +33,13 @@ STORED_PANEL_SCHEMA = StructType(PANEL_SCHEMA.fields + [StructField(PARTITION_CO
 def write_panel(panel: DataFrame, path: str) -> None:
     """Write the panel as Parquet partitioned by the calendar year of start_date.
 
-    Rows are clustered by year before the write so that each task writes few
-    files per year partition.
+    No shuffle precedes the write: each task sorts its own rows by year and
+    writes at most one file per year it holds, so the write scales with the
+    tasks and never funnels a whole year through one task.
     """
     out = panel.withColumn(PARTITION_COLUMN, F.year("start_date"))
     (
-        out.repartition(PARTITION_COLUMN, "unique_id_ac")
-        .sortWithinPartitions(PARTITION_COLUMN)
+        out.sortWithinPartitions(PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)

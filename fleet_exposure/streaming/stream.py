@@ -42,7 +42,8 @@ def arrivals(spark: SparkSession, events_dir: str, aircraft_dir: str, files_per_
 
 def start_incident_stream(spark: SparkSession, events_dir: str, aircraft_dir: str, store: IncidentStore,
                           context: MatchContext, checkpoint_location: str,
-                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                          available_now: bool = True, interval: str = "1 minute",
+                          files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once every file
     present at start has been applied, otherwise it runs every ``interval``."""
 
@@ -55,7 +56,7 @@ def start_incident_stream(spark: SparkSession, events_dir: str, aircraft_dir: st
         prev, _ = store.progress()
         store.record(max([t for t in (prev, hwm) if t is not None], default=None), batch_id + 1)
 
-    writer = arrivals(spark, events_dir, aircraft_dir).writeStream.foreachBatch(apply).option(
+    writer = arrivals(spark, events_dir, aircraft_dir, files_per_batch).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint_location
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
