@@ -65,7 +65,7 @@ def rate_ratio(panel: DataFrame, flag: str, yes: str = "Y", no: str = "N") -> Da
     )
     return out.withColumn(
         "rate_ratio",
-        F.when(F.col("other_frequency") != 0, F.col("kit_frequency") / F.col("other_frequency")),
+        F.when(F.col("other_frequency") != 0, F.try_divide(F.col("kit_frequency"), F.col("other_frequency"))),
     )
 
 

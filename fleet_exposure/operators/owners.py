@@ -132,5 +132,5 @@ def owner_exposure(owners_ranked: DataFrame, aircraft: DataFrame, panel: DataFra
     ).withColumn("exposure", F.coalesce(F.col("exposure"), F.lit(0.0))).withColumn(
         "incidents", F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint")
     ).withColumn(
-        "frequency", F.when(F.col("exposure") > 0, F.col("incidents") / F.col("exposure"))
+        "frequency", F.when(F.col("exposure") > 0, F.try_divide(F.col("incidents").cast("double"), F.col("exposure")))
     ).drop("_owner")

@@ -255,7 +255,7 @@ def incident_match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).cast("bigint").alias("incidents"),
         F.count_if(F.col("outcome") == matching.OUTCOME_COUNTED).cast("bigint").alias("counted"),
     )
-    return out.withColumn("match_rate", F.col("counted") / F.col("incidents"))
+    return out.withColumn("match_rate", F.try_divide(F.col("counted").cast("double"), F.col("incidents")))
 
 
 def late_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +347,7 @@ def engine_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("line_count"),
         F.count_if(F.col("eng_mfr_mdl").isNull()).cast("bigint").alias("unmatched"),
     )
-    return out.withColumn("unmatched_share", F.col("unmatched") / F.col("line_count"))
+    return out.withColumn("unmatched_share", F.try_divide(F.col("unmatched").cast("double"), F.col("line_count")))
 
 
 # -- frequency summaries -------------------------------------------------------

@@ -87,3 +87,24 @@ def test_deviance_values(spark):
     got = [r[0] for r in df.select(evaluation.poisson_deviance_term("y", "mu")).collect()]
     assert got[0] == pytest.approx(1.0)
     assert got[1] == pytest.approx(2 * (2 * math.log(2) - 1))
+
+
+def test_model_queries_on_the_panel(spark, small_dir):
+    from fleet_exposure.plans import queries as q
+
+    by_type = q.evaluate_model(spark, small_dir).collect()
+    total = [r for r in by_type if r.faa_acft_type_acft is None][0]
+    for r in by_type:
+        # The type is a model factor, so fitted totals equal observed ones per type.
+        if r.actual:
+            assert r.ratio == pytest.approx(1.0, rel=1e-6)
+        assert r.deviance >= 0
+    lift = q.lift_by_predicted_decile(spark, small_dir).collect()
+    assert sum(r.actual for r in lift) == total.actual
+    assert sum(r.expected for r in lift) == pytest.approx(total.expected, rel=1e-9)
+    assert sorted(r.decile for r in lift) == sorted(set(r.decile for r in lift))
+    assert all(1 <= r.decile <= 10 for r in lift)
+    folds = q.cross_validated_deviance(spark, small_dir).collect()
+    assert [r for r in folds if r.fold is None][0].line_count == total.line_count
+    forest = q.frequency_forest(spark, small_dir).collect()
+    assert [r for r in forest if r.faa_acft_type_acft is None][0].line_count == total.line_count
