@@ -574,3 +574,42 @@ def refresh_panel_incidents(spark: SparkSession, data_dir: str, cutoff: dt.datet
     panel_dir, store = refresh.publish_before(spark, raw, out_dir or work_dir(spark, "refresh"), cutoff)
     _, (events, aircraft) = refresh.split_at(raw, cutoff)
     return refresh.refresh(spark, raw, panel_dir, store, events, aircraft)
+
+
+# -- further summaries -----------------------------------------------------------
+
+
+def incident_severity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted incidents per aircraft type and highest injury of the event
+    (NULL when unreported), with the type's exposure and the frequency."""
+    plan = _plan(spark, data_dir)
+    counted = plan.outcomes.where(F.col("outcome") == matching.OUTCOME_COUNTED).select(
+        *matching.INCIDENT_KEY, "n_number", "aircraft_serial"
+    )
+    injury = plan.incidents.select(*matching.INCIDENT_KEY, "highest_injury")
+    types = plan.in_scope.select(
+        F.col("n_number").alias("_n"), F.col("serial_number").alias("_s"), F.col("type_acft").alias("faa_acft_type_acft")
+    )
+    rows = counted.join(injury, matching.INCIDENT_KEY).join(
+        types, (F.col("n_number") == F.col("_n")) & F.col("aircraft_serial").eqNullSafe(F.col("_s"))
+    )
+    per = rows.groupBy("faa_acft_type_acft", "highest_injury").agg(F.count(F.lit(1)).cast("bigint").alias("incidents"))
+    exposure = plan.panel.groupBy("faa_acft_type_acft").agg(F.sum("ex").alias("exposure"))
+    return per.join(exposure, "faa_acft_type_acft").select(
+        "faa_acft_type_acft",
+        "highest_injury",
+        "incidents",
+        "exposure",
+        F.try_divide(F.col("incidents").cast("double"), F.col("exposure")).alias("frequency"),
+    )
+
+
+def registrations_started_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft whose registration began in each study year, by source."""
+    plan = _plan(spark, data_dir)
+    started = plan.aircraft.where(
+        F.col("cert_issue_date").between(F.lit(plan.window.start), F.lit(plan.window.end))
+    )
+    return started.groupBy(F.year("cert_issue_date").cast("int").alias("year"), "source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("aircraft")
+    )

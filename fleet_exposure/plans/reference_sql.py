@@ -630,6 +630,21 @@ FROM (SELECT *, first(level ORDER BY exposure DESC, level) OVER () AS ref_level,
     sum(nu_cl) / sum(ex) AS rate FROM panel GROUP BY 1))"""
 )
 
+INCIDENTS_BY_TYPE_AND_INJURY = _with(
+    """SELECT s.type_acft AS faa_acft_type_acft, i.highest_injury, count(*) AS incidents, e.exposure,
+  count(*) / e.exposure AS frequency
+FROM best b
+JOIN scoped s ON b.n_number = s.n_number AND b.aircraft_serial IS NOT DISTINCT FROM s.serial_number
+JOIN inc i ON b.ev_id = i.ev_id AND b.aircraft_key = i.aircraft_key
+JOIN (SELECT faa_acft_type_acft, sum(ex) AS exposure FROM panel GROUP BY 1) e ON e.faa_acft_type_acft = s.type_acft
+GROUP BY s.type_acft, i.highest_injury, e.exposure"""
+)
+
+REGISTRATIONS_STARTED = _with(
+    """SELECT CAST(year(cert_issue_date) AS INTEGER) AS year, source, count(*) AS aircraft FROM ac
+WHERE cert_issue_date BETWEEN DATE '2008-01-01' AND DATE '2019-12-31' GROUP BY ALL"""
+)
+
 ORACLE: dict[str, str] = {
     "normalise_registration_number": NORMALISED_NUMBERS,
     "active_registrations_typed": ACTIVE_REGISTRATIONS,
@@ -693,4 +708,6 @@ ORACLE: dict[str, str] = {
     "model_feature_frame": MODEL_FEATURE_FRAME,
     "glm_input_aggregate": GLM_INPUT,
     "one_factor_glm_closed_form": ONE_FACTOR_RATES_BY_TYPE,
+    "incident_severity_by_type": INCIDENTS_BY_TYPE_AND_INJURY,
+    "registrations_started_per_year": REGISTRATIONS_STARTED,
 }
