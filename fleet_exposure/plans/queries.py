@@ -25,7 +25,7 @@ from fleet_exposure.operators import aircraft as acft
 from fleet_exposure.operators import history, matching, measures, owners, periods, quality, scope
 from fleet_exposure.plans import jobs
 from fleet_exposure.plans.panel import PanelPlan
-from fleet_exposure.session import work_dir
+from fleet_exposure.session import ensure_checkpoint_dir, work_dir
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import lookups, registry, store
 from fleet_exposure.sources.tables import read_tables
@@ -39,6 +39,15 @@ def _plan(spark: SparkSession, data_dir: str, window: StudyWindow = DEFAULT_STUD
     return PanelPlan(read_tables(spark, data_dir), window)
 
 
+def _shared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel, checkpointed, for queries that read it several times (level
+    ranking, collapsing, scoring): it is computed once and each later read
+    starts from the checkpoint."""
+    plan = _plan(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    return plan.panel.checkpoint()
+
+
 def _window(study_end: dt.date | None) -> StudyWindow:
     return DEFAULT_STUDY if study_end is None else StudyWindow(DEFAULT_STUDY.start, study_end)
 
@@ -243,7 +252,7 @@ def unmatched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-study incident row by outcome; fails when they do not add up."""
-    plan = _plan(spark, data_dir)
+    plan = _plan(spark, data_dir).materialise()
     recon = jobs.reconciliation(plan)
     jobs.check_reconciliation(plan, recon)
     return recon
@@ -463,7 +472,7 @@ MAKE_LEVELS = 50
 def pool_rare_levels(spark: SparkSession, data_dir: str, column: str = "faa_acft_make",
                      k: int = MAKE_LEVELS) -> DataFrame:
     """The k commonest levels of a column kept, the rest pooled as OTHER."""
-    return features.pool_rare_levels(_plan(spark, data_dir).panel, column, k)
+    return features.pool_rare_levels(_shared_panel(spark, data_dir), column, k)
 
 
 def aircraft_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -479,12 +488,12 @@ def _frame(panel: DataFrame) -> DataFrame:
 
 def model_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target, offset and recommended factors per panel row."""
-    return _frame(_plan(spark, data_dir).panel)
+    return _frame(_shared_panel(spark, data_dir))
 
 
 def glm_input_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel collapsed to one row per combination of model factors."""
-    return features.collapse(_frame(_plan(spark, data_dir).panel), features.MODEL_FACTORS)
+    return features.collapse(_frame(_shared_panel(spark, data_dir)), features.MODEL_FACTORS)
 
 
 def one_factor_glm_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,18 +507,18 @@ def _fit(frame: DataFrame, factors: Sequence[str]) -> glm.PoissonFit:
 
 def poisson_glm_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poisson frequency model: intercept and rate ratio of each level."""
-    frame = _frame(_plan(spark, data_dir).panel)
+    frame = _frame(_shared_panel(spark, data_dir))
     return _fit(frame, features.MODEL_FACTORS).table(spark)
 
 
 def glm_pooled_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency model with the pooled make as a fifth factor."""
-    frame = _frame(_plan(spark, data_dir).panel)
+    frame = _frame(_shared_panel(spark, data_dir))
     return _fit(frame, [*features.MODEL_FACTORS, "make_pooled"]).table(spark)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = _frame(_plan(spark, data_dir).panel)
+    frame = _frame(_shared_panel(spark, data_dir))
     fit = _fit(frame, features.MODEL_FACTORS)
     ex = F.exp("offset")
     return frame.select(
@@ -536,7 +545,7 @@ def lift_by_predicted_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest frequency model, evaluated per aircraft type."""
-    frame = _frame(_plan(spark, data_dir).panel)
+    frame = _frame(_shared_panel(spark, data_dir))
     factors = [*features.MODEL_FACTORS, "faa_acft_ac_weight", "region", "make_pooled"]
     model = forest.fit_forest(features.collapse(frame, factors), factors)
     scored = forest.score_forest(model, frame).withColumn("nu_cl", F.col("label"))
@@ -545,7 +554,7 @@ def frequency_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_deviance(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Held-out deviance of the Poisson model over k folds of whole aircraft."""
-    panel = _plan(spark, data_dir).panel
+    panel = _shared_panel(spark, data_dir)
     kept = features.top_levels(panel, "faa_acft_make", MAKE_LEVELS)
     frame = features.with_fold(features.model_feature_frame(panel, kept, extra=("unique_id_ac",)), k)
     return evaluation.cross_validate(frame, features.MODEL_FACTORS, k)
