@@ -188,7 +188,7 @@ ev AS (
 oa AS (SELECT DISTINCT ev_id, aircraft_key, regis_no, acft_serial_no FROM occurrence_aircraft),
 inc AS (
   SELECT oa.ev_id, oa.aircraft_key, {_canon('oa.regis_no')} AS n_number, {_clean('oa.acft_serial_no')} AS serial_number,
-    ev.ev_date AS event_date, {_clean('ev.ev_type')} AS ev_type, {_clean('ev.ev_highest_injury')} AS highest_injury,
+    ev.ev_date AS event_date, ev.ev_type, {_clean('ev.ev_highest_injury')} AS highest_injury,
     ev.received_at
   FROM oa JOIN ev ON oa.ev_id = ev.ev_id),
 ins AS (

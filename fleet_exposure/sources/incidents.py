@@ -19,7 +19,7 @@ def latest_versions(occurrences: DataFrame) -> DataFrame:
         F.struct(
             "received_at",
             F.col("ev_date").alias("event_date"),
-            clean("ev_type").alias("ev_type"),
+            F.col("ev_type"),
             clean("ev_highest_injury").alias("highest_injury"),
         )
     ).alias("v")
