@@ -562,7 +562,7 @@ def cross_validated_deviance(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 # -- incremental incidents -------------------------------------------------------
 
-REFRESH_CUTOFF = dt.datetime(2019, 1, 1)
+REFRESH_CUTOFF = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def ingest_incidents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -73,9 +73,9 @@ def reporting_lags(occurrences: DataFrame) -> DataFrame:
     """Per calendar year of the event: events, events first reported over a
     year late, revised events and the longest lag to the latest version.
 
-    Lags are whole days from the event date to the date of receipt in the
-    session time zone. Each event is first reduced to one row (partial
-    aggregation before the shuffle), then events are counted per year.
+    Lags are whole days from the event date to the UTC date of receipt.
+    Each event is first reduced to one row (partial aggregation before the
+    shuffle), then events are counted per year.
     """
     per_event = occurrences.groupBy("ev_id").agg(
         F.max(F.struct("received_at", "ev_date")).alias("latest"),
@@ -83,8 +83,14 @@ def reporting_lags(occurrences: DataFrame) -> DataFrame:
         F.count_distinct("received_at").alias("versions"),
     )
     ev_date = F.col("latest.ev_date")
-    first_lag = F.datediff(F.to_date("first_at"), ev_date)
-    last_lag = F.datediff(F.to_date("latest.received_at"), ev_date)
+    tz = occurrences.sparkSession.conf.get("spark.sql.session.timeZone")
+
+    def utc_date(c: str):
+        # The calendar date of the receipt instant in UTC, whatever the session zone.
+        return F.to_date(F.to_utc_timestamp(F.col(c), tz))
+
+    first_lag = F.datediff(utc_date("first_at"), ev_date)
+    last_lag = F.datediff(utc_date("latest.received_at"), ev_date)
     return per_event.groupBy(F.year(ev_date).alias("year")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count_if(first_lag > 365).cast("bigint").alias("late_events"),
