@@ -23,6 +23,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -85,16 +86,15 @@ class IncidentStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def read(self, name: str, empty: StructType | None = None) -> DataFrame:
-        if not self.exists(name):
+    def read(self, name: str, empty: StructType | str | None = None) -> DataFrame:
+        """The stored table ``name``, or an empty frame of schema ``empty``
+        when nothing has been written yet."""
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], empty)
-        return self.spark.read.parquet(self.path(name))
 
     def bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("ev_id"), F.lit(self.buckets)).cast("int")

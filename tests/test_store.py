@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 from fleet_exposure.plans import queries as q
 from fleet_exposure.sources import store
@@ -17,8 +19,11 @@ def test_round_trip_and_year_range(spark, small_dir, tmp_path):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
     assert panel.schema == store.PANEL_SCHEMA
     years = store.read_panel(spark, path, 2010, 2011)
-    plan = years._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "year" in plan
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        years.explain()
+    plan = shown.getvalue()
+    assert "PartitionFilters: [isnotnull(year" in plan and "year#" in plan
     got = years.collect()
     assert got and all(r.start_date.year in (2010, 2011) for r in got)
     assert len(got) == sum(1 for r in rows if r.start_date.year in (2010, 2011))
