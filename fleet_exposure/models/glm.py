@@ -25,6 +25,10 @@ from fleet_exposure.session import ensure_checkpoint_dir
 
 INTERCEPT = "intercept"
 
+# Most levels one factor may bring into the design; MLlib's GLM solver takes
+# at most 4,096 features in all, so many-level columns must be pooled first.
+MAX_LEVELS = 1000
+
 COEFFICIENT_SCHEMA = StructType(
     [
         StructField("term", StringType()),
@@ -107,6 +111,10 @@ def fit_poisson(collapsed: DataFrame, factors: Sequence[str], max_iter: int = 10
     spark = collapsed.sparkSession
     ensure_checkpoint_dir(spark)
     data = collapsed.where(F.col("exposure") > 0).checkpoint()
+    for f in factors:
+        n_levels = data.select(f).distinct().count()
+        if n_levels > MAX_LEVELS:
+            raise ValueError(f"factor {f} has {n_levels} levels; pool it first (at most {MAX_LEVELS})")
     reference = {f: reference_level(data, f) for f in factors}
     zero_levels: dict[str, list[str]] = {}
     for f in factors:

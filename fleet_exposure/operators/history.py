@@ -10,38 +10,40 @@ from pyspark.sql.window import Window
 def overlapping_holders(spans: DataFrame) -> DataFrame:
     """Pairs of different aircraft whose spans on one number share a day.
 
-    Rather than pairing every holder of a number with every other, each
-    span is listed once per calendar year it touches and spans meet only on
-    an equal (number, year). A pair is kept in the first year both spans
-    share, so it is emitted once without a distinct. Holders of one number
-    in different years never meet.
+    A binned interval join: of two overlapping spans, the one starting later
+    (ties: the larger serial, NULL first) starts inside the other. Each span
+    is listed once per calendar year it covers, the later-starting one only
+    in its start year, and rows meet on an equal (number, year) with the
+    start tested as a residual condition. Every overlapping pair meets
+    exactly once, so no distinct is needed, and spans of one number in
+    different years never meet.
     """
-    years = spans.select(
-        "n_number",
-        "serial_number",
-        "span_start",
-        "span_end",
-        F.explode(F.sequence(F.year("span_start"), F.year("span_end"))).alias("y"),
+    base = spans.select("n_number", "serial_number", "span_start", "span_end")
+    covering = base.select(
+        "*", F.explode(F.sequence(F.year("span_start"), F.year("span_end"))).alias("y")
+    ).alias("a")
+    starting = base.select("*", F.year("span_start").alias("y")).alias("b")
+    a_serial, b_serial = F.col("a.serial_number"), F.col("b.serial_number")
+    # (start, serial) of a before that of b, with a NULL serial first.
+    serial_before = (a_serial.isNull() & b_serial.isNotNull()) | (
+        a_serial.isNotNull() & b_serial.isNotNull() & (a_serial < b_serial)
+    )
+    a_first = (F.col("a.span_start") < F.col("b.span_start")) | (
+        (F.col("a.span_start") == F.col("b.span_start")) & serial_before
     )
-    a, b = years.alias("a"), years.alias("b")
-    # Order the pair with NULL serials first so each unordered pair appears once.
-    a_first = F.col("a.serial_number").isNull() & F.col("b.serial_number").isNotNull()
-    both = F.col("a.serial_number").isNotNull() & F.col("b.serial_number").isNotNull()
-    ordered = a_first | (both & (F.col("a.serial_number") < F.col("b.serial_number")))
-    start = F.greatest("a.span_start", "b.span_start")
-    end = F.least("a.span_end", "b.span_end")
     cond = (
         (F.col("a.n_number") == F.col("b.n_number"))
         & (F.col("a.y") == F.col("b.y"))
-        & ordered
-        & (start <= end)
-        & (F.col("a.y") == F.year(start))
+        & a_first
+        & (F.col("b.span_start") <= F.col("a.span_end"))
     )
-    pairs = a.join(b, cond, "inner")
+    pairs = covering.join(starting, cond, "inner")
+    start = F.col("b.span_start")
+    end = F.least("a.span_end", "b.span_end")
     return pairs.select(
         F.col("a.n_number").alias("n_number"),
-        F.col("a.serial_number").alias("serial_a"),
-        F.col("b.serial_number").alias("serial_b"),
+        F.when(serial_before, a_serial).otherwise(b_serial).alias("serial_a"),
+        F.when(serial_before, b_serial).otherwise(a_serial).alias("serial_b"),
         start.alias("overlap_start"),
         end.alias("overlap_end"),
         (F.datediff(end, start) + 1).alias("overlap_days"),
