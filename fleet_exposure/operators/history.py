@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from fleet_exposure.operators.ordering import with_position_and_previous
 
 
 def overlapping_holders(spans: DataFrame) -> DataFrame:
@@ -51,46 +52,29 @@ def overlapping_holders(spans: DataFrame) -> DataFrame:
 
 
 def number_history(aircraft: DataFrame) -> DataFrame:
-    """Holders of each number ranked by certificate date (serial breaks ties).
+    """Holders of each number ranked by certificate date (serial breaks ties,
+    NULL first), with the previous holder's serial and the gap in days from
+    its end to this holder's certificate.
 
-    Ranks are computed in two levels so a heavily reused number is not one
-    window partition: holders are ranked inside (number, certificate year)
-    partitions, and a small per-(number, year) summary supplies each
-    year's rank offset and the last holder of the preceding year.
+    An ordered scan over all aircraft in (number, certificate, serial) order
+    gives each row its global position and the previous row; the rank is the
+    position less the number's first position. No window is keyed by the
+    number, so a number with very many holders is spread over range
+    partitions like any other rows.
     """
-    base = aircraft.select(
-        "n_number", "serial_number", "cert_issue_date", "expiration_date",
-        F.year("cert_issue_date").alias("_y"),
-    )
-    order = [F.col("cert_issue_date").asc(), F.col("serial_number").asc_nulls_first()]
-    within = Window.partitionBy("n_number", "_y").orderBy(*order)
-    ranked = (
-        base.withColumn("_r", F.row_number().over(within))
-        .withColumn("_prev_serial", F.lag("serial_number").over(within))
-        .withColumn("_prev_end", F.lag("expiration_date").over(within))
-    )
-    # One row per (number, year): its size and its last holder.
-    per_year = base.groupBy("n_number", "_y").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct(F.col("cert_issue_date"), F.col("serial_number"), F.col("expiration_date"))).alias("_last"),
-    )
-    years = Window.partitionBy("n_number").orderBy("_y")
-    offsets = per_year.select(
-        "n_number",
-        "_y",
-        (F.sum("_n").over(years) - F.col("_n")).alias("_offset"),
-        F.lag("_last").over(years).alias("_before"),
+    base = aircraft.select("n_number", "serial_number", "cert_issue_date", "expiration_date")
+    rows = with_position_and_previous(
+        base, ["n_number", "cert_issue_date", "serial_number"], ["n_number", "serial_number", "expiration_date"]
     )
-    out = ranked.join(offsets, ["n_number", "_y"])
-    first_in_year = F.col("_r") == 1
-    prev_serial = F.when(first_in_year, F.col("_before.serial_number")).otherwise(F.col("_prev_serial"))
-    prev_end = F.when(first_in_year, F.col("_before.expiration_date")).otherwise(F.col("_prev_end"))
+    first = rows.groupBy("n_number").agg(F.min("_pos").alias("_first"))
+    out = rows.join(first, "n_number")
+    same_number = F.coalesce(F.col("_prev_n_number") == F.col("n_number"), F.lit(False))
     return out.select(
         "n_number",
         "serial_number",
-        (F.col("_offset") + F.col("_r")).cast("int").alias("holder_rank"),
+        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("holder_rank"),
         "cert_issue_date",
         "expiration_date",
-        prev_serial.alias("prev_serial"),
-        F.datediff("cert_issue_date", prev_end).alias("gap_days"),
+        F.when(same_number, F.col("_prev_serial_number")).alias("prev_serial"),
+        F.when(same_number, F.datediff("cert_issue_date", "_prev_expiration_date")).alias("gap_days"),
     )

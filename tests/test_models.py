@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_exposure.models import evaluation, features, glm
+from fleet_exposure.operators import ordering
 
 
 def _collapsed(spark, rows):
@@ -65,7 +66,7 @@ def test_running_total_matches_brute_force(spark):
     rows = [(rnd.choice([0.1, 0.2, 0.3]), f"n{rnd.randint(0, 40)}", rnd.uniform(0.01, 1.0)) for _ in range(400)]
     rows = list({(r[0], r[1]): r for r in rows}.values())  # unique sort keys
     df = spark.createDataFrame(rows, "rate double, key string, ex double")
-    out, total = evaluation.exclusive_running_total(df, [F.col("rate"), F.col("key")], "ex", "before", partitions=5)
+    out, total = ordering.exclusive_running_total(df, ["rate", "key"], "ex", "before", partitions=5)
     got = {(r.rate, r.key): r.before for r in out.collect()}
     acc = 0.0
     for r in sorted(rows, key=lambda t: (t[0], t[1])):
