@@ -493,6 +493,26 @@ COLUMN_PROFILE = _with(
     )
 )
 
+# Code lists of the panel columns; NULL is allowed where a column may be empty.
+_CODE_LISTS = {
+    "source": ["master", "dereg"],
+    "type_registrant": ["1", "2", "3", "4", "5", "7", "8", "9"],
+    "region": ["1", "2", "3", "4", "5", "7", "8", "C", "E", "S", "X"],
+    "co_ownership": ["Y", "N"],
+    "kit_indyn": ["Y", "N"],
+    "airworthiness": ["1", "2", "3", "4", "5", "6", "7", "8", "9"],
+    "faa_acft_type_acft": ["4", "5", "6"],
+    "faa_acft_ac_cat": ["1", "2", "3"],
+    "faa_acft_build_cert_ind": ["0", "1", "2"],
+    "faa_acft_ac_weight": ["CLASS 1", "CLASS 2", "CLASS 3"],
+    "faa_eng_type": ["0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "10", "11", "X"],
+    "faa_eng_hp_char": ["X", "Y", "A", "B", "C", "D", "E", "F"],
+    "faa_eng_thrust_char": ["X", "Y", "A", "B", "C"],
+}
+_CODES_LISTED = " AND ".join(
+    f"coalesce({c} IN ({', '.join(repr(v) for v in vs)}), true)" for c, vs in _CODE_LISTS.items()
+)
+
 PANEL_CHECKS = _with(
     f"""SELECT check_name, CAST(violations AS BIGINT) AS violations FROM (
   SELECT (SELECT count(*) - count(DISTINCT unique_id_line) FROM panel) AS line_id_unique,
@@ -502,7 +522,7 @@ PANEL_CHECKS = _with(
     count(*) FILTER (WHERE NOT coalesce(length(mfr_mdl_code) = 7, false)) AS model_code_length,
     count(*) FILTER (WHERE region IS NULL) AS region_filled,
     count(*) FILTER (WHERE faa_eng_type IS NULL) AS eng_type_filled,
-    0 AS codes_listed,
+    count(*) FILTER (WHERE NOT ({_CODES_LISTED})) AS codes_listed,
     count(*) FILTER (WHERE NOT coalesce(co_owners_num BETWEEN 0 AND 5, false)) AS co_owners_range,
     count(*) FILTER (WHERE NOT coalesce((co_ownership = 'Y') = (co_owners_num >= 1), false)) AS co_ownership_consistent,
     count(*) FILTER (WHERE NOT coalesce(faa_acft_type_acft IN ('4', '5', '6'), false)) AS scope_type,

@@ -226,21 +226,34 @@ def incident_outcomes(typed: DataFrame, context: MatchContext) -> DataFrame:
 
 def arrival_batches(occurrences: DataFrame, occurrence_aircraft: DataFrame) -> list[tuple[dt.datetime, DataFrame, DataFrame]]:
     """Replay the incident tables as batches in received_at order, one per
-    calendar year of receipt: (upper bound, event versions, aircraft rows).
+    calendar year (UTC) of receipt: (upper bound, event versions, aircraft rows).
 
-    Aircraft rows carry no receipt time; each arrives with the first version
-    of its event, and rows of an event never received come with the last
-    batch. Only the list of years reaches the driver.
+    Each batch filters a received_at range, which the Parquet scan can skip
+    row groups on. Aircraft rows carry no receipt time; each arrives with
+    the first version of its event (assigned once, in a checkpointed pass),
+    and rows of an event never received come with the last batch. Only the
+    list of years reaches the driver.
     """
-    years = sorted(r[0] for r in occurrences.select(F.year("received_at")).distinct().collect() if r[0] is not None)
-    first_year = occurrences.groupBy("ev_id").agg(F.min(F.year("received_at")).alias("_y"))
-    aircraft = occurrence_aircraft.join(first_year, "ev_id", "left")
+    spark = occurrences.sparkSession
+    ensure_checkpoint_dir(spark)
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    utc_year = F.year(F.to_utc_timestamp("received_at", tz))
+    years = sorted(r[0] for r in occurrences.select(utc_year).distinct().collect() if r[0] is not None)
+    first = occurrences.groupBy("ev_id").agg(F.min("received_at").alias("_first"))
+    aircraft = occurrence_aircraft.join(first, "ev_id", "left").checkpoint()
+
+    def within(c: str, lo: dt.datetime, hi: dt.datetime) -> F.Column:
+        return (F.col(c) >= F.lit(lo)) & (F.col(c) < F.lit(hi))
+
     batches = []
     for i, y in enumerate(years):
-        last = i == len(years) - 1
-        ev = occurrences.where(F.year("received_at") == y)
-        ac = aircraft.where((F.col("_y") == y) | (F.col("_y").isNull() if last else F.lit(False))).drop("_y")
-        batches.append((dt.datetime(y + 1, 1, 1), ev, ac))
+        lo = dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc)
+        hi = dt.datetime(y + 1, 1, 1, tzinfo=dt.timezone.utc)
+        ev = occurrences.where(within("received_at", lo, hi))
+        mine = within("_first", lo, hi)
+        if i == len(years) - 1:
+            mine = mine | F.col("_first").isNull()
+        batches.append((hi, ev, aircraft.where(mine).drop("_first")))
     return batches
 
 
