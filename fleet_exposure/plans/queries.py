@@ -476,9 +476,13 @@ def pool_rare_levels(spark: SparkSession, data_dir: str, column: str = "faa_acft
 
 
 def aircraft_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """One fold in 0..k-1 per aircraft."""
-    panel = _plan(spark, data_dir).panel
-    aircraft = panel.select("unique_id_ac", "n_number", "serial_number").dropDuplicates(["unique_id_ac"])
+    """One fold in 0..k-1 per aircraft of the panel.
+
+    The panel's aircraft are exactly the in-scope aircraft (each has at least
+    one year window), so they are taken before the year split: one row per
+    aircraft, with no expansion to undo.
+    """
+    aircraft = _plan(spark, data_dir).in_scope.select("unique_id_ac", "n_number", "serial_number")
     return features.with_fold(aircraft, k).select("n_number", "serial_number", "fold")
 
 

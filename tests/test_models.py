@@ -109,3 +109,17 @@ def test_model_queries_on_the_panel(spark, small_dir):
     assert [r for r in folds if r.fold is None][0].line_count == total.line_count
     forest = q.frequency_forest(spark, small_dir).collect()
     assert [r for r in forest if r.faa_acft_type_acft is None][0].line_count == total.line_count
+
+
+def test_folds_are_balanced_and_stable(spark, data_root):
+    import os
+
+    from fleet_exposure.plans import queries as q
+
+    d = os.path.join(data_root, "sf0.01")
+    first = {(r.n_number, r.serial_number): r.fold for r in q.aircraft_folds(spark, d).collect()}
+    again = {(r.n_number, r.serial_number): r.fold for r in q.aircraft_folds(spark, d).collect()}
+    assert first == again and len(first) >= 1000
+    for fold in range(5):
+        share = sum(1 for f in first.values() if f == fold) / len(first)
+        assert 0.15 <= share <= 0.25
