@@ -66,8 +66,3 @@ def parse_year(c: Column | str) -> Column:
     """INT year when the cleaned text is exactly four digits."""
     s = strip(c)
     return F.when(s.rlike(r"^[0-9]{4}$"), s.cast("int"))
-
-
-def is_filled(c: Column | str) -> Column:
-    """1 when the cleaned text is not NULL, else 0."""
-    return clean(c).isNotNull().cast("int")

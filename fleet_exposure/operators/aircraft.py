@@ -66,14 +66,3 @@ def duplicate_registrations(accepted: DataFrame) -> DataFrame:
             F.when(F.col("master_lines") >= 1, F.lit("master")).otherwise(F.lit("dereg")),
         )
     )
-
-
-def join_aircraft(left: DataFrame, right: DataFrame, how: str = "inner",
-                  right_number: str = "n_number", right_serial: str = "serial_number") -> DataFrame:
-    """Join on aircraft identity, a NULL serial matching a NULL serial.
-
-    The null-safe equality stays an equi-join key, so Spark still plans a
-    hash or sort-merge join rather than a nested loop.
-    """
-    cond = (left["n_number"] == right[right_number]) & left["serial_number"].eqNullSafe(right[right_serial])
-    return left.join(right, cond, how)

@@ -79,19 +79,6 @@ def with_aircraft_scope(df: DataFrame, aircraft_ref: DataFrame, rows_bound: int
     )
 
 
-def aircraft_in_scope(spans: DataFrame, codes: DataFrame, aircraft_ref: DataFrame,
-                      rows_bound: int | None = None) -> DataFrame:
-    """In-scope aircraft of ``spans`` with their uncapped lookup attributes.
-
-    ``codes`` gives each aircraft's model code (unique_id_ac, mfr_mdl_code).
-    """
-    with_code = spans.join(codes, "unique_id_ac")
-    kept = with_aircraft_scope(with_code, aircraft_ref, rows_bound)
-    return kept.select(
-        "unique_id_ac", "n_number", "serial_number", "mfr_mdl_code", "type_acft", "no_eng", "ac_weight"
-    )
-
-
 def attribute_columns() -> list[Column]:
     """The ten ``faa_acft_*`` columns from joined lookup columns, with caps."""
     return [
@@ -108,14 +95,6 @@ def attribute_columns() -> list[Column]:
     ]
 
 
-def aircraft_attributes(in_scope: DataFrame, aircraft_ref: DataFrame, rows_bound: int | None = None) -> DataFrame:
-    """Lookup attributes of each in-scope aircraft, seats and speed capped."""
-    joined = in_scope.select("n_number", "serial_number", "mfr_mdl_code").join(
-        aircraft_lookup_side(aircraft_ref, rows_bound), "mfr_mdl_code", "left"
-    )
-    return joined.select("n_number", "serial_number", *attribute_columns())
-
-
 def engine_buckets(engine_ref: DataFrame) -> DataFrame:
     """Horsepower and thrust buckets and bands per engine code."""
     return engine_ref.select(
@@ -173,14 +152,3 @@ ENGINE_COLUMNS = [
     "eng_mfr_mdl", "faa_eng_make", "faa_eng_model", "faa_eng_type", "faa_eng_hp",
     "faa_eng_hp_char", "faa_eng_thrust", "faa_eng_thrust_char",
 ]
-
-
-def aircraft_with_engine(in_scope: DataFrame, eng_codes: DataFrame, engine_ref: DataFrame,
-                         rows_bound: int | None = None) -> DataFrame:
-    """Engine attributes per in-scope aircraft; unknown engines marked X.
-
-    ``eng_codes`` gives each aircraft's cleaned registry engine code
-    (unique_id_ac, eng_mfr_mdl).
-    """
-    base = in_scope.select("unique_id_ac", "n_number", "serial_number").join(eng_codes, "unique_id_ac")
-    return with_engine(base, engine_ref, rows_bound).select("n_number", "serial_number", *ENGINE_COLUMNS)
