@@ -73,6 +73,14 @@ class MatchContext:
         )
 
 
+@dataclass
+class Affected:
+    """The events a batch touched: their ids and the store buckets they fall in."""
+
+    ids: DataFrame
+    buckets: list[int]
+
+
 class IncidentStore:
     """The incident tables at ``root``, partitioned into ``buckets`` by event."""
 
@@ -111,23 +119,25 @@ class IncidentStore:
 
     def _in_buckets(self, name: str, buckets: list[int], empty: StructType) -> DataFrame:
         stored = self.read(name, empty)
-        return stored.where(F.col(BUCKET).isin(*buckets)) if buckets else stored.limit(0)
+        return stored.where(F.col(BUCKET).isin(*buckets) if buckets else F.lit(False))
 
     # -- events and aircraft -------------------------------------------------
-    def merge(self, events: DataFrame, aircraft: DataFrame) -> DataFrame:
+    def merge(self, events: DataFrame, aircraft: DataFrame) -> Affected:
         """Upsert a batch of event versions and aircraft rows; return the
-        affected ``ev_id`` values (checkpointed).
+        affected events.
 
         An event version replaces the stored one only when its received_at
-        is greater; repeated rows change nothing.
+        is greater; repeated rows change nothing. Only the buckets the batch
+        touches are read and rewritten.
         """
         events = events.select(*EVENT_COLUMNS).withColumn(BUCKET, self.bucket())
         aircraft = aircraft.select(*AIRCRAFT_COLUMNS).withColumn(BUCKET, self.bucket())
-        affected = events.select("ev_id", BUCKET).unionByName(aircraft.select("ev_id", BUCKET)).distinct().checkpoint()
+        touched = events.select("ev_id", BUCKET).unionByName(aircraft.select("ev_id", BUCKET)).distinct().checkpoint()
         # At most ``buckets`` values reach the driver.
-        buckets = sorted(r[BUCKET] for r in affected.select(BUCKET).distinct().collect())
+        buckets = sorted(r[BUCKET] for r in touched.select(BUCKET).distinct().collect())
+        affected = Affected(touched.select("ev_id"), buckets)
         if not buckets:
-            return affected.select("ev_id")
+            return affected
         old_events = self._in_buckets("events", buckets, events.schema)
         merged_events = inc.latest_raw_versions(old_events.unionByName(events), EVENT_COLUMNS).withColumn(
             BUCKET, self.bucket()
@@ -136,31 +146,39 @@ class IncidentStore:
         old_aircraft = self._in_buckets("aircraft", buckets, aircraft.schema)
         merged_aircraft = old_aircraft.unionByName(aircraft).dropDuplicates(["ev_id", "aircraft_key"])
         self._replace("aircraft", merged_aircraft)
-        return affected.select("ev_id")
+        return affected
 
     def typed(self) -> DataFrame:
         """The stored incidents as ``incidents_typed`` rows."""
         return inc.incidents_typed(self.read("events", EVENT_SCHEMA), self.read("aircraft", AIRCRAFT_SCHEMA))
 
     # -- matches -------------------------------------------------------------
-    def rematch(self, affected: DataFrame, context: MatchContext) -> None:
+    def rematch(self, affected: Affected, context: MatchContext) -> None:
         """Recompute the outcomes of the affected events against the registry
         and replace their rows in ``matches``; an event that left the study
-        loses its rows."""
-        events = self.read("events", EVENT_SCHEMA).join(affected, "ev_id", "left_semi")
-        aircraft = self.read("aircraft", AIRCRAFT_SCHEMA).join(affected, "ev_id", "left_semi")
+        loses its rows. Only the affected buckets are read and rewritten."""
+        if not affected.buckets:
+            return
+        events = self._in_buckets("events", affected.buckets, EVENT_SCHEMA).join(affected.ids, "ev_id", "left_semi")
+        aircraft = self._in_buckets("aircraft", affected.buckets, AIRCRAFT_SCHEMA).join(
+            affected.ids, "ev_id", "left_semi"
+        )
         typed = inc.incidents_typed(events, aircraft)
         outcomes = incident_outcomes(typed, context).withColumn(BUCKET, self.bucket())
-        buckets = sorted(r[BUCKET] for r in affected.select(self.bucket().alias(BUCKET)).distinct().collect())
-        kept = self._in_buckets("matches", buckets, MATCH_SCHEMA).where(F.col("ev_id").isNotNull())
-        kept = kept.join(affected, "ev_id", "left_anti")
+        kept = self._in_buckets("matches", affected.buckets, MATCH_SCHEMA).where(F.col("ev_id").isNotNull())
+        kept = kept.join(affected.ids, "ev_id", "left_anti")
         # One placeholder row per rewritten bucket (NULL ev_id, skipped on
         # read), so a bucket whose rows all went away is replaced too.
         placeholders = self.spark.createDataFrame(
-            [tuple([None] * (len(MATCH_SCHEMA.fields) - 1) + [b]) for b in buckets], MATCH_SCHEMA
+            [tuple([None] * (len(MATCH_SCHEMA.fields) - 1) + [b]) for b in affected.buckets], MATCH_SCHEMA
         )
         self._replace("matches", kept.unionByName(outcomes).unionByName(placeholders))
 
+    def matches_of(self, affected: Affected) -> DataFrame:
+        """Stored outcomes of the affected events, read from their buckets only."""
+        rows = self._in_buckets("matches", affected.buckets, MATCH_SCHEMA).where(F.col("ev_id").isNotNull())
+        return rows.join(affected.ids, "ev_id", "left_semi").drop(BUCKET)
+
     def matches(self) -> DataFrame:
         return self.read("matches", MATCH_SCHEMA).where(F.col("ev_id").isNotNull()).drop(BUCKET)
 

@@ -19,7 +19,7 @@ from fleet_exposure.plans.panel import PanelPlan, null_safe_serial
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import store as panel_store
 from fleet_exposure.sources.tables import RawTables
-from fleet_exposure.streaming.incidents import MATCHED, IncidentStore, MatchContext
+from fleet_exposure.streaming.incidents import MATCHED, Affected, IncidentStore, MatchContext
 
 KEY = ["n_number", "serial_number", "year"]
 PENDING_SCHEMA = "n_number string, serial_number string, year int"
@@ -42,10 +42,9 @@ def split_at(raw: RawTables, cutoff: dt.datetime) -> tuple[tuple[DataFrame, Data
     return before, after
 
 
-def _touched(store: IncidentStore, affected: DataFrame) -> DataFrame:
+def _touched(store: IncidentStore, affected: Affected) -> DataFrame:
     return (
-        store.matches()
-        .join(affected, "ev_id", "left_semi")
+        store.matches_of(affected)
         .where(F.col("outcome").isin(*MATCHED))
         .select("n_number", F.col("aircraft_serial").alias("serial_number"), F.col("match_year").alias("year"))
     )
