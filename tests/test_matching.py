@@ -39,11 +39,12 @@ def _raw(spark, active=(), dereg=(), occurrences=(), aircraft=()):
 
 def _reg(number, serial, start, end=None, model="FW1AAAA", last=None, uid=None, name="OWNER"):
     row = {"n_number": number, "serial_number": serial, "mfr_mdl_code": model, "eng_mfr_mdl": "10001",
-           "cert_issue_date": start, "last_action_date": last, "name": name, "type_registrant": "1"}
+           "cert_issue_date": start, "name": name, "type_registrant": "1"}
     if uid is not None:
-        row.update({"unique_id": uid, "expiration_date": end})
+        row.update({"unique_id": uid, "expiration_date": end, "last_action_date": last})
     else:
-        row["cancel_date"] = end
+        # The deregistered extract names these two columns differently.
+        row.update({"cancel_date": end, "last_act_date": last})
     return row
 
 
