@@ -21,8 +21,10 @@ class StudyWindow:
 DEFAULT_STUDY = StudyWindow()
 
 # Lookups are joined by broadcast only while their raw row count stays under
-# this bound; above it the planner's shuffle join is used instead.
-BROADCAST_LOOKUP_MAX_ROWS = 2_000_000
+# this bound (a lookup row is about a hundred bytes, so at most ~100 MB goes to
+# each executor); above it the planner's shuffle join is used instead. The
+# model and engine lookups hold tens of thousands of codes.
+BROADCAST_LOOKUP_MAX_ROWS = 1_000_000
 
 # Days in an average year: exposure is inclusive days divided by this.
 DAYS_PER_YEAR = 365.25
