@@ -16,19 +16,15 @@ from __future__ import annotations
 
 import functools
 import json
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleet_exposure.llm.pieces import PieceMemo, slices, split_pieces
-
-# How a byte-level vocabulary divides a text into words before merging.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
+from fleet_exposure.llm.pieces import TextEncoder
 
 def byte_symbols() -> list[str]:
     """The character that stands for each byte in a byte-level vocabulary file.
@@ -51,16 +47,10 @@ class BytePairCoder:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self._merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._special_at = (
-            regex.compile("(" + "|".join(regex.escape(s) for s in sorted(self._special, key=len, reverse=True)) + ")")
-            if self._special
-            else None
-        )
         strings = {i: bytes(byte_of[c] for c in s) for s, i in vocab.items() if s not in self._special}
         strings |= {i: s.encode() for s, i in self._special.items()}
         self._strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
-        self._words = PieceMemo(lambda words: [self._word(w) for w in words], limit=800_000)
-        self._pieces = PieceMemo(lambda pieces: [self._piece(" " + p) for p in pieces], limit=300_000)
+        self._encoder = TextEncoder(lambda words: [self._word(w) for w in words], list(self._special))
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges to a list of symbol ids, lowest rank first, leftmost first."""
@@ -94,25 +84,13 @@ class BytePairCoder:
         return [i for i in ids if i >= 0]
 
     def _word(self, word: str) -> bytes:
-        first = self._first
-        return np.array(self.merge([first[b] for b in word.encode()]), "<u4").tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        if self._special_at is None or self._special_at.search(piece) is None:
-            return b"".join(self._words.values_of(WORD.findall(piece)))
-        parts = self._special_at.split(piece)
-        return b"".join(
-            np.array([self._special[p]], "<u4").tobytes() if k % 2 else b"".join(self._words.values_of(WORD.findall(p)))
-            for k, p in enumerate(parts)
-        )
-
-    def encode(self, text: str) -> bytes:
-        out = []
-        for part in slices(text):
-            first, *rest = split_pieces(part)
-            out.append(self._piece(first))
-            out += self._pieces.values_of(rest)
-        return b"".join(out)
+        special, first = self._special.get(word), self._first
+        ids = self.merge([first[b] for b in word.encode()]) if special is None else [special]
+        return np.array(ids, "<u4").tobytes()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        return self._encoder.encode(texts)
 
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self._strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -130,8 +108,7 @@ def encode_column(text: Column, vocabulary_json: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        coder = _coder(vocabulary_json)
-        return pa.array([coder.encode(t.as_py()) for t in texts], pa.binary())
+        return pa.array(_coder(vocabulary_json).encode(t.as_py() for t in texts), pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 

@@ -9,12 +9,18 @@ text are therefore those of its pieces, one after the other.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
+
+import regex
 
 # A space before white space or the end of the text is no place to cut.
 _UNSAFE_SPACE = re.compile(r" (?=\s|\Z)")
 _SAFE_CUT = re.compile(r" (?=\S)")
 
+# How a byte-level vocabulary divides a text into words, which it encodes one by one.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
 # Pieces above this many characters are encoded each time, not remembered.
 _LONGEST_KEPT = 64
 
@@ -53,13 +59,76 @@ class PieceMemo:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def values_of(self, pieces: list[str]) -> list:
-        known = self._known
-        found = list(map(known.get, pieces))
-        if None not in found:
-            return found
-        new = list({p for p, v in zip(pieces, found, strict=True) if v is None})
-        fresh = dict(zip(new, self._encode(new), strict=True))
-        if len(known) + len(fresh) > self._limit:
-            known.clear()
-        known.update((p, v) for p, v in fresh.items() if len(p) <= _LONGEST_KEPT)
-        return [fresh[p] if v is None else v for p, v in zip(pieces, found, strict=True)]
+        known, different = self._known, set(pieces)
+        here = dict(zip(different, map(known.get, different), strict=True))
+        new = [p for p, v in here.items() if v is None]
+        if new:
+            values = self._encode(new)
+            here.update(zip(new, values, strict=True))
+            if len(known) + len(new) > self._limit:
+                known.clear()
+            known.update((p, v) for p, v in zip(new, values, strict=True) if len(p) <= _LONGEST_KEPT)
+        return list(map(here.__getitem__, pieces))
+
+
+def runs_of_texts(texts: Iterable[str], chars: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in lists of about ``chars`` characters, longer texts alone."""
+    run, size = [], 0
+    for t in texts:
+        if run and size + len(t) > chars:
+            yield run
+            run, size = [], 0
+        run.append(t)
+        size += len(t)
+    if run:
+        yield run
+
+
+class TextEncoder:
+    """Ids of texts with a byte-level vocabulary, from the ids of their words.
+
+    ``encode_words`` maps words to their ids as bytes; ``special`` strings
+    are words of their own wherever they stand.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: Sequence[str]):
+        self._words = PieceMemo(encode_words, limit=700_000)
+        self._pieces = PieceMemo(lambda pieces: self._encode([" " + p for p in pieces]), limit=700_000)
+        longest_first = sorted(special, key=len, reverse=True)
+        self._special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
+
+    def _split(self, piece: str) -> list[str]:
+        if self._special is None or self._special.search(piece) is None:
+            return _WORD.findall(piece)
+        parts = self._special.split(piece)
+        return [w for k, p in enumerate(parts) for w in ([p] if k % 2 else _WORD.findall(p))]
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        words, counts = [], []
+        for p in pieces:
+            if p[1:].isalpha() and p[0] == " ":  # most pieces are a word, or a word and a mark
+                words.append(p)
+                counts.append(1)
+            elif p[1:-1].isalpha() and p[0] == " " and p[-1] in ",.":
+                words += (p[:-1], p[-1])
+                counts.append(2)
+            else:
+                found = self._split(p)
+                words += found
+                counts.append(len(found))
+        ids = iter(self._words.values_of(words))
+        return [next(ids) if n == 1 else b"".join(islice(ids, n)) for n in counts]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for run in runs_of_texts(texts):
+            if len(run) == 1:
+                yield b"".join(self._encode_texts([part])[0] for part in slices(run[0]))
+            else:
+                yield from self._encode_texts(run)
+
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
+        split = [split_pieces(t) for t in texts]
+        firsts = self._encode([s[0] for s in split])
+        rest = iter(self._pieces.values_of([p for s in split for p in s[1:]]))
+        return [first + b"".join(islice(rest, len(s) - 1)) for first, s in zip(firsts, split, strict=True)]

@@ -96,9 +96,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Toxicity model from the labelled documents, but for the fifth of them that is held out."""
-    learnt = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(learnt, "doc_id").select("text", "toxic"))
+    """Toxicity model from labelled documents, but for the fifth of them that is held out.
+
+    The labels are picked before the texts are read: at most
+    ``toxicity.MOST_TEXTS`` of them, by the hash of their document's id.
+    """
+    learnt = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    picked = learnt.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MOST_TEXTS)
+    return toxicity.train_toxicity(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic"))
 
 
 def held_out() -> Column:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleet_exposure.llm.pieces import PieceMemo, slices, split_pieces
+from fleet_exposure.llm.pieces import PieceMemo, runs_of_texts, slices, split_pieces
 
 # Characters that go to the library in one call.
 BATCH_CHARS = 1 << 18
@@ -51,8 +52,15 @@ class TokenCounter:
         encode = self._tokenizer.encode_batch_fast
         return [len(e) for run in balanced(pieces) for e in encode(run, add_special_tokens=False)]
 
-    def count(self, text: str) -> int:
-        return sum(sum(self._known.values_of(split_pieces(part))) for part in slices(text))
+    def count(self, texts: Iterable[str]) -> Iterator[int]:
+        """The number of tokens of each text."""
+        for run in runs_of_texts(texts):
+            if len(run) == 1:
+                yield sum(sum(self._known.values_of(split_pieces(part))) for part in slices(run[0]))
+                continue
+            pieces = [split_pieces(t) for t in run]
+            lengths = iter(self._known.values_of([p for text in pieces for p in text]))
+            yield from (sum(islice(lengths, len(text))) for text in pieces)
 
 
 @functools.lru_cache(maxsize=1)
@@ -65,7 +73,6 @@ def count_column(text: Column, vocabulary_json: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        counter = _counter(vocabulary_json)
-        return pa.array([counter.count(t.as_py()) for t in texts], pa.int64())
+        return pa.array(_counter(vocabulary_json).count(t.as_py() for t in texts), pa.int64())
 
     return count(F.coalesce(text, F.lit("")))

@@ -20,15 +20,15 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_exposure.llm.bpe import WORD
-from fleet_exposure.llm.pieces import PieceMemo, slices, split_pieces
+from fleet_exposure.llm.pieces import TextEncoder
 from fleet_exposure.llm.range_coder import Block, RangeCoder, scaled_frequencies
 from fleet_exposure.session import work_dir
 
@@ -52,27 +52,18 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.width = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words = PieceMemo(self._encode, limit=800_000)
-        self._pieces = PieceMemo(lambda pieces: [self._piece(" " + p) for p in pieces], limit=300_000)
+        self.width, self._code = ("<u2", "H") if self._tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._encoder = TextEncoder(self._encode_words, special)
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        coded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, self.width).tobytes() for e in coded]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        encode, code = self._tokenizer.encode_batch_fast, self._code
+        runs = (words[k : k + 2000] for k in range(0, len(words), 2000))  # few objects of the library at a time
+        return [array(code, e.ids).tobytes() for run in runs for e in encode(run, add_special_tokens=False)]
 
-    def _piece(self, piece: str) -> bytes:
-        if any(s in piece for s in self._special):
-            return self._encode([piece])[0]
-        return b"".join(self._words.values_of(WORD.findall(piece)))
-
-    def encode(self, text: str) -> bytes:
-        out = []
-        for part in slices(text):
-            first, *rest = split_pieces(part)
-            out.append(self._piece(first))
-            out += self._pieces.values_of(rest)
-        return b"".join(out)
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, ``width`` each."""
+        return self._encoder.encode(texts)
 
 
 @functools.lru_cache(maxsize=1)
@@ -87,7 +78,7 @@ def _stage(docs: DataFrame, vocabulary_json: str, end_id: int) -> DataFrame:
         encoder, place, before = _encoder(vocabulary_json), 0, 0
         end, width = np.array([end_id], encoder.width).tobytes(), np.dtype(encoder.width).itemsize
         for b in batches:
-            ids = [encoder.encode(t.as_py()) + end for t in b["text"]]
+            ids = [i + end for i in encoder.encode(t.as_py() for t in b["text"])]
             n = np.array([len(i) // width for i in ids], np.int64)
             yield pa.record_batch(
                 {

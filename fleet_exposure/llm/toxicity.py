@@ -22,6 +22,7 @@ ORDERS = (4, 5, 6)
 HASH_BITS = 22
 FEATURES = 30_000
 FEWEST_TEXTS = 5
+MOST_TEXTS = 10_000  # labelled texts to learn from
 _FACTOR, _MIX = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 
 
@@ -114,7 +115,7 @@ def _count_texts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
 
 
-def train_toxicity(labelled: DataFrame, most_texts: int = 10_000) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, most_texts: int = MOST_TEXTS) -> ToxicityModel:
     """Fit the classifier on rows (text, toxic) with label 0 or 1.
 
     At most ``most_texts`` labelled texts are used, picked by the hash of

@@ -32,16 +32,16 @@ def library() -> Tokenizer:
 
 
 def test_ids_are_those_of_the_library(coder, library):
-    for text in TEXTS:
+    for text, coded in zip(TEXTS, coder.encode(TEXTS), strict=True):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(coder.encode(text), "<u4").tolist() == ids, text
+        assert np.frombuffer(coded, "<u4").tolist() == ids, text
         assert coder.decode(np.array(ids, "<u4").tobytes()) == text
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("abé'st 1\n\t -<|>😀"), max_size=40))
 def test_any_text_round_trips_with_the_library_s_ids(coder, library, text):
-    ids = coder.encode(text)
+    (ids,) = coder.encode([text])
     assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert coder.decode(ids) == text
 
@@ -51,7 +51,7 @@ def test_merges_are_applied_by_rank_not_by_place():
     vocab = {c: i for i, c in enumerate(symbols)} | {"bc": 256, "ab": 257, "abc": 258}
     spec = {"model": {"vocab": vocab, "merges": ["b c", "a b", "a bc"]}, "added_tokens": []}
     small = bpe.BytePairCoder(json.dumps(spec))
-    assert np.frombuffer(small.encode("abcab"), "<u4").tolist() == [258, 257]
+    assert np.frombuffer(next(small.encode(["abcab"])), "<u4").tolist() == [258, 257]
 
 
 def test_slices_and_pieces_keep_the_text():
