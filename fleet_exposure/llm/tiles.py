@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleet_exposure.session import bounded_broadcast
+
 
 def in_tile_pairs(rows: DataFrame, bucket: str, key: str, limit: int) -> DataFrame:
     """Rows dealt out so that any two rows of a bucket meet in exactly one group.
@@ -17,11 +19,13 @@ def in_tile_pairs(rows: DataFrame, bucket: str, key: str, limit: int) -> DataFra
     are then pairs of tiles, so that none holds more than about twice the
     limit and one large bucket spreads over many tasks. Groups are (bucket,
     low, high) and arrive one after the other; ``tile`` is the row's own tile.
-    Rows alone in their bucket are left out. ``rows`` is read twice.
+    ``rows`` is read twice.
     """
-    sizes = rows.groupBy(bucket).agg(F.count("*").alias("n")).where("n > 1")
-    tiles = sizes.select(bucket, F.ceil(F.col("n") / limit).cast("int").alias("tiles"))
-    dealt = rows.join(tiles, bucket).withColumn("tile", F.expr(f"cast(pmod(xxhash64({key}), tiles) as int)"))
+    sizes = rows.groupBy(bucket).agg(F.count("*").alias("n")).where(F.col("n") > limit)
+    large = sizes.select(bucket, F.ceil(F.col("n") / limit).cast("int").alias("tiles")).checkpoint()
+    large = bounded_broadcast(large, large.count(), limit=100_000)
+    dealt = rows.join(large, bucket, "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    dealt = dealt.withColumn("tile", F.expr(f"cast(pmod(xxhash64({key}), tiles) as int)"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     paired = paired.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
     return paired.drop("tiles", "other").repartition(bucket, "low", "high").sortWithinPartitions(bucket, "low", "high")
