@@ -57,9 +57,9 @@ def is_bad_date(c: Column | str) -> Column:
 
 
 def parse_digits(c: Column | str) -> Column:
-    """INT from text made of digits only; anything else gives NULL."""
+    """INT from text made of digits only; anything else, or too large a number, gives NULL."""
     s = strip(c)
-    return F.when(s.rlike(r"^[0-9]{1,9}$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("int"))
 
 
 def parse_year(c: Column | str) -> Column:

@@ -25,10 +25,6 @@ from fleet_exposure.session import ensure_checkpoint_dir
 
 INTERCEPT = "intercept"
 
-# Most levels one factor may bring into the design; MLlib's GLM solver takes
-# at most 4,096 features in all, so many-level columns must be pooled first.
-MAX_LEVELS = 1000
-
 COEFFICIENT_SCHEMA = StructType(
     [
         StructField("term", StringType()),
@@ -111,19 +107,14 @@ def fit_poisson(collapsed: DataFrame, factors: Sequence[str], max_iter: int = 10
     spark = collapsed.sparkSession
     ensure_checkpoint_dir(spark)
     data = collapsed.where(F.col("exposure") > 0).checkpoint()
-    for f in factors:
-        n_levels = data.select(f).distinct().count()
-        if n_levels > MAX_LEVELS:
-            raise ValueError(f"factor {f} has {n_levels} levels; pool it first (at most {MAX_LEVELS})")
-    reference = {f: reference_level(data, f) for f in factors}
-    zero_levels: dict[str, list[str]] = {}
-    for f in factors:
-        zero_levels[f] = [lv for lv, n in _levels(data, f) if n == 0 and lv is not None]
+    zero_levels = {f: [lv for lv, n in _levels(data, f) if n == 0 and lv is not None] for f in factors}
     keep = F.lit(True)
     for f in factors:
         if zero_levels[f]:
             keep = keep & ~F.col(f).isin(*zero_levels[f])
     fit_rows = data.where(keep)
+    # Levels without incidents are set aside, so the reference is one of the others.
+    reference = {f: reference_level(fit_rows, f) for f in factors}
     dummies: list[tuple[str, str, str]] = []
     for f in factors:
         for lv, _ in _levels(fit_rows, f):

@@ -104,16 +104,16 @@ def certification_codes(stacked: DataFrame) -> DataFrame:
 def owner_exposure(owners_ranked: DataFrame, aircraft: DataFrame, panel: DataFrame) -> DataFrame:
     """Panel exposure, incidents and frequency of each owner in ``owners_ranked``.
 
-    ``owners_ranked`` is a short list (its size is the caller's top-k), so it
-    is broadcast to pick the owners' aircraft; the panel is first summed per
-    aircraft, so the join sees one row per aircraft. Owners with no panel
+    The owners' aircraft are picked first, and only their panel rows are
+    summed, so that the join sees one row per aircraft. Owners with no panel
     rows get exposure 0, incidents 0 and a NULL frequency.
     """
-    names = F.broadcast(owners_ranked.select(F.col("name").alias("_owner")))
+    names = owners_ranked.select(F.col("name").alias("_owner"))
     their_aircraft = aircraft.select(
         owner_name().alias("_owner"), "n_number", "serial_number"
     ).join(names, "_owner")
-    per_aircraft = panel.groupBy("n_number", "serial_number").agg(
+    theirs = panel.join(their_aircraft.select("n_number").distinct(), "n_number", "left_semi")
+    per_aircraft = theirs.groupBy("n_number", "serial_number").agg(
         F.sum("ex").alias("_ex"), F.sum("nu_cl").alias("_n")
     )
     joined = their_aircraft.join(
@@ -126,7 +126,7 @@ def owner_exposure(owners_ranked: DataFrame, aircraft: DataFrame, panel: DataFra
         F.coalesce(F.sum("_ex"), F.lit(0.0)).alias("exposure"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("incidents"),
     )
-    out = owners_ranked.join(F.broadcast(per_owner), owners_ranked["name"] == per_owner["_owner"], "left")
+    out = owners_ranked.join(per_owner, owners_ranked["name"] == per_owner["_owner"], "left")
     return out.select(
         "*",
     ).withColumn("exposure", F.coalesce(F.col("exposure"), F.lit(0.0))).withColumn(

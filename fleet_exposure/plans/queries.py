@@ -30,7 +30,7 @@ from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import lookups, registry, store
 from fleet_exposure.sources.tables import read_tables
 from fleet_exposure.streaming import refresh
-from fleet_exposure.streaming.incidents import IncidentStore, arrival_batches, ingest
+from fleet_exposure.streaming.incidents import IncidentStore, ingest
 
 MEASURE_COLUMNS = ["aircraft", "line_count", "exposure", "incidents", "frequency"]
 
@@ -40,12 +40,12 @@ def _plan(spark: SparkSession, data_dir: str, window: StudyWindow = DEFAULT_STUD
 
 
 def _shared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel, checkpointed, for queries that read it several times (level
-    ranking, collapsing, scoring): it is computed once and each later read
-    starts from the checkpoint."""
+    """The panel columns that models use, checkpointed, for queries that read
+    them several times (level ranking, collapsing, scoring). Joins that only
+    serve other columns drop out of the plan."""
     plan = _plan(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    return plan.panel.checkpoint()
+    return plan.panel.select(*features.PANEL_INPUTS).checkpoint()
 
 
 def _window(study_end: dt.date | None) -> StudyWindow:
@@ -253,9 +253,7 @@ def unmatched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-study incident row by outcome; fails when they do not add up."""
     plan = _plan(spark, data_dir).materialise()
-    recon = jobs.reconciliation(plan)
-    jobs.check_reconciliation(plan, recon)
-    return recon
+    return jobs.checked_reconciliation(plan)
 
 
 def incident_match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -572,21 +570,23 @@ REFRESH_CUTOFF = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 def ingest_incidents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the incident history into a store, batch by batch in receipt
     order (one batch per calendar year of receipt); return the stored
-    incidents. A rerun resumes after the last batch recorded."""
+    incidents. A rerun applies what the store does not hold yet."""
     raw = read_tables(spark, data_dir)
     store = IncidentStore(spark, store_dir or work_dir(spark, "incidents"))
-    ingest(store, arrival_batches(raw.occurrences, raw.occurrence_aircraft))
+    ingest(store, raw.occurrences, raw.occurrence_aircraft)
     return store.typed()
 
 
 def refresh_panel_incidents(spark: SparkSession, data_dir: str, cutoff: dt.datetime = REFRESH_CUTOFF,
                             out_dir: str | None = None) -> DataFrame:
     """Publish the panel from the incident versions received before ``cutoff``,
-    then apply the later versions; return the aircraft-years whose count changed."""
+    then apply the later versions; return the aircraft-years whose count changed.
+
+    With an ``out_dir`` that holds a panel already, only what it lacks is applied."""
     raw = read_tables(spark, data_dir)
-    panel_dir, store = refresh.publish_before(spark, raw, out_dir or work_dir(spark, "refresh"), cutoff)
-    _, (events, aircraft) = refresh.split_at(raw, cutoff)
-    return refresh.refresh(spark, raw, panel_dir, store, events, aircraft)
+    out_dir = out_dir or work_dir(spark, "refresh")
+    panel_dir, store = refresh.publish_before(spark, raw, out_dir, cutoff)
+    return refresh.refresh(spark, raw, panel_dir, store, raw.occurrences, raw.occurrence_aircraft)
 
 
 # -- further summaries -----------------------------------------------------------

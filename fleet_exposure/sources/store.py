@@ -1,13 +1,14 @@
 """Publishing and loading tables: the panel by calendar year, and typed tables.
 
-Every write replaces what it covers and never appends: the panel with
-dynamic partition overwrite (a rerun replaces exactly the year partitions it
-produces, atomically per job commit), other tables whole. A stopped job is
-resumed by running it again.
+Every write goes to new folders that a release then puts in place of the old
+ones (see ``releases``): readers have the earlier table until the new one is
+complete, and a stopped job is resumed by running it again.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from fleet_exposure.sources import releases
 from fleet_exposure.sources.schemas import PANEL_COLUMNS, PANEL_NAMES
 
 PARTITION_COLUMN = "year"
@@ -30,43 +32,60 @@ PANEL_SCHEMA = StructType([StructField(n, _TYPES[t]) for n, t in PANEL_COLUMNS])
 STORED_PANEL_SCHEMA = StructType(PANEL_SCHEMA.fields + [StructField(PARTITION_COLUMN, IntegerType())])
 
 
-def write_panel(panel: DataFrame, path: str) -> None:
-    """Write the panel as Parquet partitioned by the calendar year of start_date.
+def stage_panel(panel: DataFrame, path: str) -> dict[int, str]:
+    """Write the panel aside, by the calendar year of start_date; returns the folder of each year.
 
     No shuffle precedes the write: each task sorts its own rows by year and
     writes at most one file per year it holds, so the write scales with the
     tasks and never funnels a whole year through one task.
     """
-    out = panel.withColumn(PARTITION_COLUMN, F.year("start_date"))
-    (
-        out.sortWithinPartitions(PARTITION_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    out = panel.withColumn(PARTITION_COLUMN, F.year("start_date")).sortWithinPartitions(PARTITION_COLUMN)
+    folder = releases.stage(out, path, PARTITION_COLUMN)
+    written = panel.sparkSession.read.schema(STORED_PANEL_SCHEMA).parquet(folder)
+    years = [r[0] for r in written.select(PARTITION_COLUMN).distinct().collect()]
+    return {y: os.path.join(folder, f"{PARTITION_COLUMN}={y}") for y in years}
+
+
+def read_years(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
+    """The panel rows in the folders of some years."""
+    if not folders:
+        return spark.createDataFrame([], PANEL_SCHEMA)
+    return spark.read.schema(PANEL_SCHEMA).parquet(*folders.values()).select(*PANEL_NAMES)
+
+
+def release_panel(spark: SparkSession, path: str, folders: dict[int, str], note: str | None = None) -> None:
+    """Make the folders (one per year) the published panel."""
+    releases.publish(spark, path, [(str(y), f) for y, f in folders.items()], note)
+
+
+def published_years(spark: SparkSession, path: str) -> dict[int, str]:
+    return {int(part): folder for part, folder in releases.latest(spark, path).parts}
+
+
+def write_panel(panel: DataFrame, path: str) -> None:
+    """Write the panel and publish it at once, without checks."""
+    release_panel(panel.sparkSession, path, stage_panel(panel, path))
 
 
 def read_panel(spark: SparkSession, path: str, first_year: int | None = None,
                last_year: int | None = None) -> DataFrame:
     """Load the published panel, optionally for a range of years (inclusive).
 
-    The year bounds filter the partition column, so only the requested year
-    folders are listed and scanned; the partition column is then dropped and
-    the 49 columns come back in panel order with their types.
+    Only the folders of the requested years are listed and scanned; the 49
+    columns come back in panel order with their types.
     """
-    df = spark.read.schema(STORED_PANEL_SCHEMA).parquet(path)
-    if first_year is not None:
-        df = df.where(F.col(PARTITION_COLUMN) >= first_year)
-    if last_year is not None:
-        df = df.where(F.col(PARTITION_COLUMN) <= last_year)
-    return df.select(*PANEL_NAMES)
+    years = published_years(spark, path)
+    wanted = {
+        y: f for y, f in years.items() if (first_year is None or y >= first_year) and (last_year is None or y <= last_year)
+    }
+    return read_years(spark, wanted)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    """Publish ``df`` in place of the table at ``path``."""
+    releases.publish(df.sparkSession, path, [("all", releases.stage(df, path))])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The published table at ``path``."""
+    return spark.read.parquet(*releases.latest(spark, path).folders("all"))

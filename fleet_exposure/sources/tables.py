@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,26 @@ from fleet_exposure.sources import schemas
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options: str
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+    columns: Mapping[str, str] | None = None, **options: str
 ) -> DataFrame:
-    """Scan one input with a declared schema (never inferred).
+    """Scan one input as the columns and types of ``schema`` (never inferred).
 
-    Parquet and ORC scans prune to the declared columns; CSV files are read
-    with a header and every field as text.
+    ``columns`` gives, for columns that the file names differently, the name
+    in the file. CSV columns are found by their names in the header, in any
+    order. Without it, Parquet and ORC scans use the declared schema; a column
+    that is not in the file raises an error in the other cases.
     """
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
-    return reader.options(**options).format(fmt).load(path)
+    columns = dict(columns or {})
+    if fmt != "csv" and not columns:
+        return spark.read.schema(schema).options(**options).format(fmt).load(path)
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    found = reader.options(**options).format(fmt).load(path)
+    names = {f.name: columns.get(f.name, f.name) for f in schema.fields}
+    missing = sorted(set(names.values()) - set(found.columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return found.select(*[found[f"`{names[f.name]}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 @dataclass(frozen=True)
@@ -47,11 +57,14 @@ _LAYOUT = {
 }
 
 
-def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> RawTables:
-    """Scan ``<data_dir>/<table>.<fmt>`` for the six inputs."""
+def read_tables(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", columns: Mapping[str, Mapping[str, str]] | None = None
+) -> RawTables:
+    """Scan ``<data_dir>/<table>.<fmt>`` for the six inputs; ``columns`` holds a mapping per table."""
+    columns = columns or {}
     return RawTables(
         **{
-            name: read_table(spark, os.path.join(data_dir, f"{name}.{fmt}"), schema, fmt)
+            name: read_table(spark, os.path.join(data_dir, f"{name}.{fmt}"), schema, fmt, columns.get(name))
             for name, schema in _LAYOUT.items()
         }
     )

@@ -1,29 +1,27 @@
 """Incremental incident ingestion: an upserted store, kept matched to the registry.
 
-The store is a folder of Parquet tables, each partitioned by a hash bucket of
-``ev_id``:
+The store holds three tables:
 
-* ``events``   -- the latest version of each event (greatest ``received_at``);
+* ``events``   -- versions of events, of which the one with the greatest
+  ``received_at`` counts;
 * ``aircraft`` -- one row per (ev_id, aircraft_key);
 * ``matches``  -- the outcome of every in-study incident aircraft row: the
-  matched aircraft and year, or the reason it is not counted;
-* ``progress`` -- the received_at high-water mark and the last batch applied.
-
-A batch rewrites only the buckets its events fall in (dynamic partition
-overwrite), so the cost of a batch follows its size, not the store's. Every
-merge is idempotent -- an older or repeated version changes nothing -- so a
-batch applied twice, or a stopped job run again, gives the same store.
-Incident counts per aircraft-year and the unmatched list are aggregations
-of ``matches``.
+  matched aircraft and year, or the reason it is not counted. The rows of an
+  event's newest ``version`` count.
+
+A batch writes its own new rows into new folders and then publishes a release
+that names them beside the earlier ones, so its writes follow its size, not
+the store's, and a stop at any point leaves the store as it was. From time to
+time the folders are merged into one. An older or repeated version changes
+nothing. Incident counts per aircraft-year and the unmatched list are
+aggregations of ``matches``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -40,14 +38,10 @@ from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
 from fleet_exposure.operators import matching
 from fleet_exposure.session import ensure_checkpoint_dir
 from fleet_exposure.sources import incidents as inc
+from fleet_exposure.sources import releases
 
 EVENT_COLUMNS = ["ev_id", "ev_date", "ev_type", "ev_highest_injury", "received_at"]
 AIRCRAFT_COLUMNS = ["ev_id", "aircraft_key", "regis_no", "acft_serial_no"]
-BUCKET = "bucket"
-
-PROGRESS_SCHEMA = StructType(
-    [StructField("high_water_mark", TimestampType()), StructField("batches", LongType())]
-)
 
 MATCHED = (matching.OUTCOME_COUNTED, matching.REASON_EXCLUDED_AIRCRAFT)
 
@@ -73,114 +67,93 @@ class MatchContext:
         )
 
 
-@dataclass
-class Affected:
-    """The events a batch touched: their ids and the store buckets they fall in."""
-
-    ids: DataFrame
-    buckets: list[int]
-
-
 class IncidentStore:
-    """The incident tables at ``root``, partitioned into ``buckets`` by event."""
+    """The incident tables at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32) -> None:
+    def __init__(self, spark: SparkSession, root: str, merge_after: int = 16) -> None:
         self.spark = spark
         self.root = root
-        self.buckets = buckets
+        self.merge_after = merge_after
         ensure_checkpoint_dir(spark)
 
-    # -- storage -------------------------------------------------------------
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    def release(self) -> releases.Release:
+        return releases.latest(self.spark, self.root)
 
-    def read(self, name: str, empty: StructType | str | None = None) -> DataFrame:
-        """The stored table ``name``, or an empty frame of schema ``empty``
-        when nothing has been written yet."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], empty)
+    def read(self, name: str) -> DataFrame:
+        """All stored rows of a table, earlier versions included."""
+        folders, schema = self.release().folders(name), _SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("ev_id"), F.lit(self.buckets)).cast("int")
-
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        """Replace the buckets present in ``rows`` (rows carry ``bucket``).
-
-        The rows are checkpointed first, so the write does not read the
-        folder it overwrites, and only the buckets in ``rows`` are rewritten.
-        """
-        rows.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            BUCKET
-        ).parquet(self.path(name))
-
-    def _in_buckets(self, name: str, buckets: list[int], empty: StructType) -> DataFrame:
-        stored = self.read(name, empty)
-        return stored.where(F.col(BUCKET).isin(*buckets) if buckets else F.lit(False))
-
-    # -- events and aircraft -------------------------------------------------
-    def merge(self, events: DataFrame, aircraft: DataFrame) -> Affected:
-        """Upsert a batch of event versions and aircraft rows; return the
-        affected events.
-
-        An event version replaces the stored one only when its received_at
-        is greater; repeated rows change nothing. Only the buckets the batch
-        touches are read and rewritten.
-        """
-        events = events.select(*EVENT_COLUMNS).withColumn(BUCKET, self.bucket())
-        aircraft = aircraft.select(*AIRCRAFT_COLUMNS).withColumn(BUCKET, self.bucket())
-        touched = events.select("ev_id", BUCKET).unionByName(aircraft.select("ev_id", BUCKET)).distinct().checkpoint()
-        # At most ``buckets`` values reach the driver.
-        buckets = sorted(r[BUCKET] for r in touched.select(BUCKET).distinct().collect())
-        affected = Affected(touched.select("ev_id"), buckets)
-        if not buckets:
-            return affected
-        old_events = self._in_buckets("events", buckets, events.schema)
-        merged_events = inc.latest_raw_versions(old_events.unionByName(events), EVENT_COLUMNS).withColumn(
-            BUCKET, self.bucket()
-        )
-        self._replace("events", merged_events)
-        old_aircraft = self._in_buckets("aircraft", buckets, aircraft.schema)
-        merged_aircraft = old_aircraft.unionByName(aircraft).dropDuplicates(["ev_id", "aircraft_key"])
-        self._replace("aircraft", merged_aircraft)
-        return affected
+    def events(self) -> DataFrame:
+        return inc.latest_raw_versions(self.read("events"), EVENT_COLUMNS)
 
     def typed(self) -> DataFrame:
         """The stored incidents as ``incidents_typed`` rows."""
-        return inc.incidents_typed(self.read("events", EVENT_SCHEMA), self.read("aircraft", AIRCRAFT_SCHEMA))
-
-    # -- matches -------------------------------------------------------------
-    def rematch(self, affected: Affected, context: MatchContext) -> None:
-        """Recompute the outcomes of the affected events against the registry
-        and replace their rows in ``matches``; an event that left the study
-        loses its rows. Only the affected buckets are read and rewritten."""
-        if not affected.buckets:
-            return
-        events = self._in_buckets("events", affected.buckets, EVENT_SCHEMA).join(affected.ids, "ev_id", "left_semi")
-        aircraft = self._in_buckets("aircraft", affected.buckets, AIRCRAFT_SCHEMA).join(
-            affected.ids, "ev_id", "left_semi"
-        )
-        typed = inc.incidents_typed(events, aircraft)
-        outcomes = incident_outcomes(typed, context).withColumn(BUCKET, self.bucket())
-        kept = self._in_buckets("matches", affected.buckets, MATCH_SCHEMA).where(F.col("ev_id").isNotNull())
-        kept = kept.join(affected.ids, "ev_id", "left_anti")
-        # One placeholder row per rewritten bucket (NULL ev_id, skipped on
-        # read), so a bucket whose rows all went away is replaced too.
-        placeholders = self.spark.createDataFrame(
-            [tuple([None] * (len(MATCH_SCHEMA.fields) - 1) + [b]) for b in affected.buckets], MATCH_SCHEMA
-        )
-        self._replace("matches", kept.unionByName(outcomes).unionByName(placeholders))
+        return inc.incidents_typed(self.read("events"), self.read("aircraft"))
+
+    def high_water_mark(self) -> dt.datetime | None:
+        """The greatest received_at applied so far."""
+        return self.read("events").agg(F.max("received_at")).first()[0]
 
-    def matches_of(self, affected: Affected) -> DataFrame:
-        """Stored outcomes of the affected events, read from their buckets only."""
-        rows = self._in_buckets("matches", affected.buckets, MATCH_SCHEMA).where(F.col("ev_id").isNotNull())
-        return rows.join(affected.ids, "ev_id", "left_semi").drop(BUCKET)
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The event versions that are newer than the stored version of their event."""
+        known = self.events().select("ev_id", F.col("received_at").alias("_known"))
+        newer = F.col("_known").isNull() | (F.col("received_at") > F.col("_known"))
+        return events.join(known, "ev_id", "left").where(newer).drop("_known")
+
+    def apply(self, events: DataFrame, aircraft: DataFrame, context: MatchContext | None = None) -> int:
+        """Add a batch of event versions and aircraft rows; returns the release that holds it.
+
+        Versions no newer than the stored one and known aircraft rows are
+        passed over, and a batch with nothing new makes no release. With a
+        ``context`` the affected events are matched to the registry again.
+        """
+        before = self.release()
+        new_events = self.unseen(inc.latest_raw_versions(events.select(*EVENT_COLUMNS), EVENT_COLUMNS))
+        new_aircraft = aircraft.select(*AIRCRAFT_COLUMNS).dropDuplicates(["ev_id", "aircraft_key"])
+        new_aircraft = new_aircraft.join(self.read("aircraft"), ["ev_id", "aircraft_key"], "left_anti")
+        staged = [
+            ("events", releases.stage(new_events.select(*EVENT_COLUMNS), self.root)),
+            ("aircraft", releases.stage(new_aircraft.select(*AIRCRAFT_COLUMNS), self.root)),
+        ]
+        added = {name: self.spark.read.schema(_SCHEMAS[name]).parquet(folder) for name, folder in staged}
+        ids = added["events"].select("ev_id").union(added["aircraft"].select("ev_id")).distinct()
+        if ids.isEmpty():
+            return before.number
+        if context is not None:
+            of_ids = {n: self.read(n).unionByName(rows).join(ids, "ev_id", "left_semi") for n, rows in added.items()}
+            outcomes = incident_outcomes(inc.incidents_typed(of_ids["events"], of_ids["aircraft"]), context)
+            # A row without an outcome marks each event as matched again, also one that has left the study.
+            marks = ids.select("ev_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in MATCH_SCHEMA.fields[1:-1]])
+            rows = outcomes.unionByName(marks).withColumn("version", F.lit(before.number + 1).cast("long"))
+            staged.append(("matches", releases.stage(rows, self.root)))
+        return releases.publish(self.spark, self.root, self._merged([*before.parts, *staged]))
+
+    def _merged(self, parts: list[tuple[str, str]]) -> list[tuple[str, str]]:
+        """The parts, with the folders of a table written as one once there are many."""
+        out = []
+        for name, schema in _SCHEMAS.items():
+            folders = [folder for part, folder in parts if part == name]
+            if len(folders) > self.merge_after:
+                rows = self.spark.read.schema(schema).parquet(*folders)
+                rows = inc.latest_raw_versions(rows, EVENT_COLUMNS) if name == "events" else rows
+                folders = [releases.stage(rows, self.root)]
+            out += [(name, folder) for folder in folders]
+        return out
 
     def matches(self) -> DataFrame:
-        return self.read("matches", MATCH_SCHEMA).where(F.col("ev_id").isNotNull()).drop(BUCKET)
+        """The current outcome of every in-study incident row."""
+        rows = self.read("matches")
+        newest = rows.groupBy("ev_id").agg(F.max("version").alias("version"))
+        return rows.join(newest, ["ev_id", "version"]).where("outcome is not null").select(*MATCH_SCHEMA.names[:-1])
+
+    def touched_since(self, release: int) -> DataFrame:
+        """Aircraft-years to which events matched again after ``release`` belong, or belonged before."""
+        rows = self.read("matches")
+        again = rows.where(F.col("version") > release).select("ev_id").distinct()
+        matched = rows.join(again, "ev_id", "left_semi").where(F.col("outcome").isin(*MATCHED))
+        years = matched.select("n_number", F.col("aircraft_serial").alias("serial_number"), F.col("match_year").alias("year"))
+        return years.distinct()
 
     def counts(self) -> DataFrame:
         """Matched incident rows per aircraft and year (before the scope filter)."""
@@ -194,17 +167,6 @@ class IncidentStore:
             *matching.INCIDENT_KEY, "n_number", "event_date", F.col("outcome").alias("reason")
         )
 
-    # -- progress ------------------------------------------------------------
-    def progress(self) -> tuple[dt.datetime | None, int]:
-        """The stored received_at high-water mark and number of batches applied."""
-        rows = self.read("progress", PROGRESS_SCHEMA).collect()
-        return (rows[0].high_water_mark, rows[0].batches) if rows else (None, 0)
-
-    def record(self, high_water_mark: dt.datetime | None, batches: int) -> None:
-        self.spark.createDataFrame([(high_water_mark, batches)], PROGRESS_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self.path("progress"))
-
 
 def _struct(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
@@ -212,17 +174,18 @@ def _struct(*fields: tuple[str, object]) -> StructType:
 
 EVENT_SCHEMA = _struct(
     ("ev_id", StringType()), ("ev_date", DateType()), ("ev_type", StringType()),
-    ("ev_highest_injury", StringType()), ("received_at", TimestampType()), (BUCKET, IntegerType()),
+    ("ev_highest_injury", StringType()), ("received_at", TimestampType()),
 )
 AIRCRAFT_SCHEMA = _struct(
     ("ev_id", StringType()), ("aircraft_key", IntegerType()), ("regis_no", StringType()),
-    ("acft_serial_no", StringType()), (BUCKET, IntegerType()),
+    ("acft_serial_no", StringType()),
 )
 MATCH_SCHEMA = _struct(
     ("ev_id", StringType()), ("aircraft_key", IntegerType()), ("n_number", StringType()),
     ("event_date", DateType()), ("aircraft_serial", StringType()), ("match_year", IntegerType()),
-    ("outcome", StringType()), (BUCKET, IntegerType()),
+    ("outcome", StringType()), ("version", LongType()),
 )
+_SCHEMAS = {"events": EVENT_SCHEMA, "aircraft": AIRCRAFT_SCHEMA, "matches": MATCH_SCHEMA}
 
 
 def incident_outcomes(typed: DataFrame, context: MatchContext) -> DataFrame:
@@ -242,53 +205,21 @@ def incident_outcomes(typed: DataFrame, context: MatchContext) -> DataFrame:
     )
 
 
-def arrival_batches(occurrences: DataFrame, occurrence_aircraft: DataFrame) -> list[tuple[dt.datetime, DataFrame, DataFrame]]:
-    """Replay the incident tables as batches in received_at order, one per
-    calendar year (UTC) of receipt: (upper bound, event versions, aircraft rows).
+def ingest(store: IncidentStore, occurrences: DataFrame, occurrence_aircraft: DataFrame,
+           context: MatchContext | None = None) -> None:
+    """Apply what the store does not hold yet, in received_at order, one batch
+    per calendar year (UTC) of receipt.
 
-    Each batch filters a received_at range, which the Parquet scan can skip
-    row groups on. Aircraft rows carry no receipt time; each arrives with
-    the first version of its event (assigned once, in a checkpointed pass),
-    and rows of an event never received come with the last batch. Only the
-    list of years reaches the driver.
+    Rows are selected by what is stored, not by a batch's number, so rows that
+    arrive for a year applied before are found, and a job stopped anywhere is
+    resumed by running it again. The aircraft rows come with the first batch;
+    rows whose event is still unknown wait in the store.
     """
     spark = occurrences.sparkSession
-    ensure_checkpoint_dir(spark)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    utc_year = F.year(F.to_utc_timestamp("received_at", tz))
-    years = sorted(r[0] for r in occurrences.select(utc_year).distinct().collect() if r[0] is not None)
-    first = occurrences.groupBy("ev_id").agg(F.min("received_at").alias("_first"))
-    aircraft = occurrence_aircraft.join(first, "ev_id", "left").checkpoint()
-
-    def within(c: str, lo: dt.datetime, hi: dt.datetime) -> F.Column:
-        return (F.col(c) >= F.lit(lo)) & (F.col(c) < F.lit(hi))
-
-    batches = []
-    for i, y in enumerate(years):
-        lo = dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc)
-        hi = dt.datetime(y + 1, 1, 1, tzinfo=dt.timezone.utc)
-        ev = occurrences.where(within("received_at", lo, hi))
-        mine = within("_first", lo, hi)
-        if i == len(years) - 1:
-            mine = mine | F.col("_first").isNull()
-        batches.append((hi, ev, aircraft.where(mine).drop("_first")))
-    return batches
-
-
-def ingest(store: IncidentStore, batches, context: MatchContext | None = None) -> None:
-    """Apply batches in order, skipping those already recorded as applied.
-
-    After each batch the high-water mark and batch count are recorded, so a
-    rerun after a stop resumes at the first batch not yet recorded; a batch
-    interrupted half-way is applied again, which the idempotent merge allows.
-    """
-    _, done = store.progress()
-    for i, (upper, events, aircraft) in enumerate(batches):
-        if i < done:
-            continue
-        affected = store.merge(events, aircraft)
-        if context is not None:
-            store.rematch(affected, context)
-        hwm = events.agg(F.max("received_at")).first()[0]
-        prev, _ = store.progress()
-        store.record(max([t for t in (prev, hwm) if t is not None], default=None), i + 1)
+    utc_year = F.year(F.to_utc_timestamp("received_at", spark.conf.get("spark.sql.session.timeZone")))
+    years = store.unseen(occurrences.select("ev_id", "received_at")).select(utc_year).distinct().collect()
+    store.apply(occurrences.limit(0), occurrence_aircraft, context)
+    for year in sorted(r[0] for r in years if r[0] is not None):
+        start, end = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (year, year + 1))
+        received = F.col("received_at")
+        store.apply(occurrences.where((received >= F.lit(start)) & (received < F.lit(end))), occurrence_aircraft.limit(0), context)

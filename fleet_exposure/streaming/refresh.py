@@ -17,50 +17,22 @@ from pyspark.sql import functions as F
 from fleet_exposure.plans import jobs
 from fleet_exposure.plans.panel import PanelPlan, null_safe_serial
 from fleet_exposure.sources import incidents as inc
+from fleet_exposure.sources import releases
 from fleet_exposure.sources import store as panel_store
 from fleet_exposure.sources.tables import RawTables
-from fleet_exposure.streaming.incidents import MATCHED, Affected, IncidentStore, MatchContext
-
-KEY = ["n_number", "serial_number", "year"]
-PENDING_SCHEMA = "n_number string, serial_number string, year int"
-
-
-def split_at(raw: RawTables, cutoff: dt.datetime) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
-    """Event versions and aircraft rows received before ``cutoff``, and after.
-
-    An aircraft row arrives with the first version of its event; rows of an
-    event never received come with the later part.
-    """
-    first = raw.occurrences.groupBy("ev_id").agg(F.min("received_at").alias("_first"))
-    aircraft = raw.occurrence_aircraft.join(first, "ev_id", "left")
-    early = F.col("_first") < F.lit(cutoff)
-    before = (raw.occurrences.where(F.col("received_at") < F.lit(cutoff)), aircraft.where(early).drop("_first"))
-    after = (
-        raw.occurrences.where(F.col("received_at") >= F.lit(cutoff)),
-        aircraft.where(~F.coalesce(early, F.lit(False))).drop("_first"),
-    )
-    return before, after
-
-
-def _touched(store: IncidentStore, affected: Affected) -> DataFrame:
-    return (
-        store.matches_of(affected)
-        .where(F.col("outcome").isin(*MATCHED))
-        .select("n_number", F.col("aircraft_serial").alias("serial_number"), F.col("match_year").alias("year"))
-    )
-
+from fleet_exposure.streaming.incidents import IncidentStore, MatchContext
 
 def publish_before(spark: SparkSession, raw: RawTables, out_dir: str, cutoff: dt.datetime) -> tuple[str, IncidentStore]:
-    """Publish the panel from the versions received before ``cutoff`` and seed
-    the incident store with them."""
-    (ev, ac), _ = split_at(raw, cutoff)
-    plan = PanelPlan(raw, incidents=inc.incidents_typed(ev, ac))
-    paths = jobs.publish_panel(spark, raw, out_dir, plan=plan)
+    """Publish the panel from the event versions received before ``cutoff`` and
+    seed the incident store with them, unless ``out_dir`` has a panel already."""
     store = IncidentStore(spark, os.path.join(out_dir, "incident_store"))
-    affected = store.merge(ev, ac)
-    store.rematch(affected, MatchContext.from_plan(plan))
-    store.record(ev.agg(F.max("received_at")).first()[0], 1)
-    return paths.panel, store
+    panel_dir = os.path.join(out_dir, "panel")
+    if releases.latest(spark, panel_dir).number == 0:
+        events = raw.occurrences.where(F.col("received_at") < F.lit(cutoff))
+        plan = PanelPlan(raw, incidents=inc.incidents_typed(events, raw.occurrence_aircraft))
+        applied = store.apply(events, raw.occurrence_aircraft, MatchContext.from_plan(plan))
+        jobs.publish_panel(spark, raw, out_dir, plan=plan, note=str(applied))
+    return panel_dir, store
 
 
 def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: IncidentStore,
@@ -68,21 +40,16 @@ def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: Incident
     """Apply new event versions and aircraft rows to the store and the panel;
     return the changed aircraft-years with old and new counts.
 
-    The touched aircraft-years are saved in the store before the store is
-    rematched, and cleared after the panel is rewritten, so a refresh stopped
-    at any point is completed by running it again.
+    Each release of the panel notes the release of the store it agrees with.
+    What the store has gained since is applied, so a refresh stopped at any
+    point is completed by running it again, and one run twice changes nothing.
     """
-    context = MatchContext.from_plan(PanelPlan(raw))
-    pending_path = store.path("pending")
-    previous = store.read("pending", PENDING_SCHEMA)
-    affected = store.merge(events, aircraft)
-    before = _touched(store, affected).unionByName(previous).distinct().checkpoint()
-    before.write.mode("overwrite").parquet(pending_path)
-    store.rematch(affected, context)
-    touched = before.unionByName(_touched(store, affected)).distinct().checkpoint()
-    new_counts = store.counts()
+    applied = store.apply(events, aircraft, MatchContext.from_plan(PanelPlan(raw)))
+    published = releases.latest(spark, panel_dir)
+    touched = store.touched_since(int(published.note or 0)).checkpoint()
     years = sorted(r.year for r in touched.select("year").distinct().collect())
-    panel = panel_store.read_panel(spark, panel_dir, years[0], years[-1]) if years else None
+    folders = {y: f for y, f in panel_store.published_years(spark, panel_dir).items() if y in years}
+    panel = panel_store.read_years(spark, folders) if folders else None
     changed = spark.createDataFrame([], "n_number string, serial_number string, year int, old_nu_cl bigint, new_nu_cl bigint")
     if panel is not None:
         rows = panel.withColumn("year", F.year("start_date"))
@@ -92,7 +59,7 @@ def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: Incident
             & (rows["year"] == F.col("_ty")),
             "left_semi",
         )
-        new = new_counts.select(
+        new = store.counts().join(touched, ["n_number", "year"], "left_semi").select(
             F.col("n_number").alias("_cn"), F.col("serial_number").alias("_cs"), F.col("year").alias("_cy"),
             F.col("nu_cl").alias("_new"),
         )
@@ -110,20 +77,18 @@ def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: Incident
             F.coalesce(F.col("_new"), F.lit(0)).cast("bigint").alias("new_nu_cl"),
         )
         changed = changed.where(F.col("old_nu_cl") != F.col("new_nu_cl")).checkpoint()
-        _rewrite_years(spark, panel_dir, changed)
-    spark.createDataFrame([], PENDING_SCHEMA).write.mode("overwrite").parquet(pending_path)
-    hwm = events.agg(F.max("received_at")).first()[0]
-    prev, batches = store.progress()
-    store.record(max([t for t in (prev, hwm) if t is not None], default=None), batches + 1)
+    _rewrite_years(spark, panel_dir, changed, note=str(applied))
     return changed
 
 
-def _rewrite_years(spark: SparkSession, panel_dir: str, changed: DataFrame) -> None:
-    """Rewrite only the year partitions holding a changed row."""
-    years = sorted(r.year for r in changed.select("year").distinct().collect())
+def _rewrite_years(spark: SparkSession, panel_dir: str, changed: DataFrame, note: str) -> None:
+    """Publish the panel with new folders for the years that hold a changed row."""
+    published = panel_store.published_years(spark, panel_dir)
+    years = {r.year for r in changed.select("year").distinct().collect()}
     if not years:
+        panel_store.release_panel(spark, panel_dir, published, note)
         return
-    rows = panel_store.read_panel(spark, panel_dir, years[0], years[-1]).where(F.year("start_date").isin(*years))
+    rows = panel_store.read_years(spark, {y: f for y, f in published.items() if y in years})
     upd = changed.select(
         F.col("n_number").alias("_un"), F.col("serial_number").alias("_us"), F.col("year").alias("_uy"), "new_nu_cl"
     )
@@ -134,4 +99,4 @@ def _rewrite_years(spark: SparkSession, panel_dir: str, changed: DataFrame) -> N
         "left",
     )
     updated = joined.withColumn("nu_cl", F.coalesce(F.col("new_nu_cl"), F.col("nu_cl"))).select(*panel_store.PANEL_NAMES)
-    panel_store.write_panel(updated.checkpoint(), panel_dir)
+    panel_store.release_panel(spark, panel_dir, published | panel_store.stage_panel(updated, panel_dir), note)

@@ -4,7 +4,7 @@ Event versions and aircraft rows arrive as Parquet files in two folders.
 Both are read as file streams and unioned; each micro-batch is merged into
 the :class:`IncidentStore` and its events are matched again against the
 static registry. Progress is checkpointed by the stream (offsets) and by the
-store (high-water mark). A micro-batch replayed after a failure is merged
+store (its releases). A micro-batch replayed after a failure is merged
 again with the same result, so a restart counts nothing twice, and no
 watermark drops a late version: a revision arriving years after its event
 still replaces the stored one.
@@ -50,11 +50,7 @@ def start_incident_stream(spark: SparkSession, events_dir: str, aircraft_dir: st
     def apply(batch: DataFrame, batch_id: int) -> None:
         events = batch.where(F.col(KIND) == "event").select(*EVENT_COLUMNS)
         aircraft = batch.where(F.col(KIND) == "aircraft").select(*AIRCRAFT_COLUMNS)
-        affected = store.merge(events, aircraft)
-        store.rematch(affected, context)
-        hwm = events.agg(F.max("received_at")).first()[0]
-        prev, _ = store.progress()
-        store.record(max([t for t in (prev, hwm) if t is not None], default=None), batch_id + 1)
+        store.apply(events, aircraft, context)
 
     writer = arrivals(spark, events_dir, aircraft_dir, files_per_batch).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint_location

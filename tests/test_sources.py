@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
 from fleet_exposure.plans.panel import PanelPlan
-from fleet_exposure.sources.tables import read_tables
+from fleet_exposure.sources.tables import read_table, read_tables
 from tests.compare import diff
 
 TABLES = ("reg_active", "reg_dereg", "acft_models", "engine_models", "occurrences", "occurrence_aircraft")
@@ -23,3 +26,15 @@ def test_csv_exports_build_the_same_panel(spark, small_dir, tmp_path):
     a = PanelPlan(parquet).panel.collect()
     b = PanelPlan(from_csv).panel.collect()
     assert a and not diff(a, b)
+
+
+def test_columns_are_found_by_name(spark, tmp_path):
+    schema = StructType([StructField("code", StringType()), StructField("seats", IntegerType())])
+    other = spark.createDataFrame([("4", "LYC", "x")], "places string, model string, extra string")
+    for fmt in ("csv", "parquet"):
+        path = str(tmp_path / fmt)
+        other.write.option("header", "true").format(fmt).save(path)
+        got = read_table(spark, path, schema, fmt, columns={"code": "model", "seats": "places"})
+        assert got.schema == schema and [tuple(r) for r in got.collect()] == [("LYC", 4)]
+        with pytest.raises(ValueError, match="no column code"):
+            read_table(spark, path, schema, fmt, columns={"seats": "places"})

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
+
+import pytest
 
 from fleet_exposure.plans import queries as q
+from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.sources import store
 
 
@@ -19,11 +20,7 @@ def test_round_trip_and_year_range(spark, small_dir, tmp_path):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
     assert panel.schema == store.PANEL_SCHEMA
     years = store.read_panel(spark, path, 2010, 2011)
-    shown = io.StringIO()
-    with contextlib.redirect_stdout(shown):
-        years.explain()
-    plan = shown.getvalue()
-    assert "PartitionFilters: [isnotnull(year" in plan and "year#" in plan
+    assert all("/year=2010/" in f or "/year=2011/" in f for f in years.inputFiles())
     got = years.collect()
     assert got and all(r.start_date.year in (2010, 2011) for r in got)
     assert len(got) == sum(1 for r in rows if r.start_date.year in (2010, 2011))
@@ -45,3 +42,12 @@ def test_leading_zeros_and_nulls_survive(spark, tmp_path):
     store.write_panel(df, path)
     got = sorted(store.read_panel(spark, path).collect(), key=lambda r: r.start_date)
     assert tuple(got[0]) == row and tuple(got[1]) == blank
+
+
+def test_an_invalid_panel_leaves_the_earlier_one_published(spark, small_dir, tmp_path, monkeypatch):
+    out = str(tmp_path / "published")
+    before = sorted(map(tuple, q.build_exposure_panel(spark, small_dir, out_dir=out).collect()))
+    monkeypatch.setattr(PanelPlan, "panel", property(lambda self: spark.createDataFrame(before[:5] + before[:1], store.PANEL_SCHEMA)))
+    with pytest.raises(ValueError):
+        q.build_exposure_panel(spark, small_dir, out_dir=out)
+    assert sorted(map(tuple, store.read_panel(spark, f"{out}/panel").collect())) == before

@@ -39,7 +39,7 @@ def test_stream_restart_with_late_revision(spark, tmp_path):
     _land(spark, events_dir, schemas.OCCURRENCES_SCHEMA, first, "b0")
     _land(spark, aircraft_dir, schemas.OCCURRENCE_AIRCRAFT_SCHEMA, first_aircraft, "b0")
     raw = _raw(spark, active=active)
-    store = IncidentStore(spark, str(tmp_path / "store"), buckets=4)
+    store = IncidentStore(spark, str(tmp_path / "store"))
     context = MatchContext.from_plan(PanelPlan(raw))
     checkpoint = str(tmp_path / "checkpoint")
     _run(spark, events_dir, aircraft_dir, store, context, checkpoint)
@@ -54,4 +54,4 @@ def test_stream_restart_with_late_revision(spark, tmp_path):
     everything = _raw(spark, active=active, occurrences=first + late, aircraft=first_aircraft)
     assert not diff(got, PanelPlan(everything).counts.collect())
     assert sorted((r.n_number, r.year, r.nu_cl) for r in got) == [("N10", 2013, 1), ("N10", 2015, 1), ("N20", 2013, 1)]
-    assert store.progress()[0] == dt.datetime(2019, 6, 1)
+    assert store.high_water_mark() == dt.datetime(2019, 6, 1)
