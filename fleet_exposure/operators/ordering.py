@@ -4,8 +4,8 @@ total order, without gathering the rows of any key into one task.
 Rows are range-partitioned on the order (partition ids follow the order and
 equal keys share a partition) and checkpointed, so the sampled ranges are
 fixed for every later read. One small row per partition -- its row count,
-sum or last row -- reaches the driver and turns into offsets; each row then
-combines its place inside its own partition with its partition's offset.
+sum or last row -- reaches the driver and turns into a small table of offsets,
+which is joined back by partition id; each row then combines its place inside its own partition with its partition's offset.
 No task holds more than one range, however the keys are skewed.
 
 Orders are lists of column names, each ascending with NULL first.
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from fleet_exposure.session import ensure_checkpoint_dir
@@ -36,13 +37,10 @@ def range_ordered(df: DataFrame, order: Sequence[str], partitions: int | None =
     return df.repartitionByRange(n, *_sort(order)).withColumn(PART, F.spark_partition_id()).checkpoint()
 
 
-def _per_part(values: dict, default) -> Column:
-    """The value for the row's partition from a small literal map."""
-    values = {k: v for k, v in values.items() if v is not None}
-    if not values:
-        return F.lit(default)
-    m = F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(m, F.col(PART)), F.lit(default))
+def _with_part_values(ranged: DataFrame, rows: list[tuple], fields: Sequence[StructField]) -> DataFrame:
+    """Add the columns ``fields`` from ``rows`` of (partition id, values...), one per partition at most."""
+    schema = StructType([StructField(PART, IntegerType()), *fields])
+    return ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(rows, schema)), PART)
 
 
 def exclusive_running_total(df: DataFrame, order: Sequence[str], value: str, out: str,
@@ -51,13 +49,14 @@ def exclusive_running_total(df: DataFrame, order: Sequence[str], value: str, out
     total ``order``; also return the grand total."""
     ranged = range_ordered(df, order, partitions)
     totals = ranged.groupBy(PART).agg(F.sum(value).alias("_t")).collect()
-    offsets, acc = {}, 0.0
+    offsets, acc = [], 0.0
     for r in sorted(totals, key=lambda r: r[PART]):
-        offsets[r[PART]] = acc
+        offsets.append((r[PART], acc))
         acc += r._t or 0.0
     within = Window.partitionBy(PART).orderBy(*_sort(order)).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(value).over(within), F.lit(0.0))
-    return ranged.withColumn(out, _per_part(offsets, 0.0) + before).drop(PART), acc
+    rows = _with_part_values(ranged, offsets, [StructField("_offset", DoubleType())])
+    return rows.withColumn(out, F.col("_offset") + before).drop(PART, "_offset"), acc
 
 
 def with_position_and_previous(df: DataFrame, order: Sequence[str], carry: Sequence[str],
@@ -74,22 +73,17 @@ def with_position_and_previous(df: DataFrame, order: Sequence[str], carry: Seque
     ranged = range_ordered(df, order, partitions)
     last_row = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry]))
     summary = ranged.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"), last_row.alias("_last")).collect()
-    offsets: dict[int, int] = {}
-    before: dict[str, dict[int, object]] = {c: {} for c in carry}
-    acc, last = 0, None
+    parts: list[tuple] = []
+    acc, last = 0, {}
     for r in sorted(summary, key=lambda r: r[PART]):
-        offsets[r[PART]] = acc
-        if last is not None:
-            for c in carry:
-                before[c][r[PART]] = last[f"_c_{c}"]
+        parts.append((r[PART], acc, *[last.get(f"_c_{c}") for c in carry]))
         acc += r._n
         last = r._last.asDict()
+    carried = [StructField(f"_before_{c}", df.schema[c].dataType) for c in carry]
+    rows = _with_part_values(ranged, parts, [StructField("_offset", LongType()), *carried])
     w = Window.partitionBy(PART).orderBy(*_sort(order))
     first_in_part = F.row_number().over(w) == 1
-    out = ranged.withColumn("_pos", _per_part(offsets, 0) + F.row_number().over(w))
+    out = rows.withColumn("_pos", F.col("_offset") + F.row_number().over(w))
     for c in carry:
-        prev = F.when(first_in_part, _per_part(before[c], None).cast(df.schema[c].dataType)).otherwise(
-            F.lag(c).over(w)
-        )
-        out = out.withColumn(f"_prev_{c}", prev)
-    return out.drop(PART)
+        out = out.withColumn(f"_prev_{c}", F.when(first_in_part, F.col(f"_before_{c}")).otherwise(F.lag(c).over(w)))
+    return out.drop(PART, "_offset", *[f.name for f in carried])
