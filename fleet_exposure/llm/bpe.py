@@ -122,3 +122,16 @@ def decode_column(ids: Column, vocabulary_json: str) -> Column:
         return pa.array([None if i is None else coder.decode(i) for i in column.to_pylist()], pa.string())
 
     return decode(ids)
+
+
+def round_trip_column(text: Column, vocabulary_json: str) -> Column:
+    """Struct of the ids of a text and the text decoded from them, encoding it once."""
+
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        coder = _coder(vocabulary_json)
+        ids = list(coder.encode(t.as_py() for t in texts))
+        decoded = pa.array(map(coder.decode, ids), pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return there_and_back(F.coalesce(text, F.lit("")))

@@ -72,10 +72,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of both for comparison."""
-    content = vocabulary(BYTE_VOCABULARY)
-    coded = read(spark, data_dir, "documents").select("doc_id", bpe.encode_column(F.col("text"), content).alias("ids"))
-    decoded = coded.withColumn("decoded", bpe.decode_column(F.col("ids"), content))
-    return decoded.select(
+    coded = bpe.round_trip_column(F.col("text"), vocabulary(BYTE_VOCABULARY))
+    coded = read(spark, data_dir, "documents").select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

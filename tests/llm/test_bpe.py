@@ -74,6 +74,8 @@ def test_columns_with_nulls(spark):
     rows = coded.withColumn("back", bpe.decode_column(F.col("ids"), content)).orderBy("doc_id").collect()
     assert [r["back"] for r in rows] == ["", "", "two words", "two words"]
     assert [len(r["ids"]) for r in rows] == [0, 0, 8, 8]
+    both = docs.select("doc_id", bpe.round_trip_column(F.col("text"), content).alias("r")).orderBy("doc_id").collect()
+    assert [(r["r"]["ids"], r["r"]["decoded"]) for r in both] == [(r["ids"], r["back"]) for r in rows]
 
 
 def test_token_counts_are_those_of_the_library(spark):
