@@ -10,7 +10,9 @@ a fresh folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +21,16 @@ from pyspark.sql import functions as F
 from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
 from fleet_exposure.functions import codes
 from fleet_exposure.functions.features import age_band, fleet_band, has_incident
-from fleet_exposure.functions.text import canonical_number
+from fleet_exposure.functions.text import canonical_number, parse_yyyymmdd
 from fleet_exposure.models import evaluation, features, forest, glm
 from fleet_exposure.operators import aircraft as acft
-from fleet_exposure.operators import history, matching, measures, owners, periods, quality, scope
+from fleet_exposure.operators import changes, history, matching, measures, owners, periods, quality, scope
 from fleet_exposure.plans import jobs
 from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.session import ensure_checkpoint_dir, work_dir
 from fleet_exposure.sources import incidents as inc
-from fleet_exposure.sources import lookups, registry, store
-from fleet_exposure.sources.tables import read_tables
+from fleet_exposure.sources import lookups, registry, schemas, store
+from fleet_exposure.sources.tables import read_table, read_tables
 from fleet_exposure.streaming import refresh
 from fleet_exposure.streaming.incidents import IncidentStore, ingest
 
@@ -290,6 +292,28 @@ def load_panel_years(spark: SparkSession, data_dir: str, first_year: int = 2008,
     return store.read_panel(spark, panel_dir, first_year, last_year)
 
 
+def panel_year_changes(spark: SparkSession, data_dir: str, published: dt.date = dt.date(2019, 3, 1),
+                       out_dir: str | None = None) -> DataFrame:
+    """Audit a republished panel: rows added, removed and changed per year.
+
+    The earlier panel is the one of the day ``published``: it reads the prior
+    active extract, the registrations not yet cancelled and the incident
+    versions received by then, and ends with the calendar year before."""
+    raw, out_dir = read_tables(spark, data_dir), out_dir or work_dir(spark, "panel-changes")
+    day = dt.datetime(published.year, published.month, published.day, tzinfo=dt.timezone.utc)
+    cancelled = F.coalesce(parse_yyyymmdd("cancel_date") >= F.lit(published), F.lit(False))
+    earlier = dataclasses.replace(
+        raw,
+        reg_active=read_table(spark, os.path.join(data_dir, "reg_active_prior.parquet"), schemas.ACTIVE_SCHEMA),
+        reg_dereg=raw.reg_dereg.where(~cancelled),
+        occurrences=raw.occurrences.where(F.col("received_at") < F.lit(day)),
+    )
+    window = StudyWindow(DEFAULT_STUDY.start, dt.date(published.year - 1, 12, 31))
+    old = jobs.publish_panel(spark, earlier, os.path.join(out_dir, "earlier"), window)
+    new = jobs.publish_panel(spark, raw, os.path.join(out_dir, "current"))
+    return changes.panel_year_changes(store.read_panel(spark, old.panel), store.read_panel(spark, new.panel))
+
+
 def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each documented panel invariant."""
     plan = _plan(spark, data_dir)
