@@ -51,6 +51,20 @@ def _levels(collapsed: DataFrame, factor: str) -> list[tuple[str, int]]:
     return sorted(((r.level, int(r.n or 0)) for r in rows), key=lambda t: (t[0] is not None, t[0]))
 
 
+def pool_empty_levels(collapsed: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Count each level without incidents towards its factor's reference level.
+
+    A model fitted on the result gives rows of such a level, whose own rate
+    can't be estimated, the reference level's effect instead of a rate of 0.
+    """
+    for f in factors:
+        empty = [lv for lv, n in _levels(collapsed, f) if n == 0 and lv is not None]
+        if empty:
+            reference = reference_level(collapsed.where(~F.col(f).isin(*empty)), f)
+            collapsed = collapsed.withColumn(f, F.when(F.col(f).isin(*empty), F.lit(reference)).otherwise(F.col(f)))
+    return collapsed
+
+
 def _lookup(mapping: dict[str, float], c: Column) -> Column:
     if not mapping:
         return F.lit(None).cast("double")

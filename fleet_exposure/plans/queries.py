@@ -275,10 +275,12 @@ def late_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the panel -----------------------------------------------------------------
 
 
-def build_exposure_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build, check and publish the panel; return it as published."""
+def build_exposure_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         study_end: dt.date | None = None) -> DataFrame:
+    """Build, check and publish the panel; return it as published. ``study_end``
+    moves the last day of the study, for instance to the end of a further year."""
     raw = read_tables(spark, data_dir)
-    paths = jobs.publish_panel(spark, raw, out_dir or work_dir(spark, "panel"))
+    paths = jobs.publish_panel(spark, raw, out_dir or work_dir(spark, "panel"), _window(study_end))
     return store.read_panel(spark, paths.panel)
 
 

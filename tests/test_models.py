@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleet_exposure.models import evaluation, features, glm
 from fleet_exposure.operators import ordering
+from fleet_exposure.plans import queries as q
 
 
 def _collapsed(spark, rows):
@@ -123,3 +124,8 @@ def test_folds_are_balanced_and_stable(spark, data_root):
     for fold in range(5):
         share = sum(1 for f in first.values() if f == fold) / len(first)
         assert 0.15 <= share <= 0.25
+
+
+def test_cross_validation_is_finite_with_levels_missing_incidents(spark, small_dir):
+    rows = q.cross_validated_deviance(spark, small_dir).collect()
+    assert len(rows) == 6 and all(math.isfinite(r.deviance) and r.expected > 0 for r in rows)
