@@ -59,16 +59,17 @@ class PieceMemo:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def values_of(self, pieces: list[str]) -> list:
-        known, different = self._known, set(pieces)
-        here = dict(zip(different, map(known.get, different), strict=True))
-        new = [p for p, v in here.items() if v is None]
-        if new:
-            values = self._encode(new)
-            here.update(zip(new, values, strict=True))
-            if len(known) + len(new) > self._limit:
-                known.clear()
-            known.update((p, v) for p, v in zip(new, values, strict=True) if len(p) <= _LONGEST_KEPT)
-        return list(map(here.__getitem__, pieces))
+        values = list(map(self._known.get, pieces))
+        missing = [k for k, v in enumerate(values) if v is None]
+        if missing:
+            new = list({pieces[k] for k in missing})
+            found = dict(zip(new, self._encode(new), strict=True))
+            for k in missing:
+                values[k] = found[pieces[k]]
+            if len(self._known) + len(new) > self._limit:
+                self._known.clear()
+            self._known.update((p, v) for p, v in found.items() if len(p) <= _LONGEST_KEPT)
+        return values
 
 
 def runs_of_texts(texts: Iterable[str], chars: int = 1 << 20) -> Iterator[list[str]]:

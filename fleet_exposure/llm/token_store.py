@@ -20,7 +20,6 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_exposure.llm.bpe import byte_symbols
 from fleet_exposure.llm.pieces import TextEncoder
 from fleet_exposure.llm.range_coder import Block, RangeCoder, scaled_frequencies
 from fleet_exposure.session import work_dir
@@ -52,14 +52,39 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.width, self._code = ("<u2", "H") if self._tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
+        self.width = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        vocabulary, space = self._tokenizer.get_vocab(), byte_symbols()[ord(" ")]
+        self._begins = np.zeros(1 + max(vocabulary.values()), bool)
+        self._begins[[i for token, i in vocabulary.items() if token[0] == space]] = True
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._encoder = TextEncoder(self._encode_words, special)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encode, code = self._tokenizer.encode_batch_fast, self._code
-        runs = (words[k : k + 2000] for k in range(0, len(words), 2000))  # few objects of the library at a time
-        return [array(code, e.ids).tobytes() for run in runs for e in encode(run, add_special_tokens=False)]
+        """The ids of each word, those with a leading space together as one text.
+
+        The library divides that text before each of these spaces again, so a
+        token that begins with a space begins the next word.
+        """
+        out: list[bytes] = [b""] * len(words)
+        joined = [k for k, w in enumerate(words) if w[0] == " " and w[1:2].strip()]
+        alone = set(range(len(words))).difference(joined)
+        for i in range(0, len(joined), 20_000):
+            run = joined[i : i + 20_000]
+            ids = self._ids("".join([words[k] for k in run]))
+            starts = np.flatnonzero(self._begins[ids]) * ids.itemsize
+            if len(starts) != len(run):  # a special token has taken in the space before it
+                alone.update(run)
+                continue
+            data, ends = ids.tobytes(), [*starts[1:].tolist(), ids.nbytes]
+            start = 0
+            for k, end in zip(run, ends, strict=True):
+                out[k], start = data[start:end], end
+        for k in alone:
+            out[k] = self._ids(words[k]).tobytes()
+        return out
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, ``width`` each."""
