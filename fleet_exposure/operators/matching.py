@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_exposure.config import StudyWindow
-from fleet_exposure.functions.text import strip
+from fleet_exposure.functions.text import collapse_spaces, strip
 
 INCIDENT_KEY = ["ev_id", "aircraft_key"]
 
@@ -128,3 +128,34 @@ def unmatched_incidents(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") != OUTCOME_COUNTED).select(
         *INCIDENT_KEY, "n_number", "event_date", F.col("outcome").alias("reason")
     )
+
+
+def propose_matches(unmatched: DataFrame, occurrence_aircraft: DataFrame, aircraft_spans: DataFrame) -> DataFrame:
+    """Aircraft that incidents with a useless registration number may belong to.
+
+    A candidate was registered on the day of the event and has the reported
+    serial and maker; case and runs of white space don't matter, and the
+    reported number plays no part. ``aircraft_spans`` holds n_number,
+    serial_number, make, span_start and span_end. An aircraft is proposed if
+    it is the only candidate; incidents without any candidate are left out.
+    """
+
+    def same_text(column: str):
+        return F.upper(collapse_spaces(column))
+
+    reported = occurrence_aircraft.groupBy(*INCIDENT_KEY).agg(F.min(F.struct("acft_serial_no", "acft_make")).alias("r"))
+    open_cases = unmatched.where(F.col("reason").isin(REASON_UNKNOWN_NUMBER, REASON_OUTSIDE_REGISTRATION))
+    wanted = open_cases.join(reported, INCIDENT_KEY).select(
+        *open_cases.columns, same_text("r.acft_serial_no").alias("_serial"), same_text("r.acft_make").alias("_make")
+    )
+    held = aircraft_spans.select(
+        F.struct("n_number", "serial_number").alias("_aircraft"), "span_start", "span_end",
+        same_text("serial_number").alias("_serial"), same_text("make").alias("_make"),
+    )
+    found = wanted.join(held, ["_serial", "_make"]).where(F.col("event_date").between(F.col("span_start"), F.col("span_end")))
+    cases = found.groupBy(*open_cases.columns).agg(F.count("*").alias("candidates"), F.min("_aircraft").alias("_only"))
+    single = F.when(F.col("candidates") == 1, F.col("_only"))
+    return cases.select(
+        *INCIDENT_KEY, "n_number", "event_date", "reason", "candidates",
+        single["n_number"].alias("proposed_n_number"), single["serial_number"].alias("proposed_serial_number"),
+    )

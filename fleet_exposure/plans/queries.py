@@ -24,8 +24,8 @@ from fleet_exposure.functions.features import age_band, fleet_band, has_incident
 from fleet_exposure.functions.text import canonical_number, parse_yyyymmdd
 from fleet_exposure.models import evaluation, features, forest, glm
 from fleet_exposure.operators import aircraft as acft
-from fleet_exposure.operators import changes, history, matching, measures, owners, periods, quality, scope
-from fleet_exposure.plans import jobs
+from fleet_exposure.operators import changes, history, levels, matching, measures, owners, periods, quality, scope, severity
+from fleet_exposure.plans import jobs, registry_history
 from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.session import ensure_checkpoint_dir, work_dir
 from fleet_exposure.sources import incidents as inc
@@ -316,6 +316,49 @@ def panel_year_changes(spark: SparkSession, data_dir: str, published: dt.date =
     return changes.panel_year_changes(store.read_panel(spark, old.panel), store.read_panel(spark, new.panel))
 
 
+def publish_next_study_year(spark: SparkSession, data_dir: str, study_end: dt.date = dt.date(2020, 2, 29),
+                            out_dir: str | None = None) -> DataFrame:
+    """Publish the panel, then extend it to ``study_end`` without rebuilding
+    its complete years; return the rows after the first study end."""
+    raw = read_tables(spark, data_dir)
+    panel = jobs.publish_panel(spark, raw, out_dir or work_dir(spark, "panel")).panel
+    jobs.extend_panel(spark, raw, panel, study_end)
+    return store.read_panel(spark, panel, DEFAULT_STUDY.end.year).where(F.col("start_date") > F.lit(DEFAULT_STUDY.end))
+
+
+def build_severity_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a table for severity models: every counted incident aircraft
+    with its features, injuries and damage."""
+    plan = _plan(spark, data_dir).materialise()
+    rows = severity.severity_rows(plan.matches, plan.panel, plan.raw.occurrences, plan.raw.occurrence_aircraft)
+    path = out_dir or work_dir(spark, "severity")
+    store.write_table(rows, path)
+    return store.read_table(spark, path)
+
+
+def propose_incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For incidents whose number leads nowhere, the aircraft with the reported
+    serial and maker, for review."""
+    plan = _plan(spark, data_dir).materialise()
+    makes = scope.aircraft_lookup_side(plan.aircraft_ref.select("code", "make"), plan.aircraft_ref_rows)
+    held = scope.with_span(plan.aircraft, plan.window).join(makes, "mfr_mdl_code")
+    return matching.propose_matches(plan.unmatched, plan.raw.occurrence_aircraft, held)
+
+
+REGISTRY_EXTRACTS = (("reg_active_prior", dt.date(2019, 3, 1)), ("reg_active", dt.date(2020, 3, 1)))
+
+
+def update_registry_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            extracts: Sequence[tuple[str, dt.date]] = REGISTRY_EXTRACTS) -> DataFrame:
+    """Load registry extracts (table, date) into a history of owner and model
+    per aircraft; return the history."""
+    path = out_dir or work_dir(spark, "registry-history")
+    for table, day in extracts:
+        raw = read_table(spark, os.path.join(data_dir, f"{table}.parquet"), schemas.ACTIVE_SCHEMA)
+        registry_history.load_extract(spark, path, raw, day)
+    return registry_history.read_history(spark, path)
+
+
 def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each documented panel invariant."""
     plan = _plan(spark, data_dir)
@@ -346,6 +389,22 @@ def decode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def panel_code_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every documented code of the panel with its label and the rows,
+    exposure and incidents it holds."""
+    return levels.code_book(_plan(spark, data_dir).panel, codes.LABELLED_COLUMNS)
+
+
+MANY_LEVEL_COLUMNS = ("city", "faa_acft_make", "faa_acft_model", "faa_eng_make", "faa_eng_model")
+
+
+def many_level_rates(spark: SparkSession, data_dir: str, last_year: int = 2016, weight: float = 500) -> DataFrame:
+    """Smoothed incident rates that stand in for columns with too many levels
+    to model, next to what happened after ``last_year``."""
+    ensure_checkpoint_dir(spark)
+    return levels.smoothed_rates(_plan(spark, data_dir).panel, MANY_LEVEL_COLUMNS, last_year, weight)
+
+
 def decode_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label of each (class, operation) pair present, with its panel rows."""
     panel = _plan(spark, data_dir).panel

@@ -79,10 +79,14 @@ def with_reject_reason(stacked_with_raw: DataFrame) -> DataFrame:
     return stacked_with_raw.withColumn("reject_reason", reject_reason())
 
 
+def usable(typed: DataFrame) -> DataFrame:
+    """Typed registry lines that identify an aircraft and a registration start."""
+    return typed.where(F.col("n_number").isNotNull() & F.col("cert_issue_date").isNotNull())
+
+
 def accepted(active_raw: DataFrame, dereg_raw: DataFrame) -> DataFrame:
-    """Registry lines that identify an aircraft and a registration start."""
-    stacked = combined(active_raw, dereg_raw)
-    return stacked.where(F.col("n_number").isNotNull() & F.col("cert_issue_date").isNotNull())
+    """The usable lines of both extracts."""
+    return usable(combined(active_raw, dereg_raw))
 
 
 def rejected(active_raw: DataFrame, dereg_raw: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def read_table(
     columns = dict(columns or {})
     if fmt != "csv" and not columns:
         return spark.read.schema(schema).options(**options).format(fmt).load(path)
-    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    # A quoted field may hold line breaks, and quotes written twice.
+    reader = spark.read.options(header=True, multiLine=True, escape='"') if fmt == "csv" else spark.read
     found = reader.options(**options).format(fmt).load(path)
     names = {f.name: columns.get(f.name, f.name) for f in schema.fields}
     missing = sorted(set(names.values()) - set(found.columns))
