@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from fleet_exposure.operators import matching, scope, severity
 from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.sources import schemas
 from fleet_exposure.sources.tables import RawTables
@@ -133,3 +134,44 @@ def test_latest_event_version_decides_the_date(spark):
     )
     plan = PanelPlan(raw)
     assert [(r.ev_id, r.match_year) for r in plan.matches.collect()] == [("E1", 2011)]
+
+
+def test_incidents_without_a_known_number_get_proposals(spark):
+    day = dt.date(2015, 5, 5)
+    raw = _raw(
+        spark,
+        active=[_reg("1A", "S 1", "20100101", uid=1), _reg("2B", "TWIN", "20100101", uid=2),
+                _reg("3C", "TWIN", "20100101", uid=3), _reg("4D", "LATER", "20160101", uid=4),
+                _reg("5E", "GL", "20100101", uid=5, model="GLIDERX")],
+        occurrences=[_event(f"E{k}", day) for k in range(1, 7)],
+        aircraft=[_involved("E1", 1, "N999", " s  1 ") | {"acft_make": "Maker"},
+                  _involved("E2", 1, None, "twin") | {"acft_make": "MAKER"},
+                  _involved("E3", 1, "N999", "S 1") | {"acft_make": "GLIDE"},
+                  _involved("E4", 1, "N4D", "LATER") | {"acft_make": "MAKER"},
+                  _involved("E5", 1, "N999", " ") | {"acft_make": "MAKER"},
+                  _involved("E6", 1, "N999", "GL") | {"acft_make": "glide"}],
+    )
+    plan = PanelPlan(raw)
+    held = scope.with_span(plan.aircraft, plan.window).join(
+        plan.aircraft_ref.withColumnRenamed("code", "mfr_mdl_code").select("mfr_mdl_code", "make"), "mfr_mdl_code"
+    )
+    got = matching.propose_matches(plan.unmatched, raw.occurrence_aircraft, held).collect()
+    assert {(r.ev_id, r.candidates, r.proposed_n_number, r.proposed_serial_number) for r in got} == {
+        ("E1", 1, "N1A", "S 1"), ("E2", 2, None, None), ("E6", 1, "N5E", "GL"),
+    }
+
+
+def test_severity_comes_from_the_latest_version_of_the_event(spark):
+    day, later = dt.date(2015, 5, 5), dt.datetime(2021, 1, 1, tzinfo=UTC)
+    raw = _raw(
+        spark,
+        active=[_reg("1A", "S1", "20100101", uid=1), _reg("2B", None, "20100101", uid=2)],
+        occurrences=[_event("E1", day), _event("E1", day, later, "FATL") | {"inj_tot_f": 2}, _event("E2", day, injury=" ")],
+        aircraft=[_involved("E1", 1, "N1A") | {"damage": "DEST"}, _involved("E1", 1, "N1A") | {"damage": "DEST"},
+                  _involved("E1", 2, "N999"), _involved("E2", 1, "N2B")],
+    )
+    plan = PanelPlan(raw)
+    got = severity.severity_rows(plan.matches, plan.panel, raw.occurrences, raw.occurrence_aircraft).collect()
+    assert {(r.ev_id, r.n_number, r.veh_age, r.highest_injury, r.fatalities, r.fatal, r.damage, r.event_aircraft) for r in got} == {
+        ("E1", "N1A", 5, "FATL", 2, 1, "DEST", 2), ("E2", "N2B", 5, None, None, None, None, 1),
+    }

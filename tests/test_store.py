@@ -6,9 +6,13 @@ import datetime as dt
 
 import pytest
 
+from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
+from fleet_exposure.plans import jobs
 from fleet_exposure.plans import queries as q
 from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.sources import store
+from fleet_exposure.sources.tables import read_tables
+from tests.compare import diff
 
 
 def test_round_trip_and_year_range(spark, small_dir, tmp_path):
@@ -51,3 +55,15 @@ def test_an_invalid_panel_leaves_the_earlier_one_published(spark, small_dir, tmp
     with pytest.raises(ValueError):
         q.build_exposure_panel(spark, small_dir, out_dir=out)
     assert sorted(map(tuple, store.read_panel(spark, f"{out}/panel").collect())) == before
+
+
+def test_a_later_study_end_adds_years_and_keeps_complete_ones(spark, small_dir, tmp_path):
+    raw, out = read_tables(spark, small_dir), str(tmp_path / "published")
+    path = jobs.publish_panel(spark, raw, out).panel
+    before = store.published_years(spark, path)
+    for end in (dt.date(2020, 1, 31), dt.date(2020, 2, 29), dt.date(2020, 2, 29)):
+        jobs.extend_panel(spark, raw, path, end)
+    after = store.published_years(spark, path)
+    assert {y: after[y] for y in before} == before and set(after) - set(before) == {2020}
+    whole = PanelPlan(raw, StudyWindow(DEFAULT_STUDY.start, dt.date(2020, 2, 29))).panel
+    assert not diff(store.read_panel(spark, path).collect(), whole.collect())
