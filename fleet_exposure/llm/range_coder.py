@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LANES = 1024
+LANES = 4096
 PRECISION = 20  # frequencies add up to two to this power
 _LOW = np.uint64(1 << 31)
 _WORD, _P = np.uint64(32), np.uint64(PRECISION)
@@ -45,7 +45,7 @@ class Block:
 class RangeCoder:
     """Codes blocks with the frequencies of symbols 0, 1, ..."""
 
-    def __init__(self, frequencies: np.ndarray, spacing: int = 1 << 17):
+    def __init__(self, frequencies: np.ndarray, spacing: int = 1 << 18):
         self._f = frequencies.astype(np.uint64)
         self._start = (np.cumsum(frequencies) - frequencies).astype(np.uint64)
         self._symbol = np.repeat(np.arange(len(frequencies)), frequencies).astype(np.uint32)
