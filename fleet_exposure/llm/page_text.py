@@ -37,16 +37,23 @@ ENDS = {
 }
 
 # Elements, and words in classes, ids and roles, that set page furniture apart from an article.
+# Discussions, links to other articles and adverts change from page to page as articles do, so only names tell them.
 FURNITURE_TAGS = frozenset("aside button dialog footer menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert alerts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disclaimer disqus footer masthead menu modal navbar nav navigation newsletter notice "
-    "notices notification pagination popup promo promotion promoted related respond responses search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+DISCUSSION_WORDS = frozenset("comment comments disqus related respond responses".split())
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo promoted promotion sponsor sponsored".split())
+# These may as well stand on a wrapper around the article, as may the elements form and header.
+DOUBTFUL_WORDS = frozenset(
+    "alert alerts banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog disclaimer footer "
+    "masthead menu modal navbar nav navigation newsletter notice notices notification pagination popup search share sharing "
+    "sidebar signup social subscribe toolbar widget".split()
+)
+# Names that say what else a page has, or what it is about, not what the element is.
+_ABOUT_THE_PAGE = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|without|tag|category)[-_]\S+|\S+[-_](?:open|closed|on|off|enabled|disabled))(?!\S)"
 )
-ARTICLE_TAGS = frozenset({"article", "main"})
 
-FURNITURE, PLAIN, ARTICLE = -1, 0, 1
+# What the names say of a place, from "removed with all it holds" and "removed but for an article in it" up.
+FURNITURE, ADVERT, DOUBTFUL, PLAIN, ARTICLE = -3, -2, -1, 0, 1
 
 
 @dataclass
@@ -75,37 +82,51 @@ def _style(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     hidden = re.search(r"(?:^|\s)hidden(?:\s|/|$)", _ATTRIBUTE.sub(" ", attributes), re.I) is not None if attributes else False
     hidden |= "display:none" in found.get("style", "").replace(" ", "").lower()
     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", found.get("class", "").lower()).split()))])
-    return label, set(re.findall(r"[a-z]+", names)), hidden
+    return label, set(re.findall(r"[a-z]+", _ABOUT_THE_PAGE.sub(" ", names))), hidden
+
+
+def _kind(tag: str, words: set[str], around: int) -> int:
+    """What the names on an element say, given what those around it say."""
+    if tag == "main":
+        return ARTICLE
+    if around == FURNITURE or tag in FURNITURE_TAGS or words & DISCUSSION_WORDS:
+        return FURNITURE
+    if words & ADVERT_WORDS:
+        return ADVERT
+    if tag == "article":
+        return ARTICLE
+    if around > DOUBTFUL and (words & DOUBTFUL_WORDS or tag == "form" or tag == "header" and around != ARTICLE):
+        return DOUBTFUL
+    return around
 
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     label, words, hidden = _style(tag, attributes)
-    kind = parent.kind
     if tag in ("html", "body"):
-        words = set()
-    if kind != FURNITURE or tag in ARTICLE_TAGS and parent.tag == "form":
-        if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or tag in ("header", "form") and kind != ARTICLE:
-            kind = FURNITURE
-        elif tag == "form":
-            kind = FURNITURE
-        elif tag in ARTICLE_TAGS:
-            kind = ARTICLE
+        label, words = tag, set()
+    kind = _kind(tag, words, parent.kind)
     parent.children.append(label)
-    path = parent.path if kind == FURNITURE == parent.kind else f"{parent.path}/{'!' if kind == FURNITURE else label}"
-    return _Element(tag, path, kind, parent.hidden or hidden or tag in HIDDEN)
+    if kind == DOUBTFUL != parent.kind:
+        label += "!" + ".".join(sorted(words & DOUBTFUL_WORDS))
+    return _Element(tag, f"{parent.path}/{label}", kind, parent.hidden or hidden or tag in HIDDEN)
 
 
 def page_blocks(page: str) -> list[list[Chunk]]:
-    """The blocks of text of a page in order; a block is a list of chunks, one per place it takes text from."""
+    """The blocks of text of a page in order; a block is a list of chunks, one per place it takes text from.
+
+    Text that the names on its elements tell to be furniture or an advert is left out.
+    """
     root = _Element("", "", PLAIN, False)
     stack, blocks, block, at = [root], [], [], 0
 
     def add(text: str) -> None:
-        if text and not stack[-1].hidden:
+        if text and not stack[-1].hidden and stack[-1].kind > ADVERT:
             k = len(stack) - 1
-            while k > 1 and stack[k].tag in INLINE and stack[k - 1].path != stack[k].path and stack[k].kind != FURNITURE:
+            while k > 1 and stack[k].tag in INLINE and stack[k - 1].kind == stack[k].kind:
                 k -= 1
-            block.append(Chunk(stack[k].path, stack[k].kind, stack[max(k - 1, 0)], html.unescape(text)))
+            # Of a doubtful element only the inside counts, not the page that it stands in.
+            own = stack[k].kind == DOUBTFUL != stack[k - 1].kind
+            block.append(Chunk(stack[k].path, stack[k].kind, stack[k if own else max(k - 1, 0)], html.unescape(text)))
 
     def close(tags: set[str], limits: set[str] = frozenset()) -> None:
         for k in range(len(stack) - 1, 0, -1):

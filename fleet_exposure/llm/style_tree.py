@@ -8,10 +8,11 @@ pages say how much it matters:
   page. A template is the same everywhere, an article is not.
 * content: how rarely the same text comes again on other pages.
 
-Tags, classes, ids and roles that name page furniture (menus, adverts,
-comments and the like) or an article lower or raise the importance. Branches
-of low importance are then removed from every page, and what is left is its
-text. A page alone on its host is judged by the names only.
+Menus, discussions, adverts and the like are left out while a page is read,
+by the tags, classes, ids and roles that name them. Other names only lower or
+raise the importance of a node, so that the entropies can overrule them.
+Branches of low importance are then removed from every page, and what is left
+is its text. Where a node has too few pages to compare, the names decide.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleet_exposure.llm.page_text import page_blocks
+from fleet_exposure.llm.page_text import ARTICLE, DOUBTFUL, PLAIN, page_blocks
 from fleet_exposure.llm.url_rules import split_url
 from fleet_exposure.session import work_dir
 
-# Nodes below this importance are removed. Names count 1 up or down, each
-# entropy (from 0 to 1) counts half.
+# Nodes below this importance are removed. Each entropy (from 0 to 1) counts
+# half. Where all texts differ in a structure that never does, as adverts and
+# notices have it, that makes 0.5: enough for a node without a name, but not
+# for one with a doubtful name.
 LEAST_IMPORTANCE = 0.45
+NAME_WEIGHTS = {DOUBTFUL: -0.1, PLAIN: 0.0, ARTICLE: 0.4}
 
 
 def _number(text: str) -> int:
@@ -93,28 +97,35 @@ def node_importance(pages: DataFrame) -> DataFrame:
         F.avg(F.when(text, F.log("n"))).alias("text_mean"),
     )
     spread = F.log("pages")
-    presentation = F.when(F.col("pages") > 1, 1 - F.col("shape_sum") / F.col("pages") / spread).otherwise(1.0)
-    content = F.when(F.col("pages") > 1, 1 - F.col("text_mean") / spread).otherwise(1.0)
-    return sums.select("site", "node", (F.col("kind") + (presentation + content) / 2).alias("importance"))
+    presentation = 1 - F.col("shape_sum") / F.col("pages") / spread
+    content = 1 - F.col("text_mean") / spread
+    entropies = F.when(F.col("pages") > 1, (presentation + content) / 2).otherwise(0.5)
+    weight = F.element_at(F.create_map(*[F.lit(x) for pair in NAME_WEIGHTS.items() for x in pair]), F.col("kind"))
+    return sums.select("site", "node", "kind", (weight + entropies).alias("importance"))
 
 
-def text_without(page: str, removed: set[int]) -> str:
-    """Text of a page without the chunks at the removed nodes; one line per block."""
+def text_without(page: str, overruled: set[int]) -> str:
+    """Text of a page without its furniture; one line per block.
+
+    Chunks with a doubtful name are removed and the others kept, but for those
+    at the nodes ``overruled``, with which it is the other way round.
+    """
     lines = []
     for block in page_blocks(page):
-        line = " ".join("".join(c.text for c in block if _path_number(c.path) not in removed).split())
+        kept = (c.text for c in block if (c.kind == DOUBTFUL) == (_path_number(c.path) in overruled))
+        line = " ".join("".join(kept).split())
         if line:
             lines.append(line)
     return "\n".join(lines)
 
 
-def _text_column(page: Column, removed: Column) -> Column:
+def _text_column(page: Column, overruled: Column) -> Column:
     @F.arrow_udf("string")
     def text(pages: pa.Array, nodes: pa.Array) -> pa.Array:
         out = [text_without(p.as_py(), set(n.as_py() or ())) for p, n in zip(pages, nodes, strict=True)]
         return pa.array(out, pa.string())
 
-    return text(F.coalesce(page, F.lit("")), removed)
+    return text(F.coalesce(page, F.lit("")), overruled)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -126,14 +137,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     # Written and read again, so that the size of the table decides how it is joined.
-    path = work_dir(spark, "removed-branches")
-    removed = node_importance(pages).where(F.col("importance") < LEAST_IMPORTANCE)
-    removed.groupBy("site").agg(F.collect_list("node").alias("removed")).write.parquet(path)
-    removed = spark.read.schema("site long, removed array<long>").parquet(path)
+    path = work_dir(spark, "overruled-names")
+    overruled = node_importance(pages).where((F.col("importance") < LEAST_IMPORTANCE) != (F.col("kind") == DOUBTFUL))
+    overruled.groupBy("site").agg(F.collect_list("node").alias("overruled")).write.parquet(path)
+    overruled = spark.read.schema("site long, overruled array<long>").parquet(path)
 
     @F.arrow_udf("long")
     def site(urls: pa.Array) -> pa.Array:
         return pa.array([site_number(u) for u in urls.to_pylist()], pa.int64())
 
-    joined = pages.select("page_id", "url", "html", site("url").alias("site")).join(removed, "site", "left")
-    return joined.select("page_id", "url", _text_column(F.col("html"), F.col("removed")).alias("text"))
+    joined = pages.select("page_id", "url", "html", site("url").alias("site")).join(overruled, "site", "left")
+    return joined.select("page_id", "url", _text_column(F.col("html"), F.col("overruled")).alias("text"))

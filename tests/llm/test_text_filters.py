@@ -128,6 +128,35 @@ def test_unnamed_templates_are_told_by_repetition(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="content has-sidebar"><article><p>Text</article></div>', "Text"),
+        ('<div class="content sidebar"><article><p>Text</article><p>More</div>', "Text"),
+        ("<form><div><article><p>Text</article></div><p>Login</form>", "Text"),
+        ('<div class="page ads"><main><p>Text</main><p>Buy</div>', "Text"),
+        ('<div class="has-ads comments-open"><p>Text</div>', "Text"),
+        ('<article><p>Text<div id="comments"><article><p>I agree</article></div></article>', "Text"),
+        ("<article><p>Text</article><aside><article><p>Another</article></aside>", "Text"),
+    ],
+)
+def test_articles_in_named_wrappers(page, text):
+    assert style_tree.text_without(page, set()) == text
+
+
+def test_repetition_overrules_names(spark):
+    rows, expected = [], {}
+    for k in range(40):
+        paragraphs = [f"Paragraph {i} of page {k}" for i in range(1 + k % 7)]
+        body = "".join(f"<p>{p}</p>" for p in paragraphs)
+        notice = f'<div class="notice">Notice {k}</div>'
+        share = "<article><section><p class=end>Tell others</p></section></article>"
+        rows.append((k, "http://a.com/x", f'{notice}<div class="widget">{body}</div>{share}'))
+        expected[k] = "\n".join(paragraphs)
+    got = style_tree.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == expected
+
+
 def test_broken_pages_are_read_to_the_end():
     for page in ("<" * 3000, "<a " * 3000, '<a b="' * 3000, "<!--" * 3000, "</p>" * 3000, "<p><b>" * 2000 + "x", "a < b > c"):
         text = style_tree.text_without(page, set())
