@@ -8,6 +8,8 @@ pages say how much it matters:
   page. A template is the same everywhere, an article is not.
 * content: how rarely the same text comes again on other pages.
 
+Copies of a page count once.
+
 Menus, discussions, adverts and the like are left out while a page is read,
 by the tags, classes, ids and roles that name them. Other names only lower or
 raise the importance of a node, so that the entropies can overrule them.
@@ -31,10 +33,11 @@ from fleet_exposure.session import work_dir
 
 # Nodes below this importance are removed. Each entropy (from 0 to 1) counts
 # half. Where all texts differ in a structure that never does, as adverts and
-# notices have it, that makes 0.5: enough for a node without a name, but not
-# for one with a doubtful name.
-LEAST_IMPORTANCE = 0.45
-NAME_WEIGHTS = {DOUBTFUL: -0.1, PLAIN: 0.0, ARTICLE: 0.4}
+# notices have it, that makes 0.5: enough for a node without a name, also if
+# its texts come in a few versions each, but not for one with a doubtful name.
+LEAST_IMPORTANCE = 0.35
+LEAST_PAGES = 4  # fewer different pages say nothing about a node
+NAME_WEIGHTS = {DOUBTFUL: -0.2, PLAIN: 0.0, ARTICLE: 0.3}
 
 
 def _number(text: str) -> int:
@@ -51,44 +54,42 @@ def site_number(url: str | None) -> int:
     return _number(split_url(url)[0])
 
 
-def _node_features(pages: DataFrame) -> DataFrame:
-    """Rows (site, node, kind, is_text, feature): per page, each node's surroundings and texts once."""
+def _page_nodes(pages: DataFrame) -> DataFrame:
+    """Rows (site, page, nodes) of ``pages`` (site, page, html), copies once.
+
+    ``nodes`` holds each node of the page with its surroundings (``is_text``
+    false) once, and with each of its texts.
+    """
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct({"node": pa.int64(), "kind": pa.int32(), "is_text": pa.bool_(), "feature": pa.int64()}))
         for b in batches:
-            rows = []
-            for url, page in zip(b["url"].to_pylist(), b["html"], strict=True):
-                site, seen, around = site_number(url), set(), {}
-                for block in page_blocks(page.as_py() or ""):
-                    texts: dict[str, list[str]] = {}
-                    for c in block:
-                        texts.setdefault(c.path, []).append(c.text)
-                        around.setdefault(c.path, (c.kind, {}))[1][id(c.around)] = c.around
-                    for path, parts in texts.items():
-                        text = " ".join("".join(parts).split())
-                        if text:
-                            seen.add((site, _path_number(path), around[path][0], True, _number(text)))
-                present = {node for _, node, _, _, _ in seen}
-                for path, (kind, elements) in around.items():
-                    if _path_number(path) in present:
-                        shape = "|".join(" ".join(e.children) for e in elements.values())
-                        seen.add((site, _path_number(path), kind, False, _number(shape)))
-                rows += seen
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int64())
-            names = ("site", "node", "kind", "is_text", "feature")
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    return pages.select("url", "html").mapInArrow(
-        features, "site long, node long, kind int, is_text boolean, feature long"
-    )
+            nodes = [_features(page.as_py() or "") for page in b["html"]]
+            yield pa.record_batch([b["site"], b["page"], pa.array(nodes, kind)], ["site", "page", "nodes"])
 
+    nodes = "array<struct<node: long, kind: int, is_text: boolean, feature: long>>"
+    return pages.mapInArrow(read, f"site long, page long, nodes {nodes}").groupBy("site", "page").agg(F.first("nodes").alias("nodes"))
 
-def node_importance(pages: DataFrame) -> DataFrame:
-    """Rows (site, node, importance) of the style trees of all hosts."""
-    counts = _node_features(pages).groupBy("site", "node", "is_text", "feature").agg(
-        F.min("kind").alias("kind"), F.count("*").alias("n")
-    )
+
+def _features(page: str) -> list[dict]:
+    seen, around = set(), {}
+    for block in page_blocks(page):
+        texts: dict[str, list[str]] = {}
+        for c in block:
+            texts.setdefault(c.path, []).append(c.text)
+            around.setdefault(c.path, (c.kind, {}))[1][id(c.around)] = c.around
+        for path, parts in texts.items():
+            text = " ".join("".join(parts).split())
+            if text:
+                seen.add((path, True, _number(text)))
+    for path in {path for path, _, _ in seen}:
+        seen.add((path, False, _number("|".join(" ".join(e.children) for e in around[path][1].values()))))
+    return [{"node": _path_number(p), "kind": around[p][0], "is_text": t, "feature": f} for p, t, f in seen]
+
+
+def node_importance(nodes: DataFrame) -> DataFrame:
+    """Rows (site, node, kind, importance) of the style trees of all hosts, from (site, node, kind, is_text, feature)."""
+    counts = nodes.groupBy("site", "node", "is_text", "feature").agg(F.min("kind").alias("kind"), F.count("*").alias("n"))
     shape, text = ~F.col("is_text"), F.col("is_text")
     sums = counts.groupBy("site", "node").agg(
         F.min("kind").alias("kind"),
@@ -99,7 +100,7 @@ def node_importance(pages: DataFrame) -> DataFrame:
     spread = F.log("pages")
     presentation = 1 - F.col("shape_sum") / F.col("pages") / spread
     content = 1 - F.col("text_mean") / spread
-    entropies = F.when(F.col("pages") > 1, (presentation + content) / 2).otherwise(0.5)
+    entropies = F.when(F.col("pages") >= LEAST_PAGES, (presentation + content) / 2).otherwise(0.5)
     weight = F.element_at(F.create_map(*[F.lit(x) for pair in NAME_WEIGHTS.items() for x in pair]), F.col("kind"))
     return sums.select("site", "node", "kind", (weight + entropies).alias("importance"))
 
@@ -136,15 +137,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     Pages without a host make up one site.
     """
     spark = pages.sparkSession
-    # Written and read again, so that the size of the table decides how it is joined.
-    path = work_dir(spark, "overruled-names")
-    overruled = node_importance(pages).where((F.col("importance") < LEAST_IMPORTANCE) != (F.col("kind") == DOUBTFUL))
-    overruled.groupBy("site").agg(F.collect_list("node").alias("overruled")).write.parquet(path)
-    overruled = spark.read.schema("site long, overruled array<long>").parquet(path)
 
     @F.arrow_udf("long")
     def site(urls: pa.Array) -> pa.Array:
         return pa.array([site_number(u) for u in urls.to_pylist()], pa.int64())
 
-    joined = pages.select("page_id", "url", "html", site("url").alias("site")).join(overruled, "site", "left")
+    pages = pages.select("page_id", "url", "html", site("url").alias("site"), F.xxhash64("html").alias("page"))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written and read again, so that the size of the table decides how it is joined."""
+        path = work_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    nodes = stored(_page_nodes(pages.select("site", "page", "html")), "page-nodes").select("site", "page", F.inline("nodes"))
+    overruled = node_importance(nodes).where((F.col("importance") < LEAST_IMPORTANCE) != (F.col("kind") == DOUBTFUL))
+    overruled = stored(overruled.groupBy("site").agg(F.collect_list("node").alias("overruled")), "overruled-names")
+    joined = pages.join(overruled, "site", "left")
     return joined.select("page_id", "url", _text_column(F.col("html"), F.col("overruled")).alias("text"))

@@ -157,6 +157,19 @@ def test_repetition_overrules_names(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == expected
 
 
+def test_copies_of_pages_keep_their_text(spark):
+    rows, expected = [], {}
+    for k in range(100):
+        text = f"Text {k % 50}"
+        rows.append((k, "http://many.com/x", f"<div class=top>Our site</div><div class=text><p>{text}</div>"))
+        expected[k] = text
+    for k in range(100, 109):
+        rows.append((k, f"http://few{k % 3}.com/x", f"<div><p>Text {k // 106}</div>"))
+        expected[k] = f"Text {k // 106}"
+    got = style_tree.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == expected
+
+
 def test_broken_pages_are_read_to_the_end():
     for page in ("<" * 3000, "<a " * 3000, '<a b="' * 3000, "<!--" * 3000, "</p>" * 3000, "<p><b>" * 2000 + "x", "a < b > c"):
         text = style_tree.text_without(page, set())
