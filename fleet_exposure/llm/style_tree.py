@@ -105,6 +105,18 @@ def node_importance(nodes: DataFrame) -> DataFrame:
     return sums.select("site", "node", "kind", (weight + entropies).alias("importance"))
 
 
+def overruled_branches(nodes: DataFrame) -> DataFrame:
+    """Rows (site, node) of the nodes whose importance says otherwise than their names."""
+    removed, doubtful = F.col("importance") < LEAST_IMPORTANCE, F.col("kind") == DOUBTFUL
+    return node_importance(nodes).where(removed != doubtful).select("site", "node")
+
+
+def of_pages(nodes: DataFrame, branches: DataFrame) -> DataFrame:
+    """Rows (site, page, overruled): those of the branches that each page has itself; pages without any are left out."""
+    own = nodes.where(~F.col("is_text")).select("site", "page", "node").join(branches, ["site", "node"])
+    return own.groupBy("site", "page").agg(F.collect_list("node").alias("overruled"))
+
+
 def text_without(page: str, overruled: set[int]) -> str:
     """Text of a page without its furniture; one line per block.
 
@@ -151,7 +163,6 @@ def main_text(pages: DataFrame) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(path)
 
     nodes = stored(_page_nodes(pages.select("site", "page", "html")), "page-nodes").select("site", "page", F.inline("nodes"))
-    overruled = node_importance(nodes).where((F.col("importance") < LEAST_IMPORTANCE) != (F.col("kind") == DOUBTFUL))
-    overruled = stored(overruled.groupBy("site").agg(F.collect_list("node").alias("overruled")), "overruled-names")
-    joined = pages.join(overruled, "site", "left")
+    branches = stored(overruled_branches(nodes), "overruled-branches")
+    joined = pages.join(stored(of_pages(nodes, branches), "overruled-names"), ["site", "page"], "left")
     return joined.select("page_id", "url", _text_column(F.col("html"), F.col("overruled")).alias("text"))

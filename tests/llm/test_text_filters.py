@@ -170,6 +170,24 @@ def test_copies_of_pages_keep_their_text(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == expected
 
 
+def test_pages_carry_only_their_own_branches(spark, monkeypatch):
+    rows, held = [], []
+    for k in range(200):
+        topic = "abcdefghijklmnopqrst"[k % 20]
+        rows.append((k, "http://a.com/x", f"<div class=topic-{topic}><div class=top>Our site</div><p>Text {k}</div>"))
+    of_pages = style_tree.of_pages
+
+    def seen(*args):
+        found = of_pages(*args)
+        held.extend(len(r["overruled"]) for r in found.collect())
+        return found
+
+    monkeypatch.setattr(style_tree, "of_pages", seen)
+    got = style_tree.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == {k: f"Text {k}" for k in range(200)}
+    assert held == [1] * 200
+
+
 def test_broken_pages_are_read_to_the_end():
     for page in ("<" * 3000, "<a " * 3000, '<a b="' * 3000, "<!--" * 3000, "</p>" * 3000, "<p><b>" * 2000 + "x", "a < b > c"):
         text = style_tree.text_without(page, set())
