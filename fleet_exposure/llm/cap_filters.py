@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -128,23 +129,11 @@ def _compare(rows: DataFrame, cosine: float) -> DataFrame:
     return paired.mapInArrow(compare, "vec_id long, links long, near long")
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """Rows (vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
-
-    ``n_links`` counts the other vectors found at ``cosine`` or more,
-    ``component_id`` is the smallest id that can be reached over links, and
-    the vector with that id is kept. Equal vectors are compared once and
-    counted with their copies. Vectors without a direction (see
-    ``usable_vectors``) link with nothing and are kept.
-    """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows, width = usable_vectors(vectors.where("vec_id is not null"))
+def _linked(rows: DataFrame, width: int, cosine: float) -> DataFrame:
+    """Rows (vec_id, n_links, component_id) for vectors of ``width`` components."""
     different = rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
-    if width:
-        filters = CapFilters(different.count(), width, cosine)
-        found = different.withColumn("found", _filters_column(F.col("embedding"), filters)).checkpoint()
-    else:
-        found = different.withColumn("found", F.array().cast("array<long>"))
+    filters = CapFilters(different.count(), width, cosine)
+    found = different.withColumn("found", _filters_column(F.col("embedding"), filters)).checkpoint()
 
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:
@@ -161,7 +150,24 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
     )
-    linked = rows.join(known, "embedding").select("vec_id", "n_links", "component_id")
-    rest = vectors.select("vec_id").exceptAll(linked.select("vec_id"))
-    out = linked.union(rest.select("vec_id", F.lit(0).cast("long"), "vec_id"))
+    return rows.join(known, "embedding").select("vec_id", "n_links", "component_id")
+
+
+def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """Rows (vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
+
+    ``n_links`` counts the other vectors found at ``cosine`` or more,
+    ``component_id`` is the smallest id that can be reached over links, and
+    the vector with that id is kept. Equal vectors are compared once and
+    counted with their copies. Vectors of different lengths don't link.
+    Vectors without a direction (see ``usable_vectors``) link with nothing
+    and are kept.
+    """
+    ensure_checkpoint_dir(vectors.sparkSession)
+    rows, widths = usable_vectors(vectors.where("vec_id is not null"))
+    out = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    if widths:
+        linked = reduce(DataFrame.union, [_linked(rows.where(F.size("embedding") == w), w, cosine) for w in widths])
+        rest = vectors.select("vec_id").exceptAll(linked.select("vec_id"))
+        out = linked.union(rest.select("vec_id", F.lit(0).cast("long"), "vec_id"))
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -10,6 +10,7 @@ nearest of each query while the candidates stream by. The result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heappush, heappushpop
 
 import numpy as np
@@ -89,21 +90,10 @@ class NearestHeaps:
         )
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
-    """Rows (query_id, rank, vec_id, score): the ``k`` candidates of largest inner product per query.
-
-    Both inputs have (vec_id, embedding). Nearest first, ties to the smaller
-    id, fewer rows if there are fewer candidates. Candidates with the query's
-    own id are passed over; queries that share an id count once, candidates
-    that share one count each. Vectors without a direction (see
-    ``usable_vectors``) take no part.
-    """
-    spark = queries.sparkSession
-    others, width = usable_vectors(candidates.where("vec_id is not null"))
-    asked, _ = usable_vectors(queries.where("vec_id is not null"))
-    asked = asked.where(F.size("embedding") == width).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _found(asked: DataFrame, others: DataFrame, k: int) -> DataFrame:
+    """Rows (query_id, vec_id, score) with the nearest of each query, and more; all vectors have the same length."""
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = max(1, min(-(-others.count() // GROUP_ROWS), -(-tasks // blocks)))
 
     def dealt(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -139,6 +129,22 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20) -
 
     both = dealt(asked, True).unionByName(dealt(others, False))
     both = both.repartition("block", "grp").sortWithinPartitions("block", "grp", "role")
-    found = both.mapInArrow(search, "query_id long, vec_id long, score double")
+    return both.mapInArrow(search, "query_id long, vec_id long, score double")
+
+
+def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
+    """Rows (query_id, rank, vec_id, score): the ``k`` candidates of largest inner product per query.
+
+    Both inputs have (vec_id, embedding). Nearest first, ties to the smaller
+    id, fewer rows if there are fewer candidates of the query's length.
+    Candidates with the query's own id are passed over; queries that share an
+    id count once, candidates that share one count each. Vectors without a
+    direction (see ``usable_vectors``) take no part.
+    """
+    others, widths = usable_vectors(candidates.where("vec_id is not null"))
+    asked, _ = usable_vectors(queries.where("vec_id is not null"))
+    asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    of_width = [[rows.where(F.size("embedding") == w) for rows in (asked, others)] for w in widths or [0]]
+    found = reduce(DataFrame.union, [_found(*rows, k) for rows in of_width])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """Rows (vec_id, embedding) with a direction, and their number of components.
+def usable_vectors(vectors: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Rows (vec_id, embedding) with a direction, and the numbers of components that occur.
 
-    Left out are null vectors, zero vectors, those that hold null or
-    non-finite components, and those of another length than most.
+    Left out are null vectors, zero vectors and those that hold null or
+    non-finite components. Only vectors of equal length can be compared.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding").where(finite & some)
-    lengths = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    width = lengths[0]["n"] if lengths else 0
-    return rows.where(F.size("embedding") == width), width
+    return rows, sorted(r["n"] for r in rows.select(F.size("embedding").alias("n")).distinct().collect())
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

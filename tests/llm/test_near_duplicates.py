@@ -151,3 +151,13 @@ def test_fewer_candidates_than_asked_for(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<float>")
     got = nearest.nearest_neighbours(vectors.where("vec_id = 1"), vectors)
     assert [tuple(r) for r in got.orderBy("rank").collect()] == [(1, 1, 2, 1.0), (1, 2, 3, 0.0)]
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(k, [1.0, k / 100, 0.0]) for k in range(6)] + [(10 + k, [1.0, 0.0, k / 100, 0.0, 0.5]) for k in range(3)]
+    vectors = spark.createDataFrame([*rows, (20, [3.0]), (21, None)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in cap_filters.near_duplicates(vectors).collect()}
+    expected = {k: (5, 0, k == 0) for k in range(6)} | {10 + k: (2, 10, k == 0) for k in range(3)}
+    assert got == expected | {20: (0, 20, True), 21: (0, 21, True)}
+    near = nearest.nearest_neighbours(vectors.where("vec_id in (0, 10, 20)"), vectors, k=2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in near} == {(0, 1, 1), (0, 2, 2), (10, 1, 11), (10, 2, 12)}
