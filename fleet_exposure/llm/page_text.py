@@ -20,11 +20,16 @@ _ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)
 
 # Elements without content, with content that is not text of the page, and those that don't end a block.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset(
-    "canvas datalist head iframe math noembed noframes noscript object option script select style svg template textarea title".split()
+ANNOTATIONS = frozenset({"annotation", "annotation-xml"})  # other ways to write a formula that stands before them
+MATH = ANNOTATIONS | frozenset(
+    "maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
-RAW = frozenset("iframe noembed noframes script style textarea title".split())
-INLINE = frozenset(
+HIDDEN = ANNOTATIONS | frozenset(
+    "canvas datalist head iframe noembed noframes noscript object option script select style svg template textarea title".split()
+)
+RAW = ANNOTATIONS | frozenset("iframe noembed noframes script style textarea title".split())
+INLINE = MATH | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
@@ -174,7 +179,8 @@ def page_blocks(page: str) -> list[list[Chunk]]:
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(page, at)
-            at = end.start() if end else len(page)
+            if end or tag not in ANNOTATIONS:
+                at = end.start() if end else len(page)
         stack.append(element)
     if block:
         blocks.append(block)

@@ -144,6 +144,13 @@ def test_articles_in_named_wrappers(page, text):
     assert style_tree.text_without(page, set()) == text
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<mrow><msup><mi>x</mi><mn>2</mn></msup><mo>&gt;</mo><mn>1</mn></mrow>"
+    other = "<annotation-xml><apply><gt/><p>hidden</p></apply></annotation-xml><annotation>x^2 > 1</annotation>"
+    page = f"<article><p>If <math><semantics>{formula}{other}</semantics></math> holds, stop.</article>"
+    assert style_tree.text_without(page, set()) == "If x2>1 holds, stop."
+
+
 def test_repetition_overrules_names(spark):
     rows, expected = [], {}
     for k in range(40):
