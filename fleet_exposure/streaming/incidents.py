@@ -96,10 +96,14 @@ class IncidentStore:
         return self.read("events").agg(F.max("received_at")).first()[0]
 
     def unseen(self, events: DataFrame) -> DataFrame:
-        """The event versions that are newer than the stored version of their event."""
-        known = self.events().select("ev_id", F.col("received_at").alias("_known"))
-        newer = F.col("_known").isNull() | (F.col("received_at") > F.col("_known"))
-        return events.join(known, "ev_id", "left").where(newer).drop("_known")
+        """The event versions that are newer than the stored version of their event.
+
+        A version without received_at is older than any with one.
+        """
+        known = self.events().select("ev_id", F.col("received_at").alias("_known"), F.lit(True).alias("_stored"))
+        first_dated = F.col("_known").isNull() & F.col("received_at").isNotNull()
+        newer = F.col("_stored").isNull() | first_dated | (F.col("received_at") > F.col("_known"))
+        return events.join(known, "ev_id", "left").where(newer).drop("_known", "_stored")
 
     def apply(self, events: DataFrame, aircraft: DataFrame, context: MatchContext | None = None) -> int:
         """Add a batch of event versions and aircraft rows; returns the release that holds it.
@@ -208,7 +212,7 @@ def incident_outcomes(typed: DataFrame, context: MatchContext) -> DataFrame:
 def ingest(store: IncidentStore, occurrences: DataFrame, occurrence_aircraft: DataFrame,
            context: MatchContext | None = None) -> None:
     """Apply what the store does not hold yet, in received_at order, one batch
-    per calendar year (UTC) of receipt.
+    per calendar year (UTC) of receipt; rows without received_at come first.
 
     Rows are selected by what is stored, not by a batch's number, so rows that
     arrive for a year applied before are found, and a job stopped anywhere is
@@ -218,7 +222,8 @@ def ingest(store: IncidentStore, occurrences: DataFrame, occurrence_aircraft: Da
     spark = occurrences.sparkSession
     utc_year = F.year(F.to_utc_timestamp("received_at", spark.conf.get("spark.sql.session.timeZone")))
     years = store.unseen(occurrences.select("ev_id", "received_at")).select(utc_year).distinct().collect()
-    store.apply(occurrences.limit(0), occurrence_aircraft, context)
+    undated = occurrences.where("received_at is null") if any(r[0] is None for r in years) else occurrences.limit(0)
+    store.apply(undated, occurrence_aircraft, context)
     for year in sorted(r[0] for r in years if r[0] is not None):
         start, end = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (year, year + 1))
         received = F.col("received_at")

@@ -13,6 +13,7 @@ from fleet_exposure.plans import queries as q
 from fleet_exposure.plans.reference_sql import INCIDENT_COUNTS, PANEL, TYPED_INCIDENTS
 from fleet_exposure.sources import releases
 from fleet_exposure.sources import store as panel_store
+from fleet_exposure.sources.incidents import incidents_typed
 from fleet_exposure.sources.tables import read_tables
 from fleet_exposure.streaming import refresh
 from fleet_exposure.streaming.incidents import IncidentStore, ingest
@@ -53,6 +54,22 @@ def test_rows_received_later_in_an_ingested_year_are_stored(spark, tmp_path):
     assert times == {f: os.stat(f).st_mtime_ns for f in files}  # nothing stored earlier was touched
 
 
+def test_events_without_a_time_of_receipt_are_stored_once(spark, tmp_path):
+    """All incidents are made up for the test."""
+    dated = _event("E2", dt.date(2019, 2, 3), dt.datetime(2019, 9, 1, tzinfo=UTC))
+    events = [_event("E1", dt.date(2019, 2, 2), None), _event("E2", dt.date(2018, 2, 2), None)]
+    aircraft = [_involved("E1", 1, "N10"), _involved("E2", 1, "N20")]
+    store = IncidentStore(spark, str(tmp_path / "s"))
+    for arrived in (events, [*events, dated]):
+        raw = _raw(spark, active=[], occurrences=arrived, aircraft=aircraft)
+        ingest(store, raw.occurrences, raw.occurrence_aircraft)
+        expected = incidents_typed(raw.occurrences, raw.occurrence_aircraft).collect()
+        assert len(expected) == 2 and sorted(store.typed().collect()) == sorted(expected)
+    before = store.release()
+    ingest(store, raw.occurrences, raw.occurrence_aircraft)
+    assert store.release() == before
+
+
 @pytest.mark.parametrize("stop_at", [1, 2, 3, 4, 5, 6])
 def test_a_job_stopped_at_any_write_resumes_to_the_same_table(spark, tmp_path, monkeypatch, stop_at):
     events = [_event(f"E{k}", dt.date(2012 + k, 2, 2), dt.datetime(2012 + k, 3, 1, tzinfo=UTC)) for k in range(2)]
