@@ -3,7 +3,7 @@
 1. Toxic documents are rejected.
 2. One document of each group of near-duplicates stays.
 3. The sources are mixed to their target weights.
-4. The texts are encoded.
+4. The texts are encoded, and decoded again for comparison.
 
 Each stage takes (spark, docs, data folder), where ``docs`` is what the stage
 before it has kept, with the columns of the table ``documents``.
@@ -47,16 +47,16 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Rows (doc_id, source, ids): token ids as little-endian unsigned 32-bit integers."""
-    content = queries.vocabulary(queries.BYTE_VOCABULARY)
-    return docs.select("doc_id", "source", bpe.encode_column(F.col("text"), content).alias("ids"))
+    """Rows (doc_id, source, ids, decoded): token ids as little-endian unsigned 32-bit integers, and the text they give."""
+    coded = bpe.round_trip_column(F.col("text"), queries.vocabulary(queries.BYTE_VOCABULARY))
+    return docs.select("doc_id", "source", coded.alias("coded")).select("doc_id", "source", "coded.*")
 
 
 STAGES = [
     ("toxicity", without_toxic),
     ("simhash near-duplicates", without_near_duplicates),
     ("source mixing", mixed),
-    ("bpe encoding", encoded),
+    ("bpe encoding and decoding", encoded),
 ]
 
 

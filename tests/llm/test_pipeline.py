@@ -32,7 +32,9 @@ def test_stages(spark, tmp_path):
     assert sum(r["doc_id"] is None for r in single) == 1
 
     out = corpus_pipeline.run(spark, folder)
-    assert out.columns == ["doc_id", "source", "ids"] and out.count() > 100
+    assert out.columns == ["doc_id", "source", "ids", "decoded"] and out.count() > 100
+    given = {(i, text or "") for i, text, *_ in rows}
+    assert all((r["doc_id"], r["decoded"]) in given and bool(r["ids"]) == bool(r["decoded"]) for r in out.collect())
 
 
 def test_no_documents(spark, tmp_path):
