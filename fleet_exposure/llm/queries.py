@@ -14,7 +14,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_exposure.llm import bpe, cap_filters, mixing, nearest, simhash, style_tree, token_counts, token_store, toxicity
+from fleet_exposure.llm import (
+    bpe, cap_filters, class_model, merkle, mixing, nearest, simhash, style_tree, token_counts, token_store, toxicity,
+    whitening,
+)
 from fleet_exposure.llm.url_rules import HOST_WORDS, host_word_rule, judge_urls, site_rule
 from fleet_exposure.session import work_dir
 
@@ -132,3 +135,45 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         token_counts.count_column(F.col("text"), vocabulary(WORD_VOCABULARY)).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and what it says when rows have been altered.
+
+    As a drill, the texts of a fifth of the documents are lower-cased after
+    the manifest was made; only where that changes a text must its proof fail.
+    """
+    docs = read(spark, data_dir, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    drilled = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    altered = F.when(drilled, merkle.row_digest(*others, F.translate("text", UPPER, LOWER)))
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*others, F.col("text")).alias("leaf"), altered.alias("altered"))
+    proved = merkle.with_proofs(leaves, ["altered"])
+    checked = proved.select(
+        "doc_id", "leaf", "subroot", "root",
+        merkle.siblings_digest(F.col("path")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, one per row."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"), components=4)
+    rows = found.select("*", F.posexplode(F.arrays_zip("scores", "explained")).alias("place", "c"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation",
+        F.col("c.scores").alias("whitened"), F.col("c.explained").alias("explained"), "identity_error",
+    )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a class-based model learnt from nine tenths of them."""
+    out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = class_model.score_texts(read(spark, data_dir, "documents"), ~out)
+    return scored.withColumn("held_out", ~F.col("learnt")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
