@@ -7,7 +7,9 @@ adaptive broadcast) hash or sort-merge join, never a nested loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_exposure.config import StudyWindow
@@ -29,11 +31,15 @@ def incidents_in_study(incidents: DataFrame, window: StudyWindow) -> DataFrame:
     )
 
 
+def equal_serials(a: str, b: str) -> Column:
+    """True when both serials are filled and equal after trimming, ignoring case."""
+    return F.coalesce(F.upper(strip(a)) == F.upper(strip(b)), F.lit(False))
+
+
 def incident_candidates(in_study: DataFrame, spans: DataFrame) -> DataFrame:
     """Every aircraft holding the incident's number on the event date.
 
-    ``serial_equal`` is true when both serials are filled and equal after
-    trimming, ignoring case. A NULL number matches nothing.
+    A NULL number matches nothing.
     """
     inc = in_study.alias("i")
     sp = spans.select(
@@ -47,9 +53,6 @@ def incident_candidates(in_study: DataFrame, spans: DataFrame) -> DataFrame:
         F.col("s.span_start"), F.col("s.span_end")
     )
     joined = inc.join(sp, cond, "inner")
-    serial_equal = F.coalesce(
-        F.upper(strip("i.serial_number")) == F.upper(strip("s.aircraft_serial")), F.lit(False)
-    )
     return joined.select(
         "i.ev_id",
         "i.aircraft_key",
@@ -57,7 +60,7 @@ def incident_candidates(in_study: DataFrame, spans: DataFrame) -> DataFrame:
         "i.event_date",
         "s.aircraft_serial",
         "s.cert_issue_date",
-        serial_equal.alias("serial_equal"),
+        equal_serials("i.serial_number", "s.aircraft_serial").alias("serial_equal"),
     )
 
 
@@ -90,6 +93,13 @@ def best_match(candidates: DataFrame) -> DataFrame:
     )
 
 
+def counted_incidents(matches: DataFrame, in_scope: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Matched incident rows whose aircraft is in the panel, with the columns ``carry`` of the aircraft."""
+    aircraft = in_scope.select(F.col("n_number").alias("_n"), F.col("serial_number").alias("_s"), *carry)
+    same = (F.col("n_number") == F.col("_n")) & F.col("aircraft_serial").eqNullSafe(F.col("_s"))
+    return matches.join(aircraft, same).drop("_n", "_s")
+
+
 def incident_counts(matches: DataFrame) -> DataFrame:
     """Matched incident rows per aircraft and calendar year: the target nu_cl."""
     return matches.groupBy(

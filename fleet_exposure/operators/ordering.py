@@ -43,6 +43,24 @@ def _with_part_values(ranged: DataFrame, rows: list[tuple], fields: Sequence[Str
     return ranged.join(F.broadcast(ranged.sparkSession.createDataFrame(rows, schema)), PART)
 
 
+def numbered(df: DataFrame, out: str, first: int = 1) -> DataFrame:
+    """Add ``out``: whole numbers from ``first`` on, each given to one row, in no particular order.
+
+    Rows are numbered within their partitions, after the rows of the
+    partitions before; nothing is shuffled or sorted.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # The upper bits of these ids hold the partition, the lower 33 the row's place in it.
+    placed = df.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn(PART, F.shiftright("_place", 33).cast("int"))
+    offsets, acc = [], first
+    for part, n in sorted(placed.groupBy(PART).count().collect()):
+        offsets.append((part, acc))
+        acc += n
+    rows = _with_part_values(placed, offsets, [StructField("_offset", LongType())])
+    return rows.withColumn(out, F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1)).drop(PART, "_offset", "_place")
+
+
 def exclusive_running_total(df: DataFrame, order: Sequence[str], value: str, out: str,
                             partitions: int | None = None) -> tuple[DataFrame, float]:
     """Add ``out``: the sum of ``value`` over all rows before each row in the

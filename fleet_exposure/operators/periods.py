@@ -7,9 +7,11 @@ period start and end column, so they serve any exposure study.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleet_exposure.config import DAYS_PER_YEAR, StudyWindow
 
@@ -71,6 +73,21 @@ def split_calendar_years(
     )
 
 
+def joined_periods(df: DataFrame, keys: Sequence[str], start: str = "span_start", end: str = "span_end") -> DataFrame:
+    """The days that the periods of each key cover, as periods with a free day between any two.
+
+    Returns the keys, ``period_start`` and ``period_end``. Periods that start
+    on one day are first reduced to the longest, so no key has more rows than
+    the study has days, however often its periods repeat.
+    """
+    longest = df.groupBy(*keys, F.col(start).alias("_start")).agg(F.max(end).alias("_end"))
+    order = Window.partitionBy(*keys).orderBy("_start")
+    covered = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("_start") > F.date_add(covered, 1), F.lit(True)).cast("int")
+    pieces = longest.withColumn("_begins", begins).withColumn("_period", F.sum("_begins").over(order))
+    return pieces.groupBy(*keys, "_period").agg(F.min("_start").alias("period_start"), F.max("_end").alias("period_end")).drop("_period")
+
+
 def covering_on(df: DataFrame, as_of: dt.date, start: str, end: str, open_end: Column) -> DataFrame:
     """Rows whose period contains ``as_of``; a NULL end is open where ``open_end``."""
     d = F.lit(as_of)

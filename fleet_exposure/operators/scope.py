@@ -21,7 +21,7 @@ from fleet_exposure.functions.features import (
     thrust_band,
     thrust_bucket,
 )
-from fleet_exposure.operators.periods import clip_to_window
+from fleet_exposure.operators.periods import clip_to_window, joined_periods
 from fleet_exposure.session import bounded_broadcast
 
 # Aircraft types kept: fixed wing single engine, fixed wing multi engine, rotorcraft.
@@ -51,6 +51,27 @@ def with_span(aircraft: DataFrame, window: StudyWindow) -> DataFrame:
     )
 
 
+def registered_periods(accepted: DataFrame, spans: DataFrame, window: StudyWindow) -> DataFrame:
+    """Every period of the study in which an aircraft was registered, by all its registration lines.
+
+    ``days_outside_span`` counts the days that ``spans``, the span of each
+    aircraft's kept line, leaves out.
+    """
+    periods = joined_periods(with_span(accepted, window), ["n_number", "serial_number"])
+    kept = spans.select(F.col("n_number").alias("_n"), F.col("serial_number").alias("_s"), "span_start", "span_end")
+    rows = periods.join(kept, (F.col("n_number") == F.col("_n")) & F.col("serial_number").eqNullSafe(F.col("_s")), "left")
+
+    def days(start: Column, end: Column) -> Column:
+        return F.greatest(F.datediff(end, start) + 1, F.lit(0))
+
+    inside = days(F.greatest("period_start", "span_start"), F.least("period_end", "span_end"))
+    whole = days(F.col("period_start"), F.col("period_end"))
+    return rows.select(
+        "n_number", "serial_number", "period_start", "period_end", whole.alias("days"),
+        (whole - F.when(F.col("span_start").isNull(), 0).otherwise(inside)).alias("days_outside_span"),
+    )
+
+
 def registration_spans(aircraft: DataFrame, window: StudyWindow) -> DataFrame:
     """Each aircraft's registration clipped to the study window."""
     return with_span(aircraft, window).select(*SPAN_COLUMNS)

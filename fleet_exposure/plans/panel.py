@@ -139,6 +139,11 @@ class PanelPlan:
     def matches(self) -> DataFrame:
         return matching.best_match(self.candidates)
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """The matched incident rows that the panel counts."""
+        return matching.counted_incidents(self.matches, self.in_scope)
+
     @cached_property
     def counts(self) -> DataFrame:
         return matching.incident_counts(self.matches)

@@ -15,7 +15,7 @@ import datetime as dt
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
@@ -24,13 +24,15 @@ from fleet_exposure.functions.features import age_band, fleet_band, has_incident
 from fleet_exposure.functions.text import canonical_number, parse_yyyymmdd
 from fleet_exposure.models import evaluation, features, forest, glm
 from fleet_exposure.operators import aircraft as acft
-from fleet_exposure.operators import changes, history, levels, matching, measures, owners, periods, quality, scope, severity
-from fleet_exposure.plans import jobs, registry_history
+from fleet_exposure.operators import (
+    changes, history, levels, lifetimes, matching, measures, owners, periods, quality, reporting, scope, severity, uncertainty,
+)
+from fleet_exposure.plans import jobs, key_register, registry_history
 from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.session import ensure_checkpoint_dir, work_dir
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import lookups, registry, schemas, store
-from fleet_exposure.sources.tables import read_table, read_tables
+from fleet_exposure.sources.tables import RawTables, read_table, read_tables
 from fleet_exposure.streaming import refresh
 from fleet_exposure.streaming.incidents import IncidentStore, ingest
 
@@ -294,6 +296,20 @@ def load_panel_years(spark: SparkSession, data_dir: str, first_year: int = 2008,
     return store.read_panel(spark, panel_dir, first_year, last_year)
 
 
+def _tables_of(spark: SparkSession, data_dir: str, raw: RawTables, day: dt.date) -> RawTables:
+    """The registry as extracted on ``day``, and the incident versions received by then.
+
+    Reads the prior active extract and the registrations not yet cancelled."""
+    cancelled = F.coalesce(parse_yyyymmdd("cancel_date") >= F.lit(day), F.lit(False))
+    midnight = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return dataclasses.replace(
+        raw,
+        reg_active=read_table(spark, os.path.join(data_dir, "reg_active_prior.parquet"), schemas.ACTIVE_SCHEMA),
+        reg_dereg=raw.reg_dereg.where(~cancelled),
+        occurrences=raw.occurrences.where(F.col("received_at") < F.lit(midnight)),
+    )
+
+
 def panel_year_changes(spark: SparkSession, data_dir: str, published: dt.date = dt.date(2019, 3, 1),
                        out_dir: str | None = None) -> DataFrame:
     """Audit a republished panel: rows added, removed and changed per year.
@@ -302,14 +318,7 @@ def panel_year_changes(spark: SparkSession, data_dir: str, published: dt.date =
     active extract, the registrations not yet cancelled and the incident
     versions received by then, and ends with the calendar year before."""
     raw, out_dir = read_tables(spark, data_dir), out_dir or work_dir(spark, "panel-changes")
-    day = dt.datetime(published.year, published.month, published.day, tzinfo=dt.timezone.utc)
-    cancelled = F.coalesce(parse_yyyymmdd("cancel_date") >= F.lit(published), F.lit(False))
-    earlier = dataclasses.replace(
-        raw,
-        reg_active=read_table(spark, os.path.join(data_dir, "reg_active_prior.parquet"), schemas.ACTIVE_SCHEMA),
-        reg_dereg=raw.reg_dereg.where(~cancelled),
-        occurrences=raw.occurrences.where(F.col("received_at") < F.lit(day)),
-    )
+    earlier = _tables_of(spark, data_dir, raw, published)
     window = StudyWindow(DEFAULT_STUDY.start, dt.date(published.year - 1, 12, 31))
     old = jobs.publish_panel(spark, earlier, os.path.join(out_dir, "earlier"), window)
     new = jobs.publish_panel(spark, raw, os.path.join(out_dir, "current"))
@@ -345,7 +354,8 @@ def propose_incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.propose_matches(plan.unmatched, plan.raw.occurrence_aircraft, held)
 
 
-REGISTRY_EXTRACTS = (("reg_active_prior", dt.date(2019, 3, 1)), ("reg_active", dt.date(2020, 3, 1)))
+PRIOR_EXTRACT, LATEST_EXTRACT = dt.date(2019, 3, 1), dt.date(2020, 3, 1)
+REGISTRY_EXTRACTS = (("reg_active_prior", PRIOR_EXTRACT), ("reg_active", LATEST_EXTRACT))
 
 
 def update_registry_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -359,6 +369,44 @@ def update_registry_history(spark: SparkSession, data_dir: str, out_dir: str | N
     return registry_history.read_history(spark, path)
 
 
+def aircraft_key_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load two registry extracts into a register of aircraft keys; return the register."""
+    path, raw = out_dir or work_dir(spark, "aircraft-keys"), read_tables(spark, data_dir)
+    for tables, day in ((_tables_of(spark, data_dir, raw, PRIOR_EXTRACT), PRIOR_EXTRACT), (raw, LATEST_EXTRACT)):
+        key_register.register_aircraft(spark, path, registry.accepted(tables.reg_active, tables.reg_dereg), day)
+    return key_register.read_register(spark, path)
+
+
+def aircraft_registered_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an aircraft was registered, with the days its panel rows leave out."""
+    plan = _plan(spark, data_dir)
+    return scope.registered_periods(plan.accepted, plan.spans, plan.window)
+
+
+def incidents_still_to_come(spark: SparkSession, data_dir: str, closing_years: Sequence[int] = (2016, 2019)) -> DataFrame:
+    """Expected incidents and frequency per event year, late reports included, as seen at the end of ``closing_years``."""
+    plan = _plan(spark, data_dir).materialise()
+    exposure = plan.panel.groupBy(F.year("start_date").alias("year")).agg(F.sum("ex").alias("exposure"))
+    reports = reporting.reports_by_year(plan.counted, plan.raw.occurrences)
+    return reporting.with_incidents_to_come(reports, exposure, plan.window.start.year, closing_years)
+
+
+def expected_incidents_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that an aircraft of each type can expect up to each age, counted in days from its certificate."""
+    plan = _plan(spark, data_dir).materialise()
+
+    def age(day: str) -> Column:
+        return F.datediff(day, "cert_issue_date")
+
+    lives = plan.scoped_spans.select("type_acft", age("span_start").alias("entry"), age("span_end").alias("exit"))
+    counted = matching.counted_incidents(plan.matches, plan.scoped_spans, ["type_acft", "cert_issue_date"])
+    found = lifetimes.expected_by_age(lives, counted.select("type_acft", age("event_date").alias("age")), "type_acft")
+    return found.select(
+        F.col("type_acft").alias("faa_acft_type_acft"), F.col("age").alias("age_days"), F.col("events").alias("incidents"),
+        "at_risk", "hazard", F.col("expected_events").alias("expected_incidents"),
+    )
+
+
 def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each documented panel invariant."""
     plan = _plan(spark, data_dir)
@@ -578,6 +626,11 @@ def model_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return _frame(_shared_panel(spark, data_dir))
 
 
+def frequency_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every factor level, and how far it could be off by chance."""
+    return uncertainty.frequency_uncertainty(_frame(_shared_panel(spark, data_dir)), features.FRAME_FACTORS)
+
+
 def glm_input_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel collapsed to one row per combination of model factors."""
     return features.collapse(_frame(_shared_panel(spark, data_dir)), features.MODEL_FACTORS)

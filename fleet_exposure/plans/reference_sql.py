@@ -665,6 +665,55 @@ REGISTRATIONS_STARTED = _with(
 WHERE cert_issue_date BETWEEN DATE '2008-01-01' AND DATE '2019-12-31' GROUP BY ALL"""
 )
 
+EXPECTED_INCIDENTS_BY_AGE = _with(
+    """SELECT type_acft AS faa_acft_type_acft, CAST(age AS INTEGER) AS age_days, incidents, at_risk, incidents / at_risk AS hazard,
+  sum(incidents / at_risk) OVER (PARTITION BY type_acft ORDER BY age) AS expected_incidents
+FROM (
+  SELECT e.type_acft, e.age, e.incidents, count(*) AS at_risk
+  FROM (SELECT s.type_acft, b.event_date - s.cert_issue_date AS age, count(*) AS incidents
+        FROM best b JOIN scoped s ON b.n_number = s.n_number AND b.aircraft_serial IS NOT DISTINCT FROM s.serial_number GROUP BY ALL) e
+  JOIN scoped s ON s.type_acft = e.type_acft AND s.cert_issue_date + CAST(e.age AS INTEGER) BETWEEN s.span_start AND s.span_end
+  GROUP BY ALL)"""
+)
+
+# Each registered day is a row here; runs of days without a gap are then counted.
+REGISTERED_PERIODS = _with(
+    """SELECT n_number, serial_number, min(day) AS period_start, max(day) AS period_end, CAST(count(*) AS INTEGER) AS days,
+  CAST(count(*) FILTER (WHERE outside) AS INTEGER) AS days_outside_span
+FROM (
+  SELECT d.n_number, d.serial_number, d.day, coalesce(d.day NOT BETWEEN s.span_start AND s.span_end, true) AS outside,
+    date_diff('day', DATE '2000-01-01', d.day) - row_number() OVER (PARTITION BY d.n_number, d.serial_number ORDER BY d.day) AS run
+  FROM (
+    SELECT DISTINCT n_number, serial_number, CAST(unnest(generate_series(greatest(cert_issue_date, DATE '2008-01-01'),
+      CASE WHEN expiration_date IS NOT NULL THEN least(expiration_date, DATE '2019-12-31')
+           WHEN source = 'master' THEN DATE '2019-12-31' END, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM acc) d
+  LEFT JOIN spans s ON d.n_number = s.n_number AND d.serial_number IS NOT DISTINCT FROM s.serial_number)
+GROUP BY n_number, serial_number, run"""
+)
+
+_COUNTED = """best b JOIN scoped s ON b.n_number = s.n_number AND b.aircraft_serial IS NOT DISTINCT FROM s.serial_number"""
+
+INCIDENTS_TO_COME = f"""WITH {STEPS},
+reports AS (
+  SELECT b.match_year AS i, greatest(b.match_year, year(f.at)) AS r FROM {_COUNTED}
+  JOIN (SELECT ev_id, min(received_at) AS at FROM occurrences GROUP BY 1) f ON b.ev_id = f.ev_id),
+cells AS (
+  SELECT y, i, d, (SELECT count(*) FROM reports WHERE reports.i = g.i AND r <= g.i + g.d) AS c
+  FROM (SELECT y, i, unnest(range(0, y - i + 1)) AS d FROM (
+    SELECT y, unnest(range(2008, y + 1)) AS i FROM (SELECT unnest([2016, 2019]) AS y))) g),
+growth AS (
+  SELECT a.y, a.d, coalesce(sum(b.c) / nullif(sum(a.c), 0), 1) AS f
+  FROM cells a JOIN cells b ON a.y = b.y AND a.i = b.i AND b.d = a.d + 1 GROUP BY 1, 2),
+years AS (SELECT year(start_date) AS i, sum(ex) AS exposure FROM panel GROUP BY 1),
+latest AS (
+  SELECT c.*, coalesce((SELECT product(f) FROM growth g WHERE g.y = c.y AND g.d >= c.d), 1) AS factor,
+    (SELECT count(*) FROM reports WHERE reports.i = c.i) AS to_date
+  FROM cells c WHERE d = y - i)
+SELECT CAST(y AS INTEGER) AS closing_year, CAST(l.i AS INTEGER) AS event_year, coalesce(exposure, 0) AS exposure, c AS reported, factor,
+  c * factor AS expected, c * factor / exposure AS frequency, to_date AS reported_to_date
+FROM latest l LEFT JOIN years ON l.i = years.i"""
+
 ORACLE: dict[str, str] = {
     "normalise_registration_number": NORMALISED_NUMBERS,
     "active_registrations_typed": ACTIVE_REGISTRATIONS,
@@ -730,4 +779,7 @@ ORACLE: dict[str, str] = {
     "one_factor_glm_closed_form": ONE_FACTOR_RATES_BY_TYPE,
     "incident_severity_by_type": INCIDENTS_BY_TYPE_AND_INJURY,
     "registrations_started_per_year": REGISTRATIONS_STARTED,
+    "aircraft_registered_periods": REGISTERED_PERIODS,
+    "expected_incidents_by_age": EXPECTED_INCIDENTS_BY_AGE,
+    "incidents_still_to_come": INCIDENTS_TO_COME,
 }

@@ -81,9 +81,9 @@ def read_panel(spark: SparkSession, path: str, first_year: int | None = None,
     return read_years(spark, wanted)
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, note: str | None = None) -> None:
     """Publish ``df`` in place of the table at ``path``."""
-    releases.publish(df.sparkSession, path, [("all", releases.stage(df, path))])
+    releases.publish(df.sparkSession, path, [("all", releases.stage(df, path))], note)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

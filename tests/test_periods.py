@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleet_exposure.config import StudyWindow
-from fleet_exposure.operators.periods import clip_to_window
+from fleet_exposure.operators.periods import clip_to_window, joined_periods
 from fleet_exposure.plans.panel import with_year_windows
 
 STUDY = StudyWindow(dt.date(2008, 1, 1), dt.date(2019, 12, 31))
@@ -69,3 +70,22 @@ def test_windows_cover_each_span_without_gap_or_overlap(spark, generated):
             assert b.start_date == a.end_date + dt.timedelta(days=1)
         assert sum((r.end_date - r.start_date).days + 1 for r in mine) == (e - s).days + 1
         assert all(0 < r.ex <= 1 for r in mine)
+
+
+def test_joined_periods_cover_the_same_days(spark):
+    rng, first = random.Random(11), D(2010, 1, 1)
+    rows = []
+    for k in range(40):
+        for _ in range(rng.randint(1, 6)):
+            start = first + dt.timedelta(days=rng.randint(0, 40))
+            rows += [(k % 7 or None, f"K{k}", start, start + dt.timedelta(days=rng.randint(0, 9)))] * rng.choice([1, 1, 3])
+    expected: dict = {}
+    for a, b, start, end in rows:
+        expected.setdefault((a, b), set()).update(start + dt.timedelta(days=n) for n in range((end - start).days + 1))
+    got: dict = {}
+    periods = joined_periods(spark.createDataFrame(rows, "a int, b string, span_start date, span_end date"), ["a", "b"]).collect()
+    for r in periods:
+        days = [r.period_start + dt.timedelta(days=n) for n in range((r.period_end - r.period_start).days + 1)]
+        assert not got.get((r.a, r.b), set()) & {days[0] - dt.timedelta(days=1), *days, days[-1] + dt.timedelta(days=1)}
+        got.setdefault((r.a, r.b), set()).update(days)
+    assert got == expected
