@@ -25,9 +25,10 @@ from fleet_exposure.functions.text import canonical_number, parse_yyyymmdd
 from fleet_exposure.models import evaluation, features, forest, glm
 from fleet_exposure.operators import aircraft as acft
 from fleet_exposure.operators import (
-    changes, history, levels, lifetimes, matching, measures, owners, periods, quality, reporting, scope, severity, uncertainty,
+    changes, history, levels, lifetimes, matching, measures, owners, periods, quality, reporting, scope, segments, severity,
+    uncertainty,
 )
-from fleet_exposure.plans import jobs, key_register, registry_history
+from fleet_exposure.plans import jobs, key_register, level_summaries, registry_history
 from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.session import ensure_checkpoint_dir, work_dir
 from fleet_exposure.sources import incidents as inc
@@ -475,6 +476,13 @@ def approx_distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_distinct_levels(_plan(spark, data_dir).panel, APPROX_COLUMNS)
 
 
+def levels_in_year_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary of the many-level columns per year; estimate their levels in every range of years from it."""
+    path, plan = out_dir or work_dir(spark, "level-summaries"), _plan(spark, data_dir)
+    level_summaries.add_years(spark, path, plan.panel, APPROX_COLUMNS)
+    return level_summaries.distinct_in_ranges(spark, path, APPROX_COLUMNS, plan.window.start.year, plan.window.end.year)
+
+
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of vehicle age and window length."""
     return quality.approx_quantiles(_plan(spark, data_dir).panel, (0.25, 0.5, 0.75))
@@ -631,6 +639,12 @@ def frequency_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty.frequency_uncertainty(_frame(_shared_panel(spark, data_dir)), features.FRAME_FACTORS)
 
 
+def excess_incident_segments(spark: SparkSession, data_dir: str, least_share: float = 0.01, least_excess: float = 3.0) -> DataFrame:
+    """Groups of aircraft, by any combination of factors, with clearly more incidents than their exposure explains."""
+    cells = features.collapse(_frame(_shared_panel(spark, data_dir)), features.FRAME_FACTORS)
+    return segments.excess_segments(cells, features.FRAME_FACTORS, least_share, least_excess)
+
+
 def glm_input_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel collapsed to one row per combination of model factors."""
     return features.collapse(_frame(_shared_panel(spark, data_dir)), features.MODEL_FACTORS)

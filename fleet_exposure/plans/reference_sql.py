@@ -676,6 +676,19 @@ FROM (
   GROUP BY ALL)"""
 )
 
+_NINE_FACTORS = (
+    "faa_acft_type_acft, faa_acft_ac_weight, faa_eng_hp_char, faa_eng_thrust_char, kit_indyn, co_ownership, region, "
+    "airworthiness, age_band"
+)
+SEGMENTS_WITH_EXCESS = f"""WITH {STEPS}, {_TOP_MAKES}, {_FRAME},
+whole AS (SELECT sum(exp("offset")) AS e, sum(label) AS n FROM frame),
+cube AS (
+  SELECT {_NINE_FACTORS}, CAST(9 - bit_count(GROUPING({_NINE_FACTORS})) AS INTEGER) AS factors, sum(exp("offset")) AS exposure,
+    CAST(sum(label) AS BIGINT) AS incidents FROM frame GROUP BY CUBE ({_NINE_FACTORS}))
+SELECT *, (incidents - expected) / sqrt(expected) AS excess
+FROM (SELECT cube.*, exposure * n / e AS expected FROM cube, whole WHERE factors > 0 AND exposure >= 0.01 * e AND n > 0)
+WHERE (incidents - expected) / sqrt(expected) >= 3"""
+
 # Each registered day is a row here; runs of days without a gap are then counted.
 REGISTERED_PERIODS = _with(
     """SELECT n_number, serial_number, min(day) AS period_start, max(day) AS period_end, CAST(count(*) AS INTEGER) AS days,
@@ -780,6 +793,7 @@ ORACLE: dict[str, str] = {
     "incident_severity_by_type": INCIDENTS_BY_TYPE_AND_INJURY,
     "registrations_started_per_year": REGISTRATIONS_STARTED,
     "aircraft_registered_periods": REGISTERED_PERIODS,
+    "excess_incident_segments": SEGMENTS_WITH_EXCESS,
     "expected_incidents_by_age": EXPECTED_INCIDENTS_BY_AGE,
     "incidents_still_to_come": INCIDENTS_TO_COME,
 }
