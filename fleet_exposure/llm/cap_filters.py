@@ -14,17 +14,17 @@ going through the others.
 The number of directions grows with the collection, so that a filter holds
 about ``FILTER_ROWS`` vectors at every size; each vector has as many filters
 as it takes to miss few links. Of random pairs at exactly the smallest cosine
-0.9, 0.2% stayed unfound among 50,000 vectors and 1.3% among a million; of
-closer pairs fewer. Filters that a large cluster fills are compared in tiles.
+0.9, about 1% stay unfound or fewer, from a hundred thousand to ten billion
+vectors; of closer pairs fewer. Filters that a large cluster fills are compared in tiles.
 No link below the cosine is ever reported.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from functools import reduce
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -39,29 +39,48 @@ from fleet_exposure.session import ensure_checkpoint_dir
 FILTER_ROWS = 1024  # vectors in a filter, on average
 MISSED = 0.001  # share of the links at exactly the smallest cosine that may stay unfound
 SPARE = 2.5  # more filters than if all vectors had equally many
-CODES = 10  # independent codes, which even out the filters per vector
 TILE_ROWS = 2048
 
 
+def _cap_shares(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Angles from near 0 to a half turn, and the share of a sphere's surface within each of them."""
+    angles = np.geomspace(1e-9, math.pi, 40_001)
+    density = np.sin(angles) ** max(width - 2, 0) * angles  # on a logarithmic scale of angles
+    area = np.concatenate([[0], np.cumsum((density[1:] + density[:-1]) / 2)])
+    return angles, area / area[-1]
+
+
+def cap_of(share: float, width: int, cosine: float) -> tuple[float, float]:
+    """The least inner product with a direction that ``share`` of all unit vectors have, and how many of
+    the vectors at ``cosine`` from such a vector have it too."""
+    angles, shares = _cap_shares(width)
+    edge = float(np.interp(share, shares, angles))
+    limit = math.cos(edge)
+    inside = np.interp(share * (np.arange(400) + 0.5) / 400, shares, angles)
+    # The neighbour's other part points anywhere on the sphere around the first vector.
+    needed = (limit - cosine * np.cos(inside)) / (math.sqrt(max(1 - cosine**2, 1e-12)) * np.maximum(np.sin(inside), 1e-12))
+    around, within = _cap_shares(width - 1) if width > 2 else (np.array([0, math.pi]), np.array([0.5, 0.5]))
+    both = np.where(needed <= -1, 1.0, np.where(needed >= 1, 0.0, np.interp(np.arccos(np.clip(needed, -1, 1)), around, within)))
+    return limit, max(float(both.mean()), 1e-9)
+
+
 class CapFilters:
     """Random product codes for ``rows`` vectors of ``width`` components and links at ``cosine``."""
 
     def __init__(self, rows: int, width: int, cosine: float, seed: int = 7):
         share = min(0.25, FILTER_ROWS / max(rows, 1))  # of the vectors that belong to a filter
-        normal, spread = NormalDist(), math.sqrt(max(1 - cosine**2, 1e-9))
-        limit = normal.inv_cdf(1 - share)
-        inside = [normal.inv_cdf(1 - share * (k + 0.5) / 200) for k in range(200)]
-        both = sum(normal.cdf((cosine * x - limit) / spread) for x in inside) / 200
+        limit, both = cap_of(share, width, cosine)
         self.each = math.ceil(SPARE * math.log(MISSED) / math.log1p(-both))
-        count = self.each / share / CODES
+        codes = self.each  # independent codes with a filter for each vector, on average
+        count = 1 / share
         self._cuts = np.linspace(0, width, 1 + min(width, max(2, math.ceil(math.log(count, 512))))).astype(int)
         sections = len(self._cuts) - 1
         self._size = math.ceil(count ** (1 / sections))
-        self._limit = limit / math.sqrt(width) * math.sqrt(sections)
+        self._limit = limit * math.sqrt(sections)
         random = np.random.default_rng(seed)
-        self._turns = [np.linalg.qr(random.normal(size=(width, width)))[0] for _ in range(CODES)]
+        self._turns = [np.linalg.qr(random.normal(size=(width, width)))[0] for _ in range(codes)]
         widths = np.diff(self._cuts)
-        self._codes = [[directions(random.normal(size=(self._size, w))) for w in widths] for _ in range(CODES)]
+        self._codes = [[directions(random.normal(size=(self._size, w))) for w in widths] for _ in range(codes)]
 
     def of(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each vector of length 1, the numbers of all filters it belongs to, ascending."""
@@ -84,9 +103,16 @@ class CapFilters:
         return row, code
 
 
-def _filters_column(embedding: Column, filters: CapFilters) -> Column:
+@functools.lru_cache(maxsize=2)
+def _filters(rows: int, width: int, cosine: float) -> CapFilters:
+    """The filters as every worker makes them for itself; for wide vectors they are too large to send."""
+    return CapFilters(rows, width, cosine)
+
+
+def _filters_column(embedding: Column, rows: int, width: int, cosine: float) -> Column:
     @F.arrow_udf("array<long>")
     def of(vectors: pa.Array) -> pa.Array:
+        filters = _filters(rows, width, cosine)
         flat = vectors.flatten().to_numpy(zero_copy_only=False)
         found = filters.of(directions(flat.reshape(len(vectors), -1)))
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
@@ -132,8 +158,7 @@ def _compare(rows: DataFrame, cosine: float) -> DataFrame:
 def _linked(rows: DataFrame, width: int, cosine: float) -> DataFrame:
     """Rows (vec_id, n_links, component_id) for vectors of ``width`` components."""
     different = rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
-    filters = CapFilters(different.count(), width, cosine)
-    found = different.withColumn("found", _filters_column(F.col("embedding"), filters)).checkpoint()
+    found = different.withColumn("found", _filters_column(F.col("embedding"), different.count(), width, cosine)).checkpoint()
 
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:

@@ -161,3 +161,14 @@ def test_vectors_of_every_length_are_searched(spark):
     assert got == expected | {20: (0, 20, True), 21: (0, 21, True)}
     near = nearest.nearest_neighbours(vectors.where("vec_id in (0, 10, 20)"), vectors, k=2).collect()
     assert {(r["query_id"], r["rank"], r["vec_id"]) for r in near} == {(0, 1, 1), (0, 2, 2), (10, 1, 11), (10, 2, 12)}
+
+
+@pytest.mark.parametrize("width", [16, 64, 384])
+@pytest.mark.parametrize("rows", [10**5, 10**8, 10**10])
+def test_filters_find_links_at_every_size(width, rows):
+    filters, rng, pairs = cap_filters.CapFilters(rows, width, cosine=0.9), np.random.default_rng(8), 300
+    a = cap_filters.directions(rng.normal(size=(pairs, width)))
+    aside = rng.normal(size=(pairs, width))
+    b = 0.9 * a + 0.19**0.5 * cap_filters.directions(aside - (aside * a).sum(1)[:, None] * a)
+    found = [len(np.intersect1d(x, y)) > 0 for x, y in zip(filters.of(a), filters.of(b), strict=True)]
+    assert np.mean(found) >= 0.98
