@@ -80,13 +80,20 @@ class Chunk:
     text: str
 
 
-def _style(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """Name of a style (classes with their digits left out), the words in its names, and whether it is hidden."""
+def _style(tag: str, attributes: str, in_article: bool) -> tuple[str, set[str], bool]:
+    """Name of a style (classes with their digits left out), the words in its names, and whether it is hidden.
+
+    In an article, ids are often made from headings and classes say what a part
+    is about, so only whole classes and roles count there, and the id of a div.
+    """
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
     names = " ".join(found.get(a, "") for a in ("class", "id", "role")).lower()
     hidden = re.search(r"(?:^|\s)hidden(?:\s|/|$)", _ATTRIBUTE.sub(" ", attributes), re.I) is not None if attributes else False
     hidden |= "display:none" in found.get("style", "").replace(" ", "").lower()
     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", found.get("class", "").lower()).split()))])
+    if in_article or tag in ("article", "main"):
+        whole = [found.get(a, "") for a in ("class", "role", *(["id"] if tag == "div" else []))]
+        return label, set(" ".join(whole).lower().split()), hidden
     return label, set(re.findall(r"[a-z]+", _ABOUT_THE_PAGE.sub(" ", names))), hidden
 
 
@@ -106,7 +113,7 @@ def _kind(tag: str, words: set[str], around: int) -> int:
 
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    label, words, hidden = _style(tag, attributes)
+    label, words, hidden = _style(tag, attributes, parent.kind == ARTICLE)
     if tag in ("html", "body"):
         label, words = tag, set()
     kind = _kind(tag, words, parent.kind)
