@@ -50,7 +50,7 @@ class BytePairCoder:
         strings = {i: bytes(byte_of[c] for c in s) for s, i in vocab.items() if s not in self._special}
         strings |= {i: s.encode() for s, i in self._special.items()}
         self._strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
-        self._encoder = TextEncoder(lambda words: [self._word(w) for w in words], list(self._special))
+        self._encoder = TextEncoder(lambda words: [self._word(w) for w in words], list(self._special), "<u4")
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges to a list of symbol ids, lowest rank first, leftmost first."""

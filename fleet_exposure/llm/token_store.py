@@ -57,7 +57,7 @@ class LibraryEncoder:
         self._begins = np.zeros(1 + max(vocabulary.values()), bool)
         self._begins[[i for token, i in vocabulary.items() if token[0] == space]] = True
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._encoder = TextEncoder(self._encode_words, special)
+        self._encoder = TextEncoder(self._encode_words, special, self.width)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, those with a leading space together as one text.

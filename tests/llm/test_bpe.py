@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleet_exposure.llm import bpe, queries, token_counts
+from fleet_exposure.llm import bpe, queries, token_counts, token_store
 from fleet_exposure.llm.pieces import PieceMemo, slices, split_pieces
 
 # Made-up texts with unusual spacing, scripts and special strings.
@@ -46,6 +46,15 @@ def test_any_text_round_trips_with_the_library_s_ids(coder, library, text):
     assert coder.decode(ids) == text
 
 
+def test_letters_are_those_of_the_library(coder, library):
+    characters = [chr(c) for c in range(1, 0x32000) if not 0xD800 <= c < 0xE000]
+    texts = [f"x{c}'ll {c}a 1{c}2 {c}, {c}." for c in characters]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert list(coder.encode(texts)) == expected
+    encoder = token_store.LibraryEncoder(queries.vocabulary(queries.BYTE_VOCABULARY))
+    assert [np.frombuffer(i, encoder.width).astype("<u4").tobytes() for i in encoder.encode(texts)] == expected
+
+
 def test_merges_are_applied_by_rank_not_by_place():
     symbols = bpe.byte_symbols()
     vocab = {c: i for i, c in enumerate(symbols)} | {"bc": 256, "ab": 257, "abc": 258}
