@@ -38,7 +38,7 @@ from fleet_exposure.session import ensure_checkpoint_dir
 
 FILTER_ROWS = 1024  # vectors in a filter, on average
 MISSED = 0.001  # share of the links at exactly the smallest cosine that may stay unfound
-SPARE = 2.5  # more filters than if all vectors had equally many
+SPARE = 1.25  # more filters for each section of a code than if all vectors had equally many
 TILE_ROWS = 2048
 
 
@@ -70,11 +70,11 @@ class CapFilters:
     def __init__(self, rows: int, width: int, cosine: float, seed: int = 7):
         share = min(0.25, FILTER_ROWS / max(rows, 1))  # of the vectors that belong to a filter
         limit, both = cap_of(share, width, cosine)
-        self.each = math.ceil(SPARE * math.log(MISSED) / math.log1p(-both))
-        codes = self.each  # independent codes with a filter for each vector, on average
         count = 1 / share
-        self._cuts = np.linspace(0, width, 1 + min(width, max(2, math.ceil(math.log(count, 512))))).astype(int)
-        sections = len(self._cuts) - 1
+        sections = min(width, max(2, math.ceil(math.log(count, 512))))
+        self.each = math.ceil(SPARE * sections * math.log(MISSED) / math.log1p(-both))
+        codes = self.each  # independent codes with a filter for each vector, on average
+        self._cuts = np.linspace(0, width, 1 + sections).astype(int)
         self._size = math.ceil(count ** (1 / sections))
         self._limit = limit * math.sqrt(sections)
         random = np.random.default_rng(seed)
