@@ -84,7 +84,7 @@ def _style(tag: str, attributes: str, in_article: bool) -> tuple[str, set[str],
     """Name of a style (classes with their digits left out), the words in its names, and whether it is hidden.
 
     In an article, ids are often made from headings and classes say what a part
-    is about, so only whole classes and roles count there, and the id of a div.
+    is about, so only whole classes and roles count there, and the id of a part that is a discussion.
     """
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
     names = " ".join(found.get(a, "") for a in ("class", "id", "role")).lower()
@@ -92,8 +92,9 @@ def _style(tag: str, attributes: str, in_article: bool) -> tuple[str, set[str],
     hidden |= "display:none" in found.get("style", "").replace(" ", "").lower()
     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", found.get("class", "").lower()).split()))])
     if in_article or tag in ("article", "main"):
-        whole = [found.get(a, "") for a in ("class", "role", *(["id"] if tag == "div" else []))]
-        return label, set(" ".join(whole).lower().split()), hidden
+        whole = set(f"{found.get('class', '')} {found.get('role', '')}".lower().split())
+        ids = {found.get("id", "").lower()} & DISCUSSION_WORDS if tag in ("div", "section") else set()
+        return label, whole | ids, hidden
     return label, set(re.findall(r"[a-z]+", _ABOUT_THE_PAGE.sub(" ", names))), hidden
 
 

@@ -138,6 +138,7 @@ def test_unnamed_templates_are_told_by_repetition(spark):
         ('<div class="has-ads comments-open"><p>Text</div>', "Text"),
         ('<article><p>Text<div id="comments"><article><p>I agree</article></div></article>', "Text"),
         ('<article><section id="related-work"><h2 id="comments">Title</h2><p id="promotion">Text</section></article>', "Title\nText"),
+        ('<article><section id="navigation"><p>Text</section><section id="comments"><p>I agree</section></article>', "Text"),
         ('<article class="post comment-count-5"><p>Text<div class="ad">Buy</div></article>', "Text"),
         ("<article><p>Text</article><aside><article><p>Another</article></aside>", "Text"),
     ],
