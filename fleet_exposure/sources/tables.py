@@ -20,14 +20,17 @@ def read_table(
 
     ``columns`` gives, for columns that the file names differently, the name
     in the file. CSV columns are found by their names in the header, in any
-    order. Without it, Parquet and ORC scans use the declared schema; a column
+    order; all files of a folder must have the same one, and ``multiLine=False``
+    lets several tasks share a file without line breaks in its fields. Without it, Parquet and ORC scans use the declared schema; a column
     that is not in the file raises an error in the other cases.
     """
     columns = dict(columns or {})
     if fmt != "csv" and not columns:
         return spark.read.schema(schema).options(**options).format(fmt).load(path)
-    # A quoted field may hold line breaks, and quotes written twice.
-    reader = spark.read.options(header=True, multiLine=True, escape='"') if fmt == "csv" else spark.read
+    # A quoted field may hold line breaks, and quotes written twice. Without enforceSchema, a file whose header differs
+    # from that of the others raises an error, where its columns would else be taken for theirs.
+    csv = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    reader = spark.read.options(**csv) if fmt == "csv" else spark.read
     found = reader.options(**options).format(fmt).load(path)
     names = {f.name: columns.get(f.name, f.name) for f in schema.fields}
     missing = sorted(set(names.values()) - set(found.columns))

@@ -38,3 +38,20 @@ def test_columns_are_found_by_name(spark, tmp_path):
         assert got.schema == schema and [tuple(r) for r in got.collect()] == [("LYC", 4)]
         with pytest.raises(ValueError, match="no column code"):
             read_table(spark, path, schema, fmt, columns={"seats": "places"})
+
+
+LOOKUP = StructType([StructField("code", StringType()), StructField("mfr", StringType())])
+
+
+def test_quotes_backslashes_and_line_breaks_of_delimited_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('mfr,other,code\n"SAID ""HI"" \\, TWICE\nOVER",x,1\n"C:\\",y,2\n')
+    got = read_table(spark, str(tmp_path), LOOKUP, "csv").collect()
+    assert {tuple(r) for r in got} == {("1", 'SAID "HI" \\, TWICE\nOVER'), ("2", "C:\\")}
+
+
+@pytest.mark.parametrize("whole_files", [True, False])
+def test_files_with_different_headers_are_refused(spark, tmp_path, whole_files):
+    (tmp_path / "a.csv").write_text("code,mfr\n1,MAKER\n")
+    (tmp_path / "b.csv").write_text("mfr,code\nMAKER,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_table(spark, str(tmp_path), LOOKUP, "csv", multiLine=whole_files).collect()
