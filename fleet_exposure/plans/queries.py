@@ -22,14 +22,14 @@ from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
 from fleet_exposure.functions import codes
 from fleet_exposure.functions.features import age_band, fleet_band, has_incident
 from fleet_exposure.functions.text import canonical_number, parse_yyyymmdd
-from fleet_exposure.models import evaluation, features, forest, glm
+from fleet_exposure.models import evaluation, features, forest, glm, interactions, odds
 from fleet_exposure.operators import aircraft as acft
 from fleet_exposure.operators import (
-    changes, history, levels, lifetimes, matching, measures, owners, periods, quality, reporting, scope, segments, severity,
-    uncertainty,
+    changes, experience, history, levels, lifetimes, matching, measures, owners, periods, quality, reporting, scope, segments,
+    severity, uncertainty,
 )
 from fleet_exposure.plans import jobs, key_register, level_summaries, registry_history
-from fleet_exposure.plans.panel import PanelPlan
+from fleet_exposure.plans.panel import PanelPlan, with_year_windows
 from fleet_exposure.session import ensure_checkpoint_dir, work_dir
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import lookups, registry, schemas, store
@@ -346,6 +346,24 @@ def build_severity_dataset(spark: SparkSession, data_dir: str, out_dir: str | No
     return store.read_table(spark, path)
 
 
+def fatal_incident_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the odds that an incident is fatal depend on aircraft type, engine
+    power, kit building and age: an odds ratio per level."""
+    plan = _plan(spark, data_dir).materialise()
+    rows = severity.severity_rows(plan.matches, plan.panel, plan.raw.occurrences, plan.raw.occurrence_aircraft)
+    rows = rows.withColumn("age_band", age_band("veh_age"))
+    return odds.level_odds(rows, "fatal", features.MODEL_FACTORS, ("incidents", "fatal_incidents"))
+
+
+def build_experience_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a table of every aircraft-year with the exposure and incidents
+    that the aircraft and its owner had in earlier years."""
+    plan = _plan(spark, data_dir).materialise()
+    path = out_dir or work_dir(spark, "experience")
+    store.write_table(experience.with_experience(with_year_windows(plan.scoped_spans), plan.matches), path)
+    return store.read_table(spark, path)
+
+
 def propose_incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For incidents whose number leads nowhere, the aircraft with the reported
     serial and maker, for review."""
@@ -645,6 +663,12 @@ def excess_incident_segments(spark: SparkSession, data_dir: str, least_share: fl
     return segments.excess_segments(cells, features.FRAME_FACTORS, least_share, least_excess)
 
 
+def factor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of factors with how much they explain apart and jointly, to choose interaction terms."""
+    cells = features.collapse(_frame(_shared_panel(spark, data_dir)), features.FRAME_FACTORS)
+    return interactions.factor_interactions(cells, features.FRAME_FACTORS)
+
+
 def glm_input_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel collapsed to one row per combination of model factors."""
     return features.collapse(_frame(_shared_panel(spark, data_dir)), features.MODEL_FACTORS)

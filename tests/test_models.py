@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleet_exposure.models import evaluation, features, glm
+from fleet_exposure.models import evaluation, features, glm, interactions, odds
 from fleet_exposure.operators import ordering
 from fleet_exposure.plans import queries as q
 
@@ -129,3 +130,60 @@ def test_folds_are_balanced_and_stable(spark, data_root):
 def test_cross_validation_is_finite_with_levels_missing_incidents(spark, small_dir):
     rows = q.cross_validated_deviance(spark, small_dir).collect()
     assert len(rows) == 6 and all(math.isfinite(r.deviance) and r.expected > 0 for r in rows)
+
+
+def test_interactions_compare_the_three_models_of_each_pair(spark):
+    rnd = random.Random(5)
+    # Level z has no incidents; some combinations have none either, or don't occur.
+    rows = [(a, b, rnd.uniform(5, 50), 0 if a == "z" else rnd.randint(0, 9)) for a in "pqz" for b in ("u", "v", None) if (a, b) != ("p", "v")]
+    cells = _collapsed(spark, rows)
+    (got,) = interactions.factor_interactions(cells, ["b", "a"]).collect()
+    assert (got.factor_a, got.factor_b, got.combinations) == ("a", "b", len(rows))
+    rate = sum(r[3] for r in rows) / sum(r[2] for r in rows)
+    fit = glm.fit_poisson(cells.fillna("none", ["b"]), ["a", "b"])
+
+    def deviance(expected):
+        scored = cells.fillna("none", ["b"]).withColumn("mu", expected * F.col("exposure"))
+        return scored.agg(F.sum(evaluation.poisson_deviance_term(F.col("incidents").cast("double"), "mu"))).first()[0]
+
+    alone = deviance(F.lit(rate))
+    assert got.gain_separate == pytest.approx(alone - deviance(fit.rate()), rel=1e-5)
+    assert got.gain_joint == pytest.approx(alone, rel=1e-9)  # a free rate per row leaves no deviance here
+    assert got.interaction == pytest.approx(got.gain_joint - got.gain_separate) and got.interaction > 0
+
+
+def test_interactions_without_incidents_or_rows(spark):
+    (got,) = interactions.factor_interactions(_collapsed(spark, [("x", "k", 2.0, 0), ("y", "k", 1.0, 0)]), ["a", "b"]).collect()
+    assert (got.gain_separate, got.gain_joint, got.interaction) == (0.0, 0.0, 0.0)
+    assert interactions.factor_interactions(_collapsed(spark, []), ["a", "b"]).isEmpty()
+
+
+def _least_penalised(rows):
+    """Intercept and effects by Newton's method on the rows themselves."""
+    levels = sorted({(f, r[f]) for r in rows for f in (0, 1)}, key=str)
+    x = np.array([[1.0] + [float(r[f] == level) for f, level in levels] for r in rows])
+    y, beta = np.array([r[2] for r in rows], dtype=float), np.zeros(len(levels) + 1)
+    penalty = np.diag([0.0] + [1.0] * len(levels))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ beta)
+    return {("intercept", None): beta[0]} | {("ab"[f], level): b for (f, level), b in zip(levels, beta[1:])}
+
+
+def test_level_odds_are_at_the_penalised_minimum(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.choice("pqr"), rnd.choice(["u", None]), int(rnd.random() < 0.3)) for _ in range(80)] + [("s", "u", 1), ("s", "u", 1)]
+    frame = spark.createDataFrame([*rows, ("p", "u", None)], "a string, b string, hit int")
+    got = {(r.term, r.level): r for r in odds.level_odds(frame, "hit", ["a", "b"]).collect()}
+    expected = _least_penalised(rows)
+    assert got.keys() == expected.keys()
+    for key, effect in expected.items():
+        assert got[key].odds_ratio == pytest.approx(math.exp(effect), rel=1e-4)
+    assert (got["a", "s"].line_count, got["a", "s"].hits) == (2, 2)
+    assert (got["intercept", None].line_count, got["intercept", None].hits) == (82, sum(r[2] for r in rows))
+
+
+@pytest.mark.parametrize("outcomes", [[], [1, 1], [0, None]])
+def test_no_odds_from_equal_outcomes(spark, outcomes):
+    frame = spark.createDataFrame([("p", h) for h in outcomes], "a string, hit int")
+    assert odds.level_odds(frame, "hit", ["a"]).isEmpty()
