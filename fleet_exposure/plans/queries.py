@@ -258,7 +258,7 @@ def unmatched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every in-study incident row by outcome; fails when they do not add up."""
     plan = _plan(spark, data_dir).materialise()
-    return jobs.checked_reconciliation(plan)
+    return jobs.checked_reconciliation(plan.panel, plan.unmatched, plan.in_study)
 
 
 def incident_match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +283,7 @@ def build_exposure_panel(spark: SparkSession, data_dir: str, out_dir: str | None
     """Build, check and publish the panel; return it as published. ``study_end``
     moves the last day of the study, for instance to the end of a further year."""
     raw = read_tables(spark, data_dir)
-    paths = jobs.publish_panel(spark, raw, out_dir or work_dir(spark, "panel"), _window(study_end))
-    return store.read_panel(spark, paths.panel)
+    return store.read_panel(spark, jobs.publish_panel(spark, raw, out_dir or work_dir(spark, "panel"), _window(study_end)))
 
 
 def load_panel_years(spark: SparkSession, data_dir: str, first_year: int = 2008, last_year: int = 2019,
@@ -292,8 +291,7 @@ def load_panel_years(spark: SparkSession, data_dir: str, first_year: int = 2008,
     """Read the published panel for a range of years (publishing it first
     when no published panel is given)."""
     if panel_dir is None:
-        paths = jobs.publish_panel(spark, read_tables(spark, data_dir), work_dir(spark, "panel"))
-        panel_dir = paths.panel
+        panel_dir = jobs.publish_panel(spark, read_tables(spark, data_dir), work_dir(spark, "panel"))
     return store.read_panel(spark, panel_dir, first_year, last_year)
 
 
@@ -311,6 +309,12 @@ def _tables_of(spark: SparkSession, data_dir: str, raw: RawTables, day: dt.date)
     )
 
 
+def _publish_as_of(spark: SparkSession, data_dir: str, raw: RawTables, day: dt.date, out_dir: str) -> str:
+    """Publish the panel of ``day``, which ends with the calendar year before."""
+    window = StudyWindow(DEFAULT_STUDY.start, dt.date(day.year - 1, 12, 31))
+    return jobs.publish_panel(spark, _tables_of(spark, data_dir, raw, day), out_dir, window)
+
+
 def panel_year_changes(spark: SparkSession, data_dir: str, published: dt.date = dt.date(2019, 3, 1),
                        out_dir: str | None = None) -> DataFrame:
     """Audit a republished panel: rows added, removed and changed per year.
@@ -319,11 +323,24 @@ def panel_year_changes(spark: SparkSession, data_dir: str, published: dt.date =
     active extract, the registrations not yet cancelled and the incident
     versions received by then, and ends with the calendar year before."""
     raw, out_dir = read_tables(spark, data_dir), out_dir or work_dir(spark, "panel-changes")
-    earlier = _tables_of(spark, data_dir, raw, published)
-    window = StudyWindow(DEFAULT_STUDY.start, dt.date(published.year - 1, 12, 31))
-    old = jobs.publish_panel(spark, earlier, os.path.join(out_dir, "earlier"), window)
+    old = _publish_as_of(spark, data_dir, raw, published, os.path.join(out_dir, "earlier"))
     new = jobs.publish_panel(spark, raw, os.path.join(out_dir, "current"))
-    return changes.panel_year_changes(store.read_panel(spark, old.panel), store.read_panel(spark, new.panel))
+    return changes.panel_year_changes(store.read_panel(spark, old), store.read_panel(spark, new))
+
+
+def update_published_panel(spark: SparkSession, data_dir: str, study_end: dt.date = dt.date(2020, 2, 29),
+                           out_dir: str | None = None) -> DataFrame:
+    """Bring the published panel up to date with new extracts and a later study
+    end; return it with the id that each row had before.
+
+    Without a panel in ``out_dir``, the one of the prior extract is published first."""
+    raw, out_dir = read_tables(spark, data_dir), out_dir or work_dir(spark, "panel")
+    panel = os.path.join(out_dir, "panel")
+    if store.published_panel(spark, panel) is None:
+        _publish_as_of(spark, data_dir, raw, PRIOR_EXTRACT, out_dir)
+    before = store.read_panel(spark, panel)
+    jobs.publish_panel(spark, raw, out_dir, _window(study_end))
+    return changes.with_previous_ids(store.read_panel(spark, panel), before)
 
 
 def publish_next_study_year(spark: SparkSession, data_dir: str, study_end: dt.date = dt.date(2020, 2, 29),
@@ -331,7 +348,7 @@ def publish_next_study_year(spark: SparkSession, data_dir: str, study_end: dt.da
     """Publish the panel, then extend it to ``study_end`` without rebuilding
     its complete years; return the rows after the first study end."""
     raw = read_tables(spark, data_dir)
-    panel = jobs.publish_panel(spark, raw, out_dir or work_dir(spark, "panel")).panel
+    panel = jobs.publish_panel(spark, raw, out_dir or work_dir(spark, "panel"))
     jobs.extend_panel(spark, raw, panel, study_end)
     return store.read_panel(spark, panel, DEFAULT_STUDY.end.year).where(F.col("start_date") > F.lit(DEFAULT_STUDY.end))
 

@@ -1,5 +1,8 @@
 """Publishing and loading tables: the panel by calendar year, and typed tables.
 
+The tables that account for a panel, such as its unmatched incidents, are
+released together with it, so readers never combine those of two releases.
+
 Every write goes to new folders that a release then puts in place of the old
 ones (see ``releases``): readers have the earlier table until the new one is
 complete, and a stopped job is resumed by running it again.
@@ -7,7 +10,9 @@ complete, and a stopped job is resumed by running it again.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +26,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
 from fleet_exposure.sources import releases
 from fleet_exposure.sources.schemas import PANEL_COLUMNS, PANEL_NAMES
 
@@ -53,18 +59,55 @@ def read_years(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
     return spark.read.schema(PANEL_SCHEMA).parquet(*folders.values()).select(*PANEL_NAMES)
 
 
-def release_panel(spark: SparkSession, path: str, folders: dict[int, str], note: str | None = None) -> None:
-    """Make the folders (one per year) the published panel."""
-    releases.publish(spark, path, [(str(y), f) for y, f in folders.items()], note)
+@dataclass(frozen=True)
+class PublishedPanel:
+    """What one release of a panel consists of.
+
+    ``years`` and ``tables`` hold the folder of each year and of each table
+    released with the panel. ``incident_release`` is the release of the
+    incident store that the counts agree with, 0 if they come from elsewhere.
+    """
+
+    years: dict[int, str] = field(default_factory=dict)
+    tables: dict[str, str] = field(default_factory=dict)
+    study: StudyWindow = DEFAULT_STUDY
+    incident_release: int = 0
+
+
+def release_panel(spark: SparkSession, path: str, panel: PublishedPanel) -> None:
+    """Make ``panel`` the published one at ``path``, in one step."""
+    parts = [(str(year), folder) for year, folder in panel.years.items()] + list(panel.tables.items())
+    releases.publish(spark, path, parts, f"{panel.study.start} {panel.study.end} {panel.incident_release}")
+
+
+def published_panel(spark: SparkSession, path: str) -> PublishedPanel | None:
+    """The newest release of the panel at ``path``, if there is any."""
+    release = releases.latest(spark, path)
+    if release.number == 0:
+        return None
+    start, end, incident_release = release.note.split()
+    return PublishedPanel(
+        {int(part): folder for part, folder in release.parts if part.isdigit()},
+        {part: folder for part, folder in release.parts if not part.isdigit()},
+        StudyWindow(dt.date.fromisoformat(start), dt.date.fromisoformat(end)),
+        int(incident_release),
+    )
 
 
 def published_years(spark: SparkSession, path: str) -> dict[int, str]:
-    return {int(part): folder for part, folder in releases.latest(spark, path).parts}
+    """The folder of each published year."""
+    panel = published_panel(spark, path)
+    return panel.years if panel else {}
+
+
+def read_panel_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table released with the panel at ``path``, such as its unmatched incidents."""
+    return spark.read.parquet(published_panel(spark, path).tables[name])
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
     """Write the panel and publish it at once, without checks."""
-    release_panel(panel.sparkSession, path, stage_panel(panel, path))
+    release_panel(panel.sparkSession, path, PublishedPanel(stage_panel(panel, path)))
 
 
 def read_panel(spark: SparkSession, path: str, first_year: int | None = None,

@@ -110,7 +110,9 @@ class IncidentStore:
 
         Versions no newer than the stored one and known aircraft rows are
         passed over, and a batch with nothing new makes no release. With a
-        ``context`` the affected events are matched to the registry again.
+        ``context`` the affected events are matched to the registry again. So
+        are stored events that its study holds and the one before did not, or
+        the other way round; releases note the study they were matched for.
         """
         before = self.release()
         new_events = self.unseen(inc.latest_raw_versions(events.select(*EVENT_COLUMNS), EVENT_COLUMNS))
@@ -122,6 +124,11 @@ class IncidentStore:
         ]
         added = {name: self.spark.read.schema(_SCHEMAS[name]).parquet(folder) for name, folder in staged}
         ids = added["events"].select("ev_id").union(added["aircraft"].select("ev_id")).distinct()
+        study = before.note
+        if context is not None:
+            study = f"{context.window.start} {context.window.end}"
+            if study != before.note:
+                ids = ids.union(self._moved_events(before.note, study)).distinct()
         if ids.isEmpty():
             return before.number
         if context is not None:
@@ -131,7 +138,15 @@ class IncidentStore:
             marks = ids.select("ev_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in MATCH_SCHEMA.fields[1:-1]])
             rows = outcomes.unionByName(marks).withColumn("version", F.lit(before.number + 1).cast("long"))
             staged.append(("matches", releases.stage(rows, self.root)))
-        return releases.publish(self.spark, self.root, self._merged([*before.parts, *staged]))
+        return releases.publish(self.spark, self.root, self._merged([*before.parts, *staged]), study)
+
+    def _moved_events(self, before: str | None, now: str) -> DataFrame:
+        """Ids of the stored events that only one of two studies (first and last day) holds."""
+
+        def held(study: str | None):
+            return F.col("ev_date").between(*[F.lit(day).cast("date") for day in study.split()]) if study else F.lit(False)
+
+        return self.read("events").where(held(before) != held(now)).select("ev_id")
 
     def _merged(self, parts: list[tuple[str, str]]) -> list[tuple[str, str]]:
         """The parts, with the folders of a table written as one once there are many."""

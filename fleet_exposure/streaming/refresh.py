@@ -3,11 +3,13 @@
 Only ``nu_cl`` can change when incidents arrive (registrations are fixed),
 so the refresh finds the aircraft-years touched by the affected events --
 their matches before and after the new versions -- recomputes those counts,
-and rewrites only the year partitions that hold a changed row.
+and rewrites only the year partitions that hold a changed row. The unmatched
+incidents and the reconciliation are replaced together with them.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -22,16 +24,19 @@ from fleet_exposure.sources import store as panel_store
 from fleet_exposure.sources.tables import RawTables
 from fleet_exposure.streaming.incidents import IncidentStore, MatchContext
 
+CHANGES = "n_number string, serial_number string, year int, old_nu_cl bigint, new_nu_cl bigint"
+
+
 def publish_before(spark: SparkSession, raw: RawTables, out_dir: str, cutoff: dt.datetime) -> tuple[str, IncidentStore]:
     """Publish the panel from the event versions received before ``cutoff`` and
     seed the incident store with them, unless ``out_dir`` has a panel already."""
     store = IncidentStore(spark, os.path.join(out_dir, "incident_store"))
     panel_dir = os.path.join(out_dir, "panel")
-    if releases.latest(spark, panel_dir).number == 0:
+    if panel_store.published_panel(spark, panel_dir) is None:
         events = raw.occurrences.where(F.col("received_at") < F.lit(cutoff))
         plan = PanelPlan(raw, incidents=inc.incidents_typed(events, raw.occurrence_aircraft))
         applied = store.apply(events, raw.occurrence_aircraft, MatchContext.from_plan(plan))
-        jobs.publish_panel(spark, raw, out_dir, plan=plan, note=str(applied))
+        jobs.publish_panel(spark, raw, out_dir, plan=plan, incident_release=applied)
     return panel_dir, store
 
 
@@ -43,14 +48,17 @@ def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: Incident
     Each release of the panel notes the release of the store it agrees with.
     What the store has gained since is applied, so a refresh stopped at any
     point is completed by running it again, and one run twice changes nothing.
+    The study is that of the published panel, also where it has been extended.
     """
-    applied = store.apply(events, aircraft, MatchContext.from_plan(PanelPlan(raw)))
-    published = releases.latest(spark, panel_dir)
-    touched = store.touched_since(int(published.note or 0)).checkpoint()
+    published = panel_store.published_panel(spark, panel_dir)
+    applied = store.apply(events, aircraft, MatchContext.from_plan(PanelPlan(raw, published.study)))
+    changed = spark.createDataFrame([], CHANGES)
+    if applied == published.incident_release:
+        return changed
+    touched = store.touched_since(published.incident_release).checkpoint()
     years = sorted(r.year for r in touched.select("year").distinct().collect())
-    folders = {y: f for y, f in panel_store.published_years(spark, panel_dir).items() if y in years}
+    folders = {y: f for y, f in published.years.items() if y in years}
     panel = panel_store.read_years(spark, folders) if folders else None
-    changed = spark.createDataFrame([], "n_number string, serial_number string, year int, old_nu_cl bigint, new_nu_cl bigint")
     if panel is not None:
         rows = panel.withColumn("year", F.year("start_date"))
         keyed = rows.join(
@@ -77,17 +85,21 @@ def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: Incident
             F.coalesce(F.col("_new"), F.lit(0)).cast("bigint").alias("new_nu_cl"),
         )
         changed = changed.where(F.col("old_nu_cl") != F.col("new_nu_cl")).checkpoint()
-    _rewrite_years(spark, panel_dir, changed, note=str(applied))
+    folders = published.years | _rewritten_years(spark, panel_dir, published.years, changed)
+    tables = {jobs.UNMATCHED: releases.stage(store.unmatched(), panel_dir)}
+    unmatched = spark.read.parquet(tables[jobs.UNMATCHED])
+    recon = jobs.checked_reconciliation(panel_store.read_years(spark, folders), unmatched, store.matches())
+    tables[jobs.RECONCILIATION] = releases.stage(recon, panel_dir)
+    refreshed = dataclasses.replace(published, years=folders, tables=published.tables | tables, incident_release=applied)
+    panel_store.release_panel(spark, panel_dir, refreshed)
     return changed
 
 
-def _rewrite_years(spark: SparkSession, panel_dir: str, changed: DataFrame, note: str) -> None:
-    """Publish the panel with new folders for the years that hold a changed row."""
-    published = panel_store.published_years(spark, panel_dir)
+def _rewritten_years(spark: SparkSession, panel_dir: str, published: dict[int, str], changed: DataFrame) -> dict[int, str]:
+    """New folders, with the new counts, for the years that hold a changed row."""
     years = {r.year for r in changed.select("year").distinct().collect()}
     if not years:
-        panel_store.release_panel(spark, panel_dir, published, note)
-        return
+        return {}
     rows = panel_store.read_years(spark, {y: f for y, f in published.items() if y in years})
     upd = changed.select(
         F.col("n_number").alias("_un"), F.col("serial_number").alias("_us"), F.col("year").alias("_uy"), "new_nu_cl"
@@ -99,4 +111,4 @@ def _rewrite_years(spark: SparkSession, panel_dir: str, changed: DataFrame, note
         "left",
     )
     updated = joined.withColumn("nu_cl", F.coalesce(F.col("new_nu_cl"), F.col("nu_cl"))).select(*panel_store.PANEL_NAMES)
-    panel_store.release_panel(spark, panel_dir, published | panel_store.stage_panel(updated, panel_dir), note)
+    return panel_store.stage_panel(updated, panel_dir)

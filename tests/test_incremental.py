@@ -9,7 +9,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
+from fleet_exposure.plans import jobs
 from fleet_exposure.plans import queries as q
+from fleet_exposure.plans.panel import PanelPlan
 from fleet_exposure.plans.reference_sql import INCIDENT_COUNTS, PANEL, TYPED_INCIDENTS
 from fleet_exposure.sources import releases
 from fleet_exposure.sources import store as panel_store
@@ -109,6 +112,32 @@ def test_a_moved_incident_is_counted_once_however_often_the_refresh_runs(spark,
     assert changes == [[(2012, 1, 0), (2013, 0, 1)], []]
 
 
+def test_an_extended_panel_is_refreshed_up_to_its_new_end(spark, tmp_path):
+    """All registrations and incidents are made up for the test."""
+    cutoff, late = dt.datetime(2020, 3, 1, tzinfo=UTC), dt.datetime(2020, 6, 1, tzinfo=UTC)
+    early = [_event("E1", dt.date(2012, 2, 2)), _event("E2", dt.date(2020, 1, 15)), _event("E3", dt.date(2020, 2, 1)),
+             _event("E4", dt.date(2019, 5, 5)), _event("E5", dt.date(2011, 1, 1))]
+    revised = [_event("E4", dt.date(2020, 2, 10), late), _event("E6", dt.date(2020, 2, 11), late), _event("E7", dt.date(2020, 3, 9), late)]
+    aircraft = [_involved(f"E{k}", 1, "N99" if k in (3, 5) else "N10") for k in range(1, 8)]
+    registry = [_reg("10", "A", "20080101", None, uid=1), _reg("20", "B", "20090101", None, uid=2)]
+    raw = _raw(spark, active=registry, occurrences=early + revised, aircraft=aircraft)
+    panel, store = refresh.publish_before(spark, raw, str(tmp_path), cutoff)
+    end = dt.date(2020, 2, 29)
+    jobs.extend_panel(spark, _raw(spark, active=registry, occurrences=early, aircraft=aircraft), panel, end)
+    refresh.refresh(spark, raw, panel, store, raw.occurrences, raw.occurrence_aircraft)
+    whole = PanelPlan(raw, StudyWindow(DEFAULT_STUDY.start, end))
+    rows = panel_store.read_panel(spark, panel).collect()
+    assert not diff(rows, whole.panel.collect())
+    assert [(r.start_date.year, r.nu_cl) for r in sorted(rows, key=lambda r: r.start_date) if r.nu_cl] == [(2012, 1), (2020, 3)]
+    unmatched = panel_store.read_panel_table(spark, panel, jobs.UNMATCHED).collect()
+    assert sorted(r.ev_id for r in unmatched) == ["E3", "E5"] and not diff(unmatched, whole.unmatched.collect())
+    outcomes = panel_store.read_panel_table(spark, panel, jobs.RECONCILIATION).collect()
+    assert not diff(outcomes, jobs.reconciliation(whole.panel, whole.unmatched).collect())
+    before = releases.latest(spark, panel)
+    assert refresh.refresh(spark, raw, panel, store, raw.occurrences, raw.occurrence_aircraft).isEmpty()
+    assert releases.latest(spark, panel) == before
+
+
 def test_refresh_ends_in_the_full_panel(spark, small_dir, tmp_path):
     out = str(tmp_path / "r")
     cutoff = dt.datetime(2015, 1, 1)

@@ -59,11 +59,31 @@ def test_an_invalid_panel_leaves_the_earlier_one_published(spark, small_dir, tmp
 
 def test_a_later_study_end_adds_years_and_keeps_complete_ones(spark, small_dir, tmp_path):
     raw, out = read_tables(spark, small_dir), str(tmp_path / "published")
-    path = jobs.publish_panel(spark, raw, out).panel
+    path = jobs.publish_panel(spark, raw, out)
     before = store.published_years(spark, path)
     for end in (dt.date(2020, 1, 31), dt.date(2020, 2, 29), dt.date(2020, 2, 29)):
         jobs.extend_panel(spark, raw, path, end)
     after = store.published_years(spark, path)
     assert {y: after[y] for y in before} == before and set(after) - set(before) == {2020}
-    whole = PanelPlan(raw, StudyWindow(DEFAULT_STUDY.start, dt.date(2020, 2, 29))).panel
-    assert not diff(store.read_panel(spark, path).collect(), whole.collect())
+    whole = PanelPlan(raw, StudyWindow(DEFAULT_STUDY.start, dt.date(2020, 2, 29)))
+    assert not diff(store.read_panel(spark, path).collect(), whole.panel.collect())
+    unmatched = store.read_panel_table(spark, path, jobs.UNMATCHED)
+    assert not diff(unmatched.collect(), whole.unmatched.collect())
+    outcomes = store.read_panel_table(spark, path, jobs.RECONCILIATION)
+    assert not diff(outcomes.collect(), jobs.reconciliation(whole.panel, whole.unmatched).collect())
+
+
+def test_a_panel_brought_up_to_date_keeps_ids_and_follows_the_new_extracts(spark, small_dir, tmp_path):
+    out, end = str(tmp_path), dt.date(2020, 2, 29)
+    whole = PanelPlan(read_tables(spark, small_dir), StudyWindow(DEFAULT_STUDY.start, end)).materialise()
+    expected = whole.panel.collect()
+    for update in range(2):  # the second update changes nothing
+        rows = q.update_published_panel(spark, small_dir, end, out).collect()
+        assert not diff([r[:-1] for r in rows], expected)
+        known = [r for r in rows if r.previous_line_id is not None]
+        assert known and all(r.previous_line_id == r.unique_id_line for r in known)
+        if update == 0:
+            assert not any(r.start_date.year > 2018 for r in known) and len(known) < len(rows)
+        outcomes = store.read_panel_table(spark, f"{out}/panel", jobs.RECONCILIATION).collect()
+        assert dict(map(tuple, outcomes))["counted"] == sum(r.nu_cl for r in rows)
+        assert not diff(store.read_panel_table(spark, f"{out}/panel", jobs.UNMATCHED).collect(), whole.unmatched.collect())
