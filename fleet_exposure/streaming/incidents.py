@@ -35,13 +35,15 @@ from pyspark.sql.types import (
 )
 
 from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
-from fleet_exposure.operators import matching
+from fleet_exposure.operators import matching, scope
 from fleet_exposure.session import ensure_checkpoint_dir
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import releases
 
 EVENT_COLUMNS = ["ev_id", "ev_date", "ev_type", "ev_highest_injury", "received_at"]
 AIRCRAFT_COLUMNS = ["ev_id", "aircraft_key", "regis_no", "acft_serial_no"]
+# Columns of the registry's aircraft that matching needs.
+AIRCRAFT_INPUTS = ["unique_id_ac", "n_number", "serial_number", "source", "mfr_mdl_code", "cert_issue_date", "expiration_date"]
 
 MATCHED = (matching.OUTCOME_COUNTED, matching.REASON_EXCLUDED_AIRCRAFT)
 
@@ -57,12 +59,16 @@ class MatchContext:
 
     @classmethod
     def from_plan(cls, plan) -> "MatchContext":
-        """Checkpoint the spans, known numbers and in-scope aircraft of a panel plan."""
+        """Checkpoint the spans, known numbers and in-scope aircraft of a panel plan.
+
+        The registry is reduced to one row per aircraft once, for all three."""
         ensure_checkpoint_dir(plan.raw.reg_active.sparkSession)
+        aircraft = plan.aircraft.select(*AIRCRAFT_INPUTS).checkpoint()
+        scoped = scope.with_aircraft_scope(scope.with_span(aircraft, plan.window), plan.aircraft_ref, plan.aircraft_ref_rows)
         return cls(
-            spans=plan.spans.checkpoint(),
-            numbers=plan.aircraft.select("n_number").distinct().checkpoint(),
-            in_scope=plan.in_scope.select("n_number", "serial_number").checkpoint(),
+            spans=scope.registration_spans(aircraft, plan.window).checkpoint(),
+            numbers=aircraft.select("n_number").distinct().checkpoint(),
+            in_scope=scoped.select("n_number", "serial_number").checkpoint(),
             window=plan.window,
         )
 
