@@ -19,3 +19,11 @@ def test_wide_rows_are_shuffled_once(spark, capsys):
         spark.conf.set(limit, before)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sum("city#" in columns for columns in shuffled) == 1
+
+
+def test_rows_know_their_earlier_ids(spark):
+    raw = _raw(spark, active=[_reg("10", "A", "20180101", None, uid=1), _reg("20", None, "20180601", None, uid=2)])
+    earlier = PanelPlan(raw).panel.where("year(start_date) = 2018")
+    rows = PanelPlan(raw, earlier=earlier).panel.selectExpr("year(start_date) AS year", "unique_id_line", "previous_line_id").collect()
+    assert sorted(r.year for r in rows) == [2018, 2018, 2019, 2019]
+    assert all(r.previous_line_id == (r.unique_id_line if r.year == 2018 else None) for r in rows)
