@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 
 from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
 from fleet_exposure.operators import matching, scope
-from fleet_exposure.session import ensure_checkpoint_dir
+from fleet_exposure.session import ensure_checkpoint_dir, stored
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import releases
 
@@ -50,27 +50,25 @@ MATCHED = (matching.OUTCOME_COUNTED, matching.REASON_EXCLUDED_AIRCRAFT)
 
 @dataclass
 class MatchContext:
-    """The static registry side of matching, materialised once per job."""
+    """The static registry side of matching: one row per aircraft, stored once per job, and the aircraft lookup."""
 
-    spans: DataFrame
-    numbers: DataFrame
-    in_scope: DataFrame
+    aircraft: DataFrame
+    aircraft_ref: DataFrame
+    aircraft_ref_rows: int | None = None
     window: StudyWindow = DEFAULT_STUDY
 
     @classmethod
     def from_plan(cls, plan) -> "MatchContext":
-        """Checkpoint the spans, known numbers and in-scope aircraft of a panel plan.
-
-        The registry is reduced to one row per aircraft once, for all three."""
-        ensure_checkpoint_dir(plan.raw.reg_active.sparkSession)
-        aircraft = plan.aircraft.select(*AIRCRAFT_INPUTS).checkpoint()
-        scoped = scope.with_aircraft_scope(scope.with_span(aircraft, plan.window), plan.aircraft_ref, plan.aircraft_ref_rows)
-        return cls(
-            spans=scope.registration_spans(aircraft, plan.window).checkpoint(),
-            numbers=aircraft.select("n_number").distinct().checkpoint(),
-            in_scope=scoped.select("n_number", "serial_number").checkpoint(),
-            window=plan.window,
-        )
+        """Reduce the registry of a panel plan to what matching needs."""
+        aircraft = stored(plan.aircraft.select(*AIRCRAFT_INPUTS), "matching-aircraft")
+        return cls(aircraft, plan.aircraft_ref, plan.aircraft_ref_rows, plan.window)
+
+    def holders(self, incidents: DataFrame) -> DataFrame:
+        """The aircraft that ever held a registration number of ``incidents``, stored.
+
+        All further joins of a batch then see these few instead of the whole registry."""
+        numbers = incidents.select("n_number").distinct()
+        return stored(self.aircraft.join(numbers, "n_number", "left_semi"), "matching-holders")
 
 
 class IncidentStore:
@@ -216,9 +214,12 @@ _SCHEMAS = {"events": EVENT_SCHEMA, "aircraft": AIRCRAFT_SCHEMA, "matches": MATC
 def incident_outcomes(typed: DataFrame, context: MatchContext) -> DataFrame:
     """Outcome of each in-study incident row of ``typed``, with the matched
     aircraft and year where there is one."""
-    in_study = matching.incidents_in_study(typed, context.window)
-    best = matching.best_match(matching.incident_candidates(in_study, context.spans))
-    out = matching.incident_outcomes(in_study, context.numbers, best, context.in_scope)
+    in_study = stored(matching.incidents_in_study(typed, context.window), "matching-incidents")
+    aircraft = context.holders(in_study)
+    spans = scope.with_span(aircraft, context.window)
+    in_scope = scope.with_aircraft_scope(spans, context.aircraft_ref, context.aircraft_ref_rows)
+    best = matching.best_match(matching.incident_candidates(in_study, spans))
+    out = matching.incident_outcomes(in_study, aircraft, best, in_scope)
     matched = F.col("outcome").isin(*MATCHED)
     return out.select(
         *matching.INCIDENT_KEY,

@@ -27,6 +27,14 @@ def _run(spark, events_dir, aircraft_dir, store, context, checkpoint):
     query.awaitTermination()
 
 
+def test_batches_see_only_holders_of_their_numbers(spark):
+    """The registrations and the incident are made up for the test."""
+    active = [_reg("10", "A", "20080101", None, uid=1), _reg("10", None, "20090101", None, uid=2), _reg("20", "B", "20090101", None, uid=3)]
+    context = MatchContext.from_plan(PanelPlan(_raw(spark, active=active)))
+    found = context.holders(spark.createDataFrame([("N10",), ("N10",), ("N99",), (None,)], "n_number string"))
+    assert sorted((r.n_number, r.serial_number or "") for r in found.collect()) == [("N10", ""), ("N10", "A")]
+
+
 def test_stream_restart_with_late_revision(spark, tmp_path):
     active = [_reg("10", "A", "20080101", None, uid=1), _reg("20", "B", "20090101", None, uid=2)]
     first = [_event("E1", dt.date(2012, 2, 2), dt.datetime(2012, 3, 1, tzinfo=UTC)),
