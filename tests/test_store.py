@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
@@ -48,6 +49,14 @@ def test_leading_zeros_and_nulls_survive(spark, tmp_path):
     assert tuple(got[0]) == row and tuple(got[1]) == blank
 
 
+def test_published_years_are_stored_compactly(spark, tmp_path):
+    path = str(tmp_path / "p")
+    row = [dt.date(2012, 3, 4) if f.name == "start_date" else None for f in store.PANEL_SCHEMA]
+    store.write_panel(spark.createDataFrame([row], store.PANEL_SCHEMA), path)
+    files = [f.removeprefix("file://") for f in store.read_panel(spark, path).inputFiles()]
+    assert files and all(pq.read_metadata(f).row_group(0).column(0).compression == "ZSTD" for f in files)
+
+
 def test_an_invalid_panel_leaves_the_earlier_one_published(spark, small_dir, tmp_path, monkeypatch):
     out = str(tmp_path / "published")
     before = sorted(map(tuple, q.build_exposure_panel(spark, small_dir, out_dir=out).collect()))
