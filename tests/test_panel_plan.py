@@ -17,8 +17,10 @@ def test_wide_rows_are_shuffled_once(spark, capsys):
         PanelPlan(raw).materialise().panel.explain("formatted")
     finally:
         spark.conf.set(limit, before)
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    shuffled, ordered = (re.findall(rf"\) {step}\nInput \[\d+\]: (.*)", plan) for step in ("Exchange", "Sort"))
     assert sum("city#" in columns for columns in shuffled) == 1
+    assert not any("city#" in columns for columns in ordered)  # large sorts go to disk
 
 
 def test_rows_know_their_earlier_ids(spark):
