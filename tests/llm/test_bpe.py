@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +88,13 @@ def test_columns_with_nulls(spark):
     assert [(r["r"]["ids"], r["r"]["decoded"]) for r in both] == [(r["ids"], r["back"]) for r in rows]
 
 
+def test_round_trips_leave_in_small_arrays(coder):
+    texts = ["one two " * 50_000, "", "three"] * 4
+    parts = list(bpe.round_trips(coder, [pa.array(texts), pa.array([], pa.string())]))
+    assert max(sum(map(len, p.field("decoded").to_pylist())) for p in parts) <= 1 << 20
+    assert [t for p in parts for t in p.field("decoded").to_pylist()] == texts
+
+
 def test_token_counts_are_those_of_the_library(spark):
     content = queries.vocabulary(queries.WORD_VOCABULARY)
     library = Tokenizer.from_str(content)
