@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleet_exposure.models import evaluation, features, glm, interactions, odds
+from fleet_exposure.models import evaluation, features, forest, glm, interactions, odds
 from fleet_exposure.operators import ordering
 from fleet_exposure.plans import queries as q
 
@@ -187,3 +187,19 @@ def test_level_odds_are_at_the_penalised_minimum(spark):
 def test_no_odds_from_equal_outcomes(spark, outcomes):
     frame = spark.createDataFrame([("p", h) for h in outcomes], "a string, hit int")
     assert odds.level_odds(frame, "hit", ["a"]).isEmpty()
+
+
+def test_forest_computes_its_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def level(k):
+        computed.add(1)
+        return f"level {k % 3}"
+
+    rows = spark.range(12).select(
+        level("id").alias("a"), (F.col("id") % 2).cast("string").alias("b"), F.lit(2.0).alias("exposure"), (F.col("id") % 3).alias("incidents")
+    )
+    model = forest.fit_forest(rows, ["a", "b"], trees=2, depth=2)
+    assert computed.value == 12
+    assert [len(labels) for labels in model.stages[0].labelsArray] == [3, 2]
