@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleet_exposure.plans import jobs
 from fleet_exposure.plans.panel import PanelPlan, null_safe_serial
+from fleet_exposure.session import bounded_broadcast
 from fleet_exposure.sources import incidents as inc
 from fleet_exposure.sources import releases
 from fleet_exposure.sources import store as panel_store
@@ -27,21 +28,26 @@ from fleet_exposure.streaming.incidents import IncidentStore, MatchContext
 CHANGES = "n_number string, serial_number string, year int, old_nu_cl bigint, new_nu_cl bigint"
 
 
-def publish_before(spark: SparkSession, raw: RawTables, out_dir: str, cutoff: dt.datetime) -> tuple[str, IncidentStore]:
+def publish_before(spark: SparkSession, raw: RawTables, out_dir: str, cutoff: dt.datetime,
+                   aircraft_table: DataFrame | None = None) -> tuple[str, IncidentStore]:
     """Publish the panel from the event versions received before ``cutoff`` and
-    seed the incident store with them, unless ``out_dir`` has a panel already."""
+    seed the incident store with them, unless ``out_dir`` has a panel already.
+
+    ``aircraft_table`` is that of ``raw``, if a plan has stored it."""
     store = IncidentStore(spark, os.path.join(out_dir, "incident_store"))
     panel_dir = os.path.join(out_dir, "panel")
     if panel_store.published_panel(spark, panel_dir) is None:
         events = raw.occurrences.where(F.col("received_at") < F.lit(cutoff))
-        plan = PanelPlan(raw, incidents=inc.incidents_typed(events, raw.occurrence_aircraft))
+        incidents = inc.incidents_typed(events, raw.occurrence_aircraft)
+        plan = PanelPlan(raw, incidents=incidents, aircraft_table=aircraft_table)
+        plan.stored_aircraft()
         applied = store.apply(events, raw.occurrence_aircraft, MatchContext.from_plan(plan))
         jobs.publish_panel(spark, raw, out_dir, plan=plan, incident_release=applied)
     return panel_dir, store
 
 
 def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: IncidentStore,
-            events: DataFrame, aircraft: DataFrame) -> DataFrame:
+            events: DataFrame, aircraft: DataFrame, aircraft_table: DataFrame | None = None) -> DataFrame:
     """Apply new event versions and aircraft rows to the store and the panel;
     return the changed aircraft-years with old and new counts.
 
@@ -49,13 +55,15 @@ def refresh(spark: SparkSession, raw: RawTables, panel_dir: str, store: Incident
     What the store has gained since is applied, so a refresh stopped at any
     point is completed by running it again, and one run twice changes nothing.
     The study is that of the published panel, also where it has been extended.
+    ``aircraft_table`` is that of ``raw``, if a plan has stored it.
     """
     published = panel_store.published_panel(spark, panel_dir)
-    applied = store.apply(events, aircraft, MatchContext.from_plan(PanelPlan(raw, published.study)))
+    applied = store.apply(events, aircraft, MatchContext.from_plan(PanelPlan(raw, published.study, aircraft_table=aircraft_table)))
     changed = spark.createDataFrame([], CHANGES)
     if applied == published.incident_release:
         return changed
     touched = store.touched_since(published.incident_release).checkpoint()
+    touched = bounded_broadcast(touched, touched.count())  # few, so the panel stays where it is
     years = sorted(r.year for r in touched.select("year").distinct().collect())
     folders = {y: f for y, f in published.years.items() if y in years}
     panel = panel_store.read_years(spark, folders) if folders else None
@@ -104,6 +112,7 @@ def _rewritten_years(spark: SparkSession, panel_dir: str, published: dict[int, s
     upd = changed.select(
         F.col("n_number").alias("_un"), F.col("serial_number").alias("_us"), F.col("year").alias("_uy"), "new_nu_cl"
     )
+    upd = bounded_broadcast(upd, changed.count())  # else all columns of these years are shuffled
     joined = rows.join(
         upd,
         (rows["n_number"] == F.col("_un")) & null_safe_serial(rows["serial_number"], F.col("_us"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_exposure.config import DEFAULT_STUDY, StudyWindow
+from fleet_exposure.operators import aircraft
 from fleet_exposure.plans import jobs
 from fleet_exposure.plans import queries as q
 from fleet_exposure.plans.panel import PanelPlan
@@ -150,3 +151,11 @@ def test_refresh_ends_in_the_full_panel(spark, small_dir, tmp_path):
     store = IncidentStore(spark, f"{out}/incident_store")
     assert not diff(store.counts().collect(), counts)
     assert final.agg(F.sum("nu_cl")).first()[0] <= sum(r[3] for r in counts)
+
+
+@pytest.mark.parametrize("publish_and_update", [q.publish_next_study_year, q.refresh_panel_incidents])
+def test_the_registry_is_reduced_to_aircraft_once(spark, small_dir, monkeypatch, publish_and_update):
+    reductions, reduce = [], aircraft.one_row_per_aircraft
+    monkeypatch.setattr(aircraft, "one_row_per_aircraft", lambda lines: reductions.append(1) or reduce(lines))
+    assert not publish_and_update(spark, small_dir).isEmpty()
+    assert len(reductions) == 1
