@@ -64,3 +64,14 @@ def test_a_damaged_block_is_noticed(spark, tmp_path):
     spark.read.parquet(path + "/frequencies").write.parquet(str(tmp_path / "bad" / "frequencies"))
     with pytest.raises(PythonException, match="damaged block"):
         token_store.read_tokens(spark, str(tmp_path / "bad")).collect()
+
+
+def test_unusual_words_are_encoded_together(monkeypatch):
+    vocabulary, calls = queries.vocabulary(queries.BYTE_VOCABULARY), []
+    ids = token_store.LibraryEncoder._ids
+    monkeypatch.setattr(token_store.LibraryEncoder, "_ids", lambda self, texts: calls.append(1) or ids(self, texts))
+    texts = [" ".join(f"end{k}.\nStart{k}, it's  {k}% été{k}— 漢{k},\t<|endoftext|>"[: 20 + k % 30] for k in range(m)) for m in (300, 400, 1)]
+    encoder = token_store.LibraryEncoder(vocabulary)
+    got = [np.frombuffer(t, encoder.width).tolist() for t in encoder.encode(texts * 2)]
+    assert got == [e.ids for e in Tokenizer.from_str(vocabulary).encode_batch(texts * 2, add_special_tokens=False)]
+    assert len(calls) < 40
